@@ -1,0 +1,22 @@
+"""Size-checked broadcast for lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table sent whole to every task (rows). The dimensions are a
+# few thousand rows; past this bound the join falls back to a shuffle join.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting at most ``max_rows + 1`` rows.
+
+    The count is bounded, so checking a huge table costs no more than reading
+    ``max_rows`` rows of it. Beyond the bound Spark plans a sort-merge join,
+    and adaptive execution may still pick a broadcast at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
