@@ -28,12 +28,15 @@ def parse_details(documents: DataFrame) -> DataFrame:
     NULL; such rows are kept. ``payload_ok`` tells whether the payload is a
     JSON object at all.
     """
-    doc = F.from_json("payload", DETAIL_DOCUMENT)
+    ok = F.json_object_keys("payload").isNotNull()
+    # Partial parsing would keep fields read before a truncation; a payload
+    # that is not a whole JSON object contributes no field at all.
+    doc = F.when(ok, F.from_json("payload", DETAIL_DOCUMENT))
     return documents.select(
         "run_id",
         "flight_id",
         "fetched_at",
-        F.json_object_keys("payload").isNotNull().alias("payload_ok"),
+        ok.alias("payload_ok"),
         doc.alias("doc"),
     ).select(
         "run_id",

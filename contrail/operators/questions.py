@@ -10,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-AIRBORNE = F.col("on_ground") == 0
-REGIONAL = F.col("origin_continent").isNotNull() & (F.col("origin_continent") == F.col("destination_continent"))
+
+
+def _airborne() -> Column:
+    return F.col("on_ground") == 0
+
+
+def _regional() -> Column:
+    """Both continents known and equal (Americas already merged)."""
+    return F.col("origin_continent").isNotNull() & (F.col("origin_continent") == F.col("destination_continent"))
 
 
 def _top_one(counts: DataFrame, name: str) -> DataFrame:
@@ -22,7 +29,7 @@ def _top_one(counts: DataFrame, name: str) -> DataFrame:
 def airborne_by_airline(rows: DataFrame) -> DataFrame:
     """Question 1 input: airborne rows per named airline."""
     return (
-        rows.where(AIRBORNE & F.col("airline").isNotNull())
+        rows.where(_airborne() & F.col("airline").isNotNull())
         .groupBy("airline")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -52,7 +59,7 @@ def regional_by_airline(rows: DataFrame) -> DataFrame:
     n counts rows with a named airline, so the NULL-airline group has n = 0.
     """
     return (
-        rows.where(REGIONAL)
+        rows.where(_regional())
         .groupBy(F.col("origin_continent").alias("continent"), "airline")
         .agg(F.count("airline").alias("n"))
     )
@@ -77,12 +84,12 @@ def _gap_seconds() -> Column:
 
 def time_gap_counts(rows: DataFrame) -> DataFrame:
     """Airborne rows per value of departure minus arrival (NULL group included)."""
-    return rows.where(AIRBORNE).groupBy(_gap_seconds().alias("gap_s")).agg(F.count(F.lit(1)).alias("n"))
+    return rows.where(_airborne()).groupBy(_gap_seconds().alias("gap_s")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def longest_flight(rows: DataFrame) -> DataFrame:
     """Question 3: the airborne flight with the longest actual journey time."""
-    timed = rows.where(AIRBORNE & F.col("departed_at").isNotNull() & F.col("arrived_at").isNotNull())
+    timed = rows.where(_airborne() & F.col("departed_at").isNotNull() & F.col("arrived_at").isNotNull())
     best = timed.select(
         "flight_id", (F.unix_seconds("arrived_at") - F.unix_seconds("departed_at")).alias("duration_s")
     )
@@ -91,7 +98,7 @@ def longest_flight(rows: DataFrame) -> DataFrame:
 
 def longest_flight_by_distance(rows: DataFrame) -> DataFrame:
     """Question 3 by distance: the airborne row with the longest measured journey."""
-    measured = rows.where(AIRBORNE & (F.col("distance_km") > 0)).select("flight_id", "distance_km")
+    measured = rows.where(_airborne() & (F.col("distance_km") > 0)).select("flight_id", "distance_km")
     return measured.orderBy(F.col("distance_km").desc(), F.col("flight_id").asc()).limit(1)
 
 
@@ -108,7 +115,7 @@ def flights_by_manufacturer(rows: DataFrame, airborne_only: bool = False) -> Dat
     """Question 5 input: rows per manufacturer (grounded rows count by default)."""
     keep = F.col("manufacturer").isNotNull()
     if airborne_only:
-        keep = keep & AIRBORNE
+        keep = keep & _airborne()
     return rows.where(keep).groupBy("manufacturer").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -136,9 +143,9 @@ def continent_flow_matrix(rows: DataFrame) -> DataFrame:
     """Rows per origin and destination continent pair, NULLs as their own groups."""
     flows = rows.groupBy("origin_continent", "destination_continent").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(AIRBORNE).alias("n_airborne"),
+        F.count_if(_airborne()).alias("n_airborne"),
     )
-    return flows.withColumn("regional", F.coalesce(REGIONAL, F.lit(False)))
+    return flows.withColumn("regional", F.coalesce(_regional(), F.lit(False)))
 
 
 def distance_percentiles_approx(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -165,10 +172,10 @@ def distance_percentiles_approx(rows: DataFrame, accuracy: int = 10_000) -> Data
 def monthly_top_airline_trend(rows: DataFrame) -> DataFrame:
     """Question 1 for every month of the history at once."""
     months = rows.groupBy("year", "month_name").agg(
-        F.count_if(AIRBORNE & F.col("airline").isNotNull()).alias("n_airborne")
+        F.count_if(_airborne() & F.col("airline").isNotNull()).alias("n_airborne")
     )
     per_airline = (
-        rows.where(AIRBORNE & F.col("airline").isNotNull())
+        rows.where(_airborne() & F.col("airline").isNotNull())
         .groupBy("year", "month_name", "airline")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -215,11 +222,11 @@ def answer_cells(rows: DataFrame, *keys: str) -> DataFrame:
     """Per (keys, question, k1, k2): counts, distance sums and the best journey."""
     none = F.lit(None).cast("string")
     one = F.lit(1)
-    timed = AIRBORNE & F.col("departed_at").isNotNull() & F.col("arrived_at").isNotNull()
+    timed = _airborne() & F.col("departed_at").isNotNull() & F.col("arrived_at").isNotNull()
     measured = F.col("distance_km") != 0
     cells = F.array(
-        _cell("top_airline", AIRBORNE & F.col("airline").isNotNull(), F.col("airline"), none, one),
-        _cell("top_regional_airline", REGIONAL, F.col("origin_continent"), F.col("airline"),
+        _cell("top_airline", _airborne() & F.col("airline").isNotNull(), F.col("airline"), none, one),
+        _cell("top_regional_airline", _regional(), F.col("origin_continent"), F.col("airline"),
               F.col("airline").isNotNull().cast("int")),
         _cell("longest_flight", timed, none, none, one),
         _cell("mean_distance_origin", measured, F.col("origin_continent"), none, one),

@@ -10,7 +10,10 @@ from contrail.operators.details import latest_per_flight
 from contrail.operators.positions import valid_records
 from contrail.operators.sizing import broadcast_if_small
 
-_ROUTE_KNOWN = (F.col("origin_airport_iata") != "") & (F.col("destination_airport_iata") != "")
+
+
+def _route_known() -> F.Column:
+    return (F.col("origin_airport_iata") != "") & (F.col("destination_airport_iata") != "")
 
 
 def first_record_per_flight(positions: DataFrame) -> DataFrame:
@@ -34,7 +37,7 @@ def route_traffic(positions: DataFrame) -> DataFrame:
     """
     per_flight = (
         valid_records(positions)
-        .where(_ROUTE_KNOWN)
+        .where(_route_known())
         .groupBy(
             F.col("origin_airport_iata").alias("origin"),
             F.col("destination_airport_iata").alias("destination"),
@@ -92,7 +95,7 @@ def route_duration_stats(positions: DataFrame, details: DataFrame) -> DataFrame:
     durations = latest_per_flight(details, "departure_epoch", "arrival_epoch").select(
         "flight_id", (F.col("arrival_epoch") - F.col("departure_epoch")).alias("duration_s")
     )
-    routes = first_record_per_flight(positions).where(_ROUTE_KNOWN)
+    routes = first_record_per_flight(positions).where(_route_known())
     return (
         durations.join(routes, "flight_id")
         .groupBy(
