@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.calendar import month_number
 from contrail.landed import Landed
 from contrail.operators import dimensions, enrich, history, observations, positions, questions, traffic
 from contrail.operators.details import scan_details as _scan_details
+from contrail.plans import reports, snapshots
+from contrail.session import fresh_dir
 
 
 # --- scans and dimensions ---------------------------------------------------
@@ -276,4 +279,65 @@ def speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return traffic.speed_anomalies(Landed(spark, root).tables.positions)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("annotations", "F")]
+
+
+# --- stored history, exports and reports ------------------------------------
+# These jobs write under a fresh folder in the shared folder named by
+# spark.checkpoint.dir and return what they stored, read back.
+
+def write_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_dir(spark, "snapshots")
+    snapshots.write_snapshots(Landed(spark, root).observations(), out)
+    return snapshots.read_snapshots(spark, out)
+
+
+def export_legacy_csv(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_dir(spark, "legacy-csv")
+    return snapshots.export_legacy_csv(spark, Landed(spark, root).observations(), out).select(
+        "run_id", "file_path", "line_no", *snapshots.LEGACY_FIELDS
+    )
+
+
+def latest_month(history: DataFrame) -> tuple[int, int]:
+    """The most recent (year, month) named by the history's folders."""
+    keyed = history.select("year", month_number(F.col("month_name")).alias("month")).where(
+        F.col("year").isNotNull() & F.col("month").isNotNull()
+    )
+    best = keyed.agg(F.max(F.struct("year", "month")).alias("m")).first()["m"]
+    if best is None:
+        raise reports.EmptyMonthError("the snapshot history is empty")
+    return best["year"], best["month"]
+
+
+def scan_month(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    history_rows = Landed(spark, root).history_lines()
+    if year is None or month is None:
+        year, month = latest_month(history_rows)
+    return reports.scan_month(history_rows, year, month)
+
+
+def monthly_report(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    history_rows = Landed(spark, root).history_lines()
+    if year is None or month is None:
+        year, month = latest_month(history_rows)
+    return reports.monthly_report(spark, history_rows, year, month, fresh_dir(spark, "monthly-report"))
+
+
+def write_report(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    history_rows = Landed(spark, root).history_lines()
+    if year is None or month is None:
+        year, month = latest_month(history_rows)
+    out = fresh_dir(spark, "report")
+    stored = reports.monthly_report(spark, history_rows, year, month, out)
+    return reports.report_lines(stored).select("section", "line_no", "line")
+
+
+def backfill_reports(spark: SparkSession, root: str) -> DataFrame:
+    return reports.backfill_reports(spark, Landed(spark, root).history_lines(), fresh_dir(spark, "backfill"))
+
+
+__all__ = [
+    name for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+    and name != "latest_month"
+]

@@ -70,3 +70,41 @@ def test_matches_reference_sql(spark, data_dir, name, scale):
     actual = getattr(jobs, name)(spark, root).collect()
     expected = duckdb_rows(root, CASES[name])
     assert_same_rows(actual, expected)
+
+
+def test_backfill_matches_reference_sql(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    actual = jobs.backfill_reports(spark, root).collect()
+    assert_same_rows(actual, duckdb_rows(root, history_sql.BACKFILL_REPORTS_SQL))
+
+
+def test_monthly_report_equals_single_questions(spark, data_dir):
+    """The one-pass answers agree with each question computed on its own."""
+    from contrail.operators import questions
+    from contrail.landed import Landed
+    from contrail.operators.history import month_filter
+
+    root = f"{data_dir}/sf0.01"
+    report = jobs.monthly_report(spark, root, 2025, 12).collect()
+    rows = Landed(spark, root).history_lines().where(month_filter(2025, 12))
+    expected = []
+    for r in questions.top_airline(rows).collect():
+        expected.append(("top_airline", None, r.airline, float(r.n)))
+    for r in questions.top_regional_airline(rows).collect():
+        expected.append(("top_regional_airline", r.continent, r.airline, float(r.n)))
+    for r in questions.longest_flight(rows).collect():
+        expected.append(("longest_flight", None, r.flight_id, float(r.duration_s)))
+    for r in questions.mean_distance_by(rows, "origin_continent").collect():
+        expected.append(("mean_distance_origin", r.continent, None, r.mean_km))
+    for r in questions.mean_distance_by(rows, "destination_continent").collect():
+        expected.append(("mean_distance_destination", r.continent, None, r.mean_km))
+    for r in questions.top_manufacturer(rows).collect():
+        expected.append(("top_manufacturer", None, r.manufacturer, float(r.n)))
+    assert_same_rows(report, expected)
+
+
+def test_empty_month_fails_clearly(spark, data_dir):
+    from contrail.plans.reports import EmptyMonthError
+
+    with pytest.raises(EmptyMonthError):
+        jobs.monthly_report(spark, f"{data_dir}/sf0.001", 2019, 3)
