@@ -16,6 +16,7 @@ from contrail.operators import dimensions, enrich, history, observations, positi
 from contrail.operators.details import scan_details as _scan_details
 from contrail.plans import reports, snapshots
 from contrail.session import fresh_dir
+from contrail.streaming import ingest, refresh, state
 
 
 # --- scans and dimensions ---------------------------------------------------
@@ -336,6 +337,61 @@ def backfill_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.backfill_reports(spark, Landed(spark, root).history_lines(), fresh_dir(spark, "backfill"))
 
 
+# --- incremental jobs ---------------------------------------------------------
+# Each runs its stream to the end of the available input, then returns the
+# table it maintains. Progress lives in a checkpoint folder beside the output.
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    d = Landed(spark, root)
+    t = d.tables
+    out = fresh_dir(spark, "ingest")
+    handler = ingest.IncrementalIngest(
+        t.flight_details, d.zones(), d.airline_names(), d.airports(), t.fetch_errors, out
+    )
+    landing = ingest.landing_stream(spark, t.root, file_glob="positions.parquet")
+    _run(ingest.start_ingest(spark, landing, handler, f"{out}/checkpoint"))
+    return ingest.read_history(spark, handler.history_path)
+
+
+def _stored_history(spark: SparkSession, root: str) -> str:
+    """Store the observations as a partitioned history and return its folder."""
+    out = fresh_dir(spark, "history")
+    snapshots.write_snapshots(Landed(spark, root).observations(), out)
+    return out
+
+
+def month_to_date_refresh(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    history_path = _stored_history(spark, root)
+    if year is None or month is None:
+        stored = snapshots.read_snapshots(spark, history_path)
+        latest = stored.agg(F.max(F.struct("year", "month")).alias("m")).first()["m"]
+        year, month = latest["year"], latest["month"]
+    out = fresh_dir(spark, "month-to-date")
+    stream = refresh.history_stream(spark, history_path)
+    _run(refresh.start_month_refresh(spark, stream, year, month, f"{out}/answers", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/answers").select("question", "group_key", "name", "value")
+
+
+def zone_traffic_stream(spark: SparkSession, root: str) -> DataFrame:
+    history_path = _stored_history(spark, root)
+    out = fresh_dir(spark, "zone-traffic")
+    stream = refresh.history_stream(spark, history_path)
+    _run(refresh.start_zone_traffic(spark, stream, out, f"{out}/checkpoint"))
+    return state.read_zone_traffic(spark, out)
+
+
+def flight_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    history_path = _stored_history(spark, root)
+    out = fresh_dir(spark, "flight-state")
+    stream = refresh.history_stream(spark, history_path)
+    _run(refresh.start_flight_state(spark, stream, f"{out}/state", f"{out}/checkpoint"))
+    return state.read_flight_state(spark, f"{out}/state")
+
+
 __all__ = [
     name for name, value in list(globals().items())
     if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
