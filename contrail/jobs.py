@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from contrail.functions.calendar import month_number
 from contrail.landed import Landed
-from contrail.operators import dimensions, enrich, history, observations, positions, questions, traffic
+from contrail.operators import dimensions, enrich, history, network, observations, positions, questions, traffic
 from contrail.operators.details import scan_details as _scan_details
 from contrail.plans import reports, snapshots
-from contrail.session import fresh_dir
+from contrail.session import enable_checkpoints, fresh_dir
 from contrail.streaming import ingest, refresh, state
 
 
@@ -392,6 +392,31 @@ def flight_state_stream(spark: SparkSession, root: str) -> DataFrame:
     return state.read_flight_state(spark, f"{out}/state")
 
 
+# --- the route network ------------------------------------------------------
+
+def _route_edges(spark: SparkSession, root: str) -> DataFrame:
+    enable_checkpoints(spark)
+    t = Landed(spark, root).tables
+    return network.route_edges(traffic.route_traffic(t.positions), t.airports)
+
+
+def route_network_components(spark: SparkSession, root: str) -> DataFrame:
+    return network.connected_components(_route_edges(spark, root))
+
+
+def airport_rank(spark: SparkSession, root: str) -> DataFrame:
+    return network.pagerank(_route_edges(spark, root))
+
+
+def hops_from_airport(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    edges = _route_edges(spark, root)
+    if source is None:
+        start = busiest_airports(spark, root).where(F.col("rank") == 1).select("iata")
+    else:
+        start = spark.createDataFrame([(source,)], "iata string")
+    return network.hops_from(edges, start)
+
+
 __all__ = [
     name for name, value in list(globals().items())
     if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
