@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from contrail.functions.calendar import month_number
 from contrail.landed import Landed
-from contrail.operators import dimensions, enrich, history, network, observations, positions, questions, traffic
+from contrail.operators import (
+    dimensions, enrich, history, models, network, observations, positions, questions, traffic,
+)
 from contrail.operators.details import scan_details as _scan_details
 from contrail.plans import reports, snapshots
 from contrail.session import enable_checkpoints, fresh_dir
@@ -417,6 +419,18 @@ def hops_from_airport(spark: SparkSession, root: str, source: str | None = None)
     return network.hops_from(edges, start)
 
 
+# --- learned estimates ------------------------------------------------------
+
+def flight_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    d = Landed(spark, root)
+    flights = models.completed_flights(d.tables.positions, d.details(), d.airline_names(), d.airports())
+    return models.flight_duration_model(flights)
+
+
+def zone_traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.zone_traffic_forecast(models.hourly_counts(Landed(spark, root).observations()))
+
+
 __all__ = [
     name for name, value in list(globals().items())
     if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
