@@ -3,33 +3,50 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import dimensions
 from contrail.operators.details import scan_details
 from contrail.operators.history import clean_snapshot_rows
 from contrail.operators.observations import build_observations
+from contrail.operators.sizing import all_small
 from contrail.sources.tables import Tables
 
 
 class Landed:
-    """Lazy, composable views over the landed tables of one folder."""
+    """Lazy, composable views over the landed tables of one folder.
+
+    The zone, airline and airport lookups are broadcast when the tables they
+    come from are small. One job counts (a bounded number of) rows of all
+    three; each lookup has at most as many rows as its source table (plus
+    two airline placeholders), given unique keys in the country and
+    continent tables. Beyond the bound the lookups are left to Spark's join
+    selection.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.tables = Tables(spark, root)
+        self._small: bool | None = None
+
+    def _lookup(self, df: DataFrame) -> DataFrame:
+        if self._small is None:
+            t = self.tables
+            self._small = all_small({"zones": t.zones, "airlines": t.airlines, "airports": t.airports})
+        return F.broadcast(df) if self._small else df
 
     def zones(self) -> DataFrame:
-        return dimensions.zone_catalog(self.tables.zones)
+        return self._lookup(dimensions.zone_catalog(self.tables.zones))
 
     def directory(self) -> DataFrame:
         return dimensions.airline_placeholders(self.tables.airlines)
 
     def airline_names(self) -> DataFrame:
-        return dimensions.airline_names(self.directory())
+        return self._lookup(dimensions.airline_names(self.directory()))
 
     def airports(self) -> DataFrame:
         t = self.tables
-        return dimensions.airport_lookup(t.airports, t.countries, t.continents)
+        return self._lookup(dimensions.airport_lookup(t.airports, t.countries, t.continents))
 
     def details(self) -> DataFrame:
         return scan_details(self.tables.flight_details)

@@ -1,6 +1,8 @@
 """Lookups that enrich records: zones, details, airline, route continents and distance.
 
 Every lookup is a left join on a unique key, so it never adds or drops rows.
+Lookup tables arrive already marked for broadcast when their size has been
+checked (see ``contrail.landed``); otherwise Spark chooses the join.
 """
 
 from __future__ import annotations
@@ -9,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.geo import great_circle_km
-from contrail.operators.sizing import broadcast_if_small
 
 
 def assign_zones(records: DataFrame, zones: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def assign_zones(records: DataFrame, zones: DataFrame) -> DataFrame:
     The zone list is a handful of boxes, so this range join is a broadcast
     nested-loop join: each task tests its records against every box, no shuffle.
     """
-    boxes = broadcast_if_small(zones.select("zone_name", "south", "north", "west", "east"))
+    boxes = zones.select("zone_name", "south", "north", "west", "east")
     inside = (
         F.col("latitude").between(F.col("south"), F.col("north"))
         & F.col("longitude").between(F.col("west"), F.col("east"))
@@ -43,7 +44,7 @@ def join_details(records: DataFrame, details: DataFrame) -> DataFrame:
 
 def join_airline(records: DataFrame, names: DataFrame) -> DataFrame:
     """Airline name by exact ICAO code; NULL for '' or an unknown code."""
-    lookup = broadcast_if_small(names.select(F.col("icao").alias("airline_icao"), F.col("name").alias("airline")))
+    lookup = names.select(F.col("icao").alias("airline_icao"), F.col("name").alias("airline"))
     return records.join(lookup, "airline_icao", "left")
 
 
@@ -58,9 +59,8 @@ def _airport_side(airports: DataFrame, side: str) -> DataFrame:
 
 def join_route_airports(records: DataFrame, airports: DataFrame) -> DataFrame:
     """Continent and coordinates of both route airports (exact code match)."""
-    lookup = broadcast_if_small(airports)
-    return records.join(_airport_side(lookup, "origin"), "origin_airport_iata", "left").join(
-        _airport_side(lookup, "destination"), "destination_airport_iata", "left"
+    return records.join(_airport_side(airports, "origin"), "origin_airport_iata", "left").join(
+        _airport_side(airports, "destination"), "destination_airport_iata", "left"
     )
 
 

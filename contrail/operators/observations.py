@@ -29,23 +29,26 @@ def build_observations(
 
     ``zones`` is the polled zone catalogue, ``airline_names`` the resolved
     directory (one name per ICAO code) and ``airports`` the airport lookup
-    (code, continent, coordinates).
-
-    Plan: the record dedupe and the detail dedupe both hash-partition on
-    (run_id, flight_id), so their join needs no further shuffle; every
-    dimension is a broadcast lookup; zone placement is a broadcast range join.
-    The snapshot time per (run, zone) is a partial aggregate joined back,
-    never a window over a whole zone.
+    (code, continent, coordinates); mark them for broadcast when they are
+    known to be small.
+
+    Plan: one shuffle of the records on (run_id, flight id) keeps each
+    run's first sighting of a flight, with a rank-1 limit applied before the
+    shuffle. Zone placement is a broadcast range join. The snapshot time per
+    (run, zone) is a partial aggregate over the placed records, taken before
+    any lookup so that its branch only re-reads narrow record columns, and
+    joined back. The detail documents are deduplicated on the same key as the
+    records, and every dimension is a broadcast lookup.
     """
-    records = first_record_per_run(positions)
-    enriched = join_details(records, scan_details(flight_details))
-    enriched = join_airline(enriched, airline_names)
-    enriched = with_route_distance(join_route_airports(enriched, airports))
-    located = assign_zones(enriched, zones)
+    located = assign_zones(first_record_per_run(positions), zones)
     snapshots = located.groupBy("run_id", "zone_name").agg(
         F.min_by("observed_at", "seq").alias("snapshot_at")
     )
-    return located.join(snapshots, ["run_id", "zone_name"], "left").select(*OBSERVATION_COLUMNS)
+    placed = located.join(snapshots, ["run_id", "zone_name"], "left")
+    enriched = join_details(placed, scan_details(flight_details))
+    enriched = join_airline(enriched, airline_names)
+    enriched = with_route_distance(join_route_airports(enriched, airports))
+    return enriched.select(*OBSERVATION_COLUMNS)
 
 
 def with_calendar_keys(df: DataFrame, ts: str = "snapshot_at") -> DataFrame:

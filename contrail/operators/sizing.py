@@ -20,3 +20,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def all_small(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether every table has at most ``max_rows`` rows, checked in one job.
+
+    Each table contributes at most ``max_rows + 1`` rows to the count.
+    """
+    probes = [df.select(F.lit(name).alias("table")).limit(max_rows + 1) for name, df in tables.items()]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    counts = union.groupBy("table").count().collect()
+    return all(row["count"] <= max_rows for row in counts)
