@@ -15,6 +15,7 @@ from contrail.operators.enrich import (
     with_route_distance,
 )
 from contrail.operators.positions import first_record_per_run
+from contrail.operators.ranking import rank_within_groups
 from contrail.schemas import OBSERVATION_COLUMNS
 
 
@@ -79,15 +80,14 @@ def cap_per_zone(observations: DataFrame, limit: int | None = 10) -> DataFrame:
 
     With a limit, Spark applies the rank filter inside each partition before
     the shuffle, so a crowded zone never moves more than ``limit`` rows per
-    partition.
+    partition. Without one, every row is ranked by a distributed row number
+    that never gathers a zone into one task.
     """
-    by_seq = Window.partitionBy("run_id", "zone_name").orderBy("seq")
-    ranked = observations.select(
-        "seq", "zone_name", "run_id", "flight_id", F.row_number().over(by_seq).alias("rank")
-    )
+    rows = observations.select("seq", "zone_name", "run_id", "flight_id")
     if limit is None:
-        return ranked
-    return ranked.where(F.col("rank") <= limit)
+        return rank_within_groups(rows, ["run_id", "zone_name"], "seq")
+    by_seq = Window.partitionBy("run_id", "zone_name").orderBy("seq")
+    return rows.withColumn("rank", F.row_number().over(by_seq)).where(F.col("rank") <= limit)
 
 
 def zone_overlap_flights(observations: DataFrame) -> DataFrame:

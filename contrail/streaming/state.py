@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from contrail.operators.observations import LATEST_STATE_COLUMNS, latest_state_order
+from contrail.operators.sizing import broadcast_if_small
 
 # Flight state is spread over this many partitions by a hash of flight_id; an
 # update rewrites only the partitions of the flights it touches.
@@ -59,8 +60,9 @@ def upsert_flight_state(spark: SparkSession, observations: DataFrame, state_path
     """
     update = _flight_summaries(observations).withColumn("bucket", _bucket())
     if table_exists(spark, state_path):
-        touched = update.select("bucket").distinct()
-        current = spark.read.parquet(state_path).join(F.broadcast(touched), "bucket", "left_semi")
+        # At most STATE_BUCKETS rows, by construction.
+        touched = F.broadcast(update.select("bucket").distinct())
+        current = spark.read.parquet(state_path).join(touched, "bucket", "left_semi")
         both = current.select("flight_id", "s", "seqs", "bucket").unionByName(update)
         order = F.struct(
             (-F.unix_micros("s.observed_at")).alias("t"), (-F.col("s.seq")).alias("q"), F.col("s.zone_name").alias("z")
@@ -98,8 +100,8 @@ def update_zone_traffic(spark: SparkSession, observations: DataFrame, batch_id:
     cells_path, traffic_path = f"{out_dir}/cells", f"{out_dir}/traffic"
     cells = _hour_cells(observations).withColumn("batch", F.lit(batch_id))
     _overwrite(cells, cells_path, "zone_name", "day", "batch")
-    touched = cells.select("zone_name", "day").distinct()
-    stored = spark.read.parquet(cells_path).join(F.broadcast(touched), ["zone_name", "day"], "left_semi")
+    touched = broadcast_if_small(cells.select("zone_name", "day").distinct())
+    stored = spark.read.parquet(cells_path).join(touched, ["zone_name", "day"], "left_semi")
     windows = stored.groupBy("zone_name", "day", "hour_start").agg(
         F.sum("n").alias("n_records"),
         F.count_distinct("flight_id").alias("n_flights"),
