@@ -359,37 +359,37 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_history(spark, handler.history_path)
 
 
-def _stored_history(spark: SparkSession, root: str) -> str:
-    """Store the observations as a partitioned history and return its folder."""
-    out = fresh_dir(spark, "history")
-    snapshots.write_snapshots(Landed(spark, root).observations(), out)
+def _observation_log(spark: SparkSession, root: str) -> str:
+    """Append the observations to a fresh observation log and return its folder."""
+    out = fresh_dir(spark, "observation-log")
+    snapshots.append_observation_log(Landed(spark, root).observations(), out)
     return out
 
 
 def month_to_date_refresh(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
-    history_path = _stored_history(spark, root)
+    log_path = _observation_log(spark, root)
     if year is None or month is None:
-        stored = snapshots.read_snapshots(spark, history_path)
-        latest = stored.agg(F.max(F.struct("year", "month")).alias("m")).first()["m"]
-        year, month = latest["year"], latest["month"]
+        stored = spark.read.schema(snapshots.LOG_SCHEMA).parquet(log_path)
+        latest = stored.agg(F.max(F.struct(F.year("day").alias("y"), F.month("day").alias("m"))).alias("l")).first()["l"]
+        year, month = latest["y"], latest["m"]
     out = fresh_dir(spark, "month-to-date")
-    stream = refresh.history_stream(spark, history_path)
+    stream = refresh.history_stream(spark, log_path, schema=snapshots.LOG_SCHEMA)
     _run(refresh.start_month_refresh(spark, stream, year, month, f"{out}/answers", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/answers").select("question", "group_key", "name", "value")
 
 
 def zone_traffic_stream(spark: SparkSession, root: str) -> DataFrame:
-    history_path = _stored_history(spark, root)
+    log_path = _observation_log(spark, root)
     out = fresh_dir(spark, "zone-traffic")
-    stream = refresh.history_stream(spark, history_path)
+    stream = refresh.history_stream(spark, log_path, schema=snapshots.LOG_SCHEMA)
     _run(refresh.start_zone_traffic(spark, stream, out, f"{out}/checkpoint"))
     return state.read_zone_traffic(spark, out)
 
 
 def flight_state_stream(spark: SparkSession, root: str) -> DataFrame:
-    history_path = _stored_history(spark, root)
+    log_path = _observation_log(spark, root)
     out = fresh_dir(spark, "flight-state")
-    stream = refresh.history_stream(spark, history_path)
+    stream = refresh.history_stream(spark, log_path, schema=snapshots.LOG_SCHEMA)
     _run(refresh.start_flight_state(spark, stream, f"{out}/state", f"{out}/checkpoint"))
     return state.read_flight_state(spark, f"{out}/state")
 

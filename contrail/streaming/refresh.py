@@ -12,13 +12,16 @@ from contrail.session import enable_checkpoints
 from contrail.streaming.state import update_zone_traffic, upsert_flight_state
 
 
-def history_stream(spark: SparkSession, history_path: str, max_files: int | None = None) -> DataFrame:
-    """New files of the partitioned observation history, as a stream of rows.
-
-    The history is consumed as an append-only log: every stored row is read
-    once, whatever the batch boundaries.
+def history_stream(
+    spark: SparkSession, history_path: str, max_files: int | None = None, schema=HISTORY_SCHEMA
+) -> DataFrame:
+    """New files of an observation table, as a stream of rows.
+
+    The table is consumed as an append-only log: every stored row is read
+    once, whatever the batch boundaries. Works on the partitioned history
+    and on the day-partitioned observation log (pass ``LOG_SCHEMA``).
     """
-    reader = spark.readStream.schema(HISTORY_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(history_path)

@@ -91,23 +91,23 @@ def _hour_cells(observations: DataFrame) -> DataFrame:
 
 
 def update_zone_traffic(spark: SparkSession, observations: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Add a batch to the hourly traffic table, rewriting only the touched (zone, day)s.
+    """Add a batch to the hourly traffic table, rewriting only the days it touches.
 
     The batch's per-flight hour cells are stored under their own batch folder
-    (a replay overwrites the same folder); each touched (zone, day) is then
-    recomputed from all cells stored for it.
+    (a replay overwrites the same folder); each touched day is then
+    recomputed, all zones at once, from every cell stored for that day.
     """
     cells_path, traffic_path = f"{out_dir}/cells", f"{out_dir}/traffic"
     cells = _hour_cells(observations).withColumn("batch", F.lit(batch_id))
-    _overwrite(cells, cells_path, "zone_name", "day", "batch")
-    touched = broadcast_if_small(cells.select("zone_name", "day").distinct())
-    stored = spark.read.parquet(cells_path).join(touched, ["zone_name", "day"], "left_semi")
-    windows = stored.groupBy("zone_name", "day", "hour_start").agg(
+    _overwrite(cells, cells_path, "day", "batch")
+    touched = broadcast_if_small(cells.select("day").distinct())
+    stored = spark.read.parquet(cells_path).join(touched, "day", "left_semi")
+    windows = stored.groupBy("day", "zone_name", "hour_start").agg(
         F.sum("n").alias("n_records"),
         F.count_distinct("flight_id").alias("n_flights"),
         F.sum("n_airborne").alias("n_airborne"),
     )
-    _overwrite(windows, traffic_path, "zone_name", "day")
+    _overwrite(windows, traffic_path, "day")
 
 
 def read_zone_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
