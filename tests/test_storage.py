@@ -90,3 +90,19 @@ def test_month_is_taken_from_folders_not_row_times(spark):
     month = reports.scan_month(clean_snapshot_rows(lines), 2025, 12).collect()
     assert len(month) == 1 and month[0].observed_at == dt.datetime(2026, 1, 1, 0, 3)
     assert F is not None
+
+
+def test_build_and_store_writes_every_output(spark, data_dir, tmp_root):
+    from contrail.plans.build import build_and_store
+    from contrail.operators.positions import quarantine_summary
+
+    root = f"{data_dir}/odd"
+    out = os.path.join(tmp_root, "build")
+    summary = build_and_store(spark, root, out).first()
+    landed = Landed(spark, root)
+    assert summary.n_observations == landed.observations().count()
+    assert summary.n_quarantined == sum(r.n_records for r in quarantine_summary(landed.tables.positions).collect())
+    assert 0 < summary.n_unparsable < summary.n_documents
+    assert spark.read.parquet(os.path.join(out, "quarantine")).where("reason IS NULL").count() == 0
+    statuses = spark.read.parquet(os.path.join(out, "zone_status"))
+    assert statuses.where("status = 'failed'").count() == summary.n_failed_zones > 0
