@@ -55,12 +55,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             F.col("dst").alias("iata"), "label"
         )
         updated = labels.unionByName(offered).groupBy("iata").agg(F.min("label").alias("label"))
-        updated = _cut(updated, round_no)
+        updated = _cut(updated.cache(), round_no)
         changed = updated.join(labels.withColumnRenamed("label", "old"), "iata").where(
             F.col("label") != F.col("old")
         )
+        done = changed.limit(1).count() == 0
+        labels.unpersist()
         labels = updated
-        if changed.limit(1).count() == 0:
+        if done:
             break
     both.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
@@ -86,6 +88,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     )
     n = nodes.count()
     ranks = nodes.select("iata", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
+    held = ranks
     for round_no in range(1, max_rounds + 1):
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         received = (
@@ -105,6 +108,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         )
         updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
         delta = updated.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        held.unpersist()
+        held = updated
         ranks = updated.drop("old")
         if delta is not None and delta < tol:
             break
@@ -132,7 +137,7 @@ def hops_from(edges: DataFrame, source: DataFrame, max_rounds: int = 10_000) ->
         ).checkpoint()
         if step.limit(1).count() == 0:
             break
-        reached = _cut(reached.unionByName(step), round_no)
+        reached = _cut(reached.unionByName(step).cache(), round_no)
         frontier = step
     links.unpersist()
     return reached
