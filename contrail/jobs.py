@@ -431,6 +431,21 @@ def zone_traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.zone_traffic_forecast(models.hourly_counts(Landed(spark, root).observations()))
 
 
+# --- checks and shares added for operators of the feed ----------------------
+
+def route_distance_check(spark: SparkSession, root: str) -> DataFrame:
+    d = Landed(spark, root)
+    records = positions.scan_positions(d.tables.positions)
+    routed = enrich.with_route_distance(enrich.join_route_airports(records, d.airports()))
+    return enrich.with_direct_distance(routed).where(F.col("distance_km").isNotNull()).select(
+        "seq", "origin_airport_iata", "destination_airport_iata", "distance_km", "direct_km", "detour_km"
+    )
+
+
+def airline_zone_share(spark: SparkSession, root: str) -> DataFrame:
+    return observations.airline_zone_share(Landed(spark, root).observations())
+
+
 __all__ = [
     name for name, value in list(globals().items())
     if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")

@@ -77,3 +77,16 @@ def with_route_distance(records: DataFrame) -> DataFrame:
         )
         .withColumn("distance_km", F.col("km_to_origin") + F.col("km_to_destination"))
     )
+
+
+def with_direct_distance(records: DataFrame) -> DataFrame:
+    """Great-circle km between the route's two airports, and the detour through the position.
+
+    The two-leg distance is never shorter than the direct one (triangle
+    inequality on the sphere), so ``detour_km`` is at least zero.
+    """
+    direct = great_circle_km(
+        F.col("origin_latitude"), F.col("origin_longitude"),
+        F.col("destination_latitude"), F.col("destination_longitude"),
+    )
+    return records.withColumn("direct_km", direct).withColumn("detour_km", F.col("distance_km") - F.col("direct_km"))

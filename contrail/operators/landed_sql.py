@@ -361,3 +361,19 @@ SPEED_ANOMALIES_SQL = LANDED_CTES + f"""
     {_km('lat1', 'lon1', 'lat2', 'lon2')} AS km FROM pairs WHERE seconds > 0)
 SELECT *, km / (seconds / 3600.0) AS speed_kmh FROM measured WHERE km / (seconds / 3600.0) > 1500
 """
+
+ROUTE_DISTANCE_CHECK_SQL = LANDED_CTES + f"""
+, direct AS (
+  SELECT seq, origin_airport_iata, destination_airport_iata, km_to_origin + km_to_destination AS distance_km,
+    {_km('origin_latitude', 'origin_longitude', 'destination_latitude', 'destination_longitude')} AS direct_km
+  FROM routed)
+SELECT *, distance_km - direct_km AS detour_km FROM direct WHERE distance_km IS NOT NULL
+"""
+
+AIRLINE_ZONE_SHARE_SQL = LANDED_CTES + """
+, counts AS (
+  SELECT CAST(year(snapshot_at) AS INTEGER) AS year, CAST(month(snapshot_at) AS INTEGER) AS month, zone_name,
+    airline, COUNT(*) AS n
+  FROM observations GROUP BY ALL)
+SELECT *, n / SUM(n) OVER (PARTITION BY year, month, zone_name) AS share FROM counts
+"""

@@ -205,3 +205,18 @@ def distinct_flights_approx(observations: DataFrame, rsd: float = 0.01) -> DataF
     return observations.groupBy("zone_name", F.to_date("observed_at").alias("day")).agg(
         F.approx_count_distinct("flight_id", rsd).cast("double").alias("approx_flights")
     )
+
+
+def airline_zone_share(observations: DataFrame) -> DataFrame:
+    """Each airline's share of a zone's observations per snapshot month.
+
+    Unnamed operators form their own (NULL) group and count toward the
+    zone's total. The share is taken over the aggregated counts, a few rows
+    per zone and airline.
+    """
+    snap = F.col("snapshot_at")
+    counts = observations.groupBy(
+        F.year(snap).alias("year"), F.month(snap).alias("month"), "zone_name", "airline"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    zone_total = F.sum("n").over(Window.partitionBy("year", "month", "zone_name"))
+    return counts.select("year", "month", "zone_name", "airline", "n", (F.col("n") / zone_total).alias("share"))

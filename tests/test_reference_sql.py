@@ -58,6 +58,8 @@ CASES = {
     "column_maxima": history_sql.COLUMN_MAXIMA_SQL,
     "continent_flow_matrix": history_sql.CONTINENT_FLOW_MATRIX_SQL,
     "monthly_top_airline_trend": history_sql.MONTHLY_TOP_AIRLINE_TREND_SQL,
+    "route_distance_check": landed_sql.ROUTE_DISTANCE_CHECK_SQL,
+    "airline_zone_share": landed_sql.AIRLINE_ZONE_SHARE_SQL,
 }
 
 SCALES = ["sf0.001", "odd"]
@@ -108,3 +110,8 @@ def test_empty_month_fails_clearly(spark, data_dir):
 
     with pytest.raises(EmptyMonthError):
         jobs.monthly_report(spark, f"{data_dir}/sf0.001", 2019, 3)
+
+
+def test_two_leg_distance_is_never_shorter_than_direct(spark, data_dir):
+    worst = jobs.route_distance_check(spark, f"{data_dir}/sf0.01").agg({"detour_km": "min"}).first()[0]
+    assert worst >= -1e-6
