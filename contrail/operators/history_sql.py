@@ -177,3 +177,20 @@ SELECT year, month_name, 'top_manufacturer', NULL, manufacturer, CAST(n AS DOUBL
 FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY year, month_name ORDER BY n DESC, manufacturer) AS r FROM maker)
 WHERE r = 1
 """
+
+_LATEST_MONTH = """
+, latest AS (
+  SELECT year, month_name FROM clean
+  WHERE year IS NOT NULL AND TRY_STRPTIME(month_name, '%B') IS NOT NULL
+  ORDER BY year DESC, month(TRY_STRPTIME(month_name, '%B')) DESC LIMIT 1)"""
+
+# The most recent month named by the snapshot folders.
+SCAN_MONTH_SQL = _WITH_CLEAN + _LATEST_MONTH + """
+SELECT c.* FROM clean c JOIN latest l USING (year, month_name)
+"""
+
+MONTHLY_REPORT_SQL = f"""
+WITH answers AS ({BACKFILL_REPORTS_SQL}),
+clean AS ({CLEAN_SNAPSHOT_ROWS_SQL}){_LATEST_MONTH}
+SELECT question, group_key, name, value FROM answers a JOIN latest l USING (year, month_name)
+"""

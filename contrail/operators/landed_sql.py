@@ -377,3 +377,40 @@ AIRLINE_ZONE_SHARE_SQL = LANDED_CTES + """
   FROM observations GROUP BY ALL)
 SELECT *, n / SUM(n) OVER (PARTITION BY year, month, zone_name) AS share FROM counts
 """
+
+
+def _history_sql() -> str:
+    from contrail.operators.history_sql import CLEAN_SNAPSHOT_ROWS_SQL
+
+    tokens = "('', 'nan', 'NaN', 'None', 'N/A', 'NA', 'NULL', 'null')"
+    return LANDED_CTES + f"""
+, clean AS ({CLEAN_SNAPSHOT_ROWS_SQL}),
+history AS (
+  SELECT 'legacy' AS source, file_path, line_no, NULL::VARCHAR AS run_id, NULL::BIGINT AS seq, year, month_name,
+    day, zone_name, flight_id, on_ground, observed_at, NULL::TIMESTAMP AS snapshot_at, airline, model,
+    manufacturer, distance_km, departed_at, arrived_at, origin_continent, destination_continent
+  FROM clean
+  UNION ALL
+  SELECT 'feed', NULL, NULL, run_id, seq, CAST(year(snapshot_at) AS INTEGER), monthname(snapshot_at),
+    CAST(day(snapshot_at) AS INTEGER), zone_name, flight_id, on_ground, observed_at, snapshot_at,
+    CASE WHEN airline NOT IN {tokens} THEN airline END,
+    CASE WHEN model NOT IN {tokens} THEN model END,
+    CASE WHEN model NOT IN {tokens}
+         THEN CASE WHEN strpos(model, ' ') > 0 THEN substr(model, 1, strpos(model, ' ') - 1) ELSE model END END,
+    COALESCE(distance_km, 0.0), departed_at, arrived_at,
+    CASE WHEN origin_continent IN ('North America', 'South America') THEN 'America'
+         WHEN origin_continent NOT IN {tokens} THEN origin_continent END,
+    CASE WHEN destination_continent IN ('North America', 'South America') THEN 'America'
+         WHEN destination_continent NOT IN {tokens} THEN destination_continent END
+  FROM observations)"""
+
+
+UNION_SNAPSHOTS_SQL = _history_sql() + "\nSELECT * FROM history"
+
+HISTORY_RECONCILIATION_SQL = _history_sql() + """
+SELECT zone_name, year, month_name, day,
+  COUNT(*) FILTER (WHERE source = 'legacy') AS n_legacy, COUNT(*) FILTER (WHERE source = 'feed') AS n_feed,
+  COUNT(DISTINCT flight_id) FILTER (WHERE source = 'legacy') AS flights_legacy,
+  COUNT(DISTINCT flight_id) FILTER (WHERE source = 'feed') AS flights_feed
+FROM history GROUP BY 1, 2, 3, 4
+"""

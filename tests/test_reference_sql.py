@@ -59,6 +59,10 @@ CASES = {
     "continent_flow_matrix": history_sql.CONTINENT_FLOW_MATRIX_SQL,
     "monthly_top_airline_trend": history_sql.MONTHLY_TOP_AIRLINE_TREND_SQL,
     "route_distance_check": landed_sql.ROUTE_DISTANCE_CHECK_SQL,
+    "union_snapshots": landed_sql.UNION_SNAPSHOTS_SQL,
+    "history_reconciliation": landed_sql.HISTORY_RECONCILIATION_SQL,
+    "scan_month": history_sql.SCAN_MONTH_SQL,
+    "monthly_report": history_sql.MONTHLY_REPORT_SQL,
     "airline_zone_share": landed_sql.AIRLINE_ZONE_SHARE_SQL,
 }
 
