@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# English month names, as the snapshot folders spell them.
+MONTH_NAMES = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+
 # The single timestamp layout of the snapshot history.
 SNAPSHOT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _SNAPSHOT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -16,6 +22,7 @@ def parse_snapshot_time(c: Column) -> Column:
 
 
 def format_snapshot_time(ts: Column) -> Column:
+    """A timestamp as 'yyyy-MM-dd HH:mm:ss' text, as the history stores it."""
     return F.date_format(ts, SNAPSHOT_TIME_FORMAT)
 
 
@@ -25,10 +32,12 @@ def month_name(ts: Column) -> Column:
 
 
 def ymd(ts: Column) -> Column:
+    """'yyyyMMdd' of a timestamp."""
     return F.date_format(ts, "yyyyMMdd")
 
 
 def stamp(ts: Column) -> Column:
+    """'yyyyMMddHHmm' of a timestamp, zero-padded."""
     return F.date_format(ts, "yyyyMMddHHmm")
 
 

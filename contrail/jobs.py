@@ -1,8 +1,11 @@
 """Named jobs over a folder of landed tables.
 
 Every function takes a SparkSession and the folder holding the tables
-(``positions.parquet``, ``flight_details.parquet``, ...) and returns a lazy
-DataFrame; nothing is collected to the driver.
+(``positions.parquet``, ``flight_details.parquet``, ...) and returns a
+DataFrame. Jobs that only compute return it lazily; jobs that store (history,
+exports, reports, streams) run their writes under ``spark.checkpoint.dir``
+and return what they stored. Only one-row aggregates, such as the most
+recent month used as a default, ever reach the driver.
 """
 
 from __future__ import annotations
@@ -24,34 +27,42 @@ from contrail.streaming import ingest, refresh, state
 # --- scans and dimensions ---------------------------------------------------
 
 def zone_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The nine polled zones and their inclusive bounding boxes."""
     return Landed(spark, root).zones()
 
 
 def scan_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Valid position records, one row per seq, with the contact time as a UTC timestamp."""
     return positions.scan_positions(Landed(spark, root).tables.positions)
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid position records per first broken rule: distinct records and rows."""
     return positions.quarantine_summary(Landed(spark, root).tables.positions)
 
 
 def scan_details(spark: SparkSession, root: str) -> DataFrame:
+    """One parsed row per (run, flight) from its latest detail document."""
     return _scan_details(Landed(spark, root).tables.flight_details)
 
 
 def scan_airlines(spark: SparkSession, root: str) -> DataFrame:
+    """One airline name per non-empty ICAO code, the earliest directory entry winning."""
     return dimensions.airline_names(Landed(spark, root).tables.airlines)
 
 
 def airline_placeholders(spark: SparkSession, root: str) -> DataFrame:
+    """The airline directory with the 'N/A' and '[]' placeholder entries appended."""
     return Landed(spark, root).directory()
 
 
 def scan_airports(spark: SparkSession, root: str) -> DataFrame:
+    """Airports with their nested country and timezone fields flattened."""
     return dimensions.scan_airports(Landed(spark, root).tables.airports)
 
 
 def country_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Each airport's country resolved to alpha-2 code, continent code and continent name."""
     t = Landed(spark, root).tables
     return dimensions.country_continent(t.airports, t.countries, t.continents)
 
@@ -59,6 +70,7 @@ def country_continent(spark: SparkSession, root: str) -> DataFrame:
 # --- per-record lookups -----------------------------------------------------
 
 def assign_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid record placed in each polled zone whose box contains it."""
     d = Landed(spark, root)
     records = positions.scan_positions(d.tables.positions)
     return enrich.assign_zones(records, d.zones()).select(
@@ -67,6 +79,7 @@ def assign_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_details(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid record with actual times and model from its run's detail document."""
     d = Landed(spark, root)
     records = positions.scan_positions(d.tables.positions)
     return enrich.join_details(records, d.details()).select(
@@ -75,12 +88,14 @@ def join_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid record with its operating airline's name."""
     d = Landed(spark, root)
     records = positions.scan_positions(d.tables.positions)
     return enrich.join_airline(records, d.airline_names()).select("seq", "airline_icao", "airline")
 
 
 def join_route_continents(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid record with the continents of its origin and destination airports."""
     d = Landed(spark, root)
     records = positions.scan_positions(d.tables.positions)
     return enrich.join_route_airports(records, d.airports()).select(
@@ -89,6 +104,7 @@ def join_route_continents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_route_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid record with the coordinates of its origin and destination airports."""
     d = Landed(spark, root)
     records = positions.scan_positions(d.tables.positions)
     return enrich.join_route_airports(records, d.airports()).select(
@@ -97,6 +113,7 @@ def join_route_locations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid record's two great-circle legs through its position and their sum."""
     d = Landed(spark, root)
     records = positions.scan_positions(d.tables.positions)
     return enrich.with_route_distance(enrich.join_route_airports(records, d.airports())).select(
@@ -107,178 +124,219 @@ def route_distance(spark: SparkSession, root: str) -> DataFrame:
 # --- observations -----------------------------------------------------------
 
 def build_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched flight observations: one per run's first sighting of a flight and polled zone."""
     return Landed(spark, root).observations()
 
 
 def snapshot_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each (run, zone) snapshot dated by its first record, with storage and file-name keys."""
     return observations.snapshot_time(Landed(spark, root).observations())
 
 
 def cap_per_zone(spark: SparkSession, root: str, limit: int | None = 10) -> DataFrame:
+    """At most ``limit`` observations per (run, zone), earliest in feed order, ranked."""
     return observations.cap_per_zone(Landed(spark, root).observations(), limit)
 
 
 def zone_overlap_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Observations falling in two polled zones at once, per zone pair."""
     return observations.zone_overlap_flights(Landed(spark, root).observations())
 
 
 def zone_run_status(spark: SparkSession, root: str) -> DataFrame:
+    """For every run and polled zone: stored, empty or failed, with the counts."""
     d = Landed(spark, root)
     t = d.tables
     return observations.zone_run_status(d.observations(), t.positions, t.fetch_errors, d.zones())
 
 
 def zone_daily_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Runs per zone and run date that stored rows, came back empty or failed."""
     return observations.zone_daily_status_summary(zone_run_status(spark, root))
 
 
 def latest_flight_state(spark: SparkSession, root: str) -> DataFrame:
+    """One row per flight from its newest observation, with its record count."""
     return observations.latest_flight_state(Landed(spark, root).observations())
 
 
 def zone_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Observations, distinct flights and airborne rows per zone and UTC hour."""
     return observations.zone_hourly_traffic(Landed(spark, root).observations())
 
 
 def airline_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct flights and records per named airline and UTC day."""
     return observations.airline_daily_activity(Landed(spark, root).observations())
 
 
 def distinct_flights_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct flights per zone and UTC day (HyperLogLog)."""
     return observations.distinct_flights_approx(Landed(spark, root).observations())
 
 
 # --- snapshot history and the monthly questions -----------------------------
 
 def clean_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored legacy snapshot line typed and cleaned into the analysis shape."""
     return Landed(spark, root).history_lines()
 
 
 def union_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy lines and feed observations together in the analysis shape."""
     d = Landed(spark, root)
     return history.union_snapshots(d.history_lines(), d.observations())
 
 
 def history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct flights per source, zone and snapshot date, to check the migration."""
     return history.history_reconciliation(union_snapshots(spark, root))
 
 
 def airborne_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne observations per named airline (question 1 input)."""
     return questions.airborne_by_airline(Landed(spark, root).history_lines())
 
 
 def airborne_by_airline_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne flights per airline, each flight by its newest timed row."""
     return questions.airborne_by_airline_latest(Landed(spark, root).history_lines())
 
 
 def top_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Question 1: the airline with the most airborne observations."""
     return questions.top_airline(Landed(spark, root).history_lines())
 
 
 def regional_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Regional observations per continent and airline (question 2 input)."""
     return questions.regional_by_airline(Landed(spark, root).history_lines())
 
 
 def top_regional_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Question 2: per continent, the airline or airlines with the most regional observations."""
     return questions.top_regional_airline(Landed(spark, root).history_lines())
 
 
 def time_gap_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne observations per value of departure minus arrival."""
     return questions.time_gap_counts(Landed(spark, root).history_lines())
 
 
 def longest_flight(spark: SparkSession, root: str) -> DataFrame:
+    """Question 3: the airborne flight with the longest actual journey time."""
     return questions.longest_flight(Landed(spark, root).history_lines())
 
 
 def longest_flight_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Question 3 by distance: the airborne observation with the longest journey."""
     return questions.longest_flight_by_distance(Landed(spark, root).history_lines())
 
 
 def mean_distance_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Question 4: mean measured journey distance per origin continent."""
     return questions.mean_distance_by(Landed(spark, root).history_lines(), "origin_continent")
 
 
 def mean_distance_by_destination(spark: SparkSession, root: str) -> DataFrame:
+    """Question 4: mean measured journey distance per destination continent."""
     return questions.mean_distance_by(Landed(spark, root).history_lines(), "destination_continent")
 
 
 def flights_by_manufacturer(spark: SparkSession, root: str) -> DataFrame:
+    """Observations per aircraft manufacturer (question 5 input)."""
     return questions.flights_by_manufacturer(Landed(spark, root).history_lines())
 
 
 def top_manufacturer(spark: SparkSession, root: str) -> DataFrame:
+    """Question 5: the manufacturer with the most observations."""
     return questions.top_manufacturer(Landed(spark, root).history_lines())
 
 
 def top_manufacturer_airborne(spark: SparkSession, root: str) -> DataFrame:
+    """Question 5 over airborne observations only."""
     return questions.top_manufacturer(Landed(spark, root).history_lines(), airborne_only=True)
 
 
 def column_maxima(spark: SparkSession, root: str) -> DataFrame:
+    """Each count column's maximum taken separately, the earlier tool's literal headlines."""
     return questions.column_maxima(Landed(spark, root).history_lines())
 
 
 def continent_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Observations per origin and destination continent pair."""
     return questions.continent_flow_matrix(Landed(spark, root).history_lines())
 
 
 def distance_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile distance per origin continent."""
     return questions.distance_percentiles_approx(Landed(spark, root).history_lines())
 
 
 def monthly_top_airline_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Question 1 for every month of the history."""
     return questions.monthly_top_airline_trend(Landed(spark, root).history_lines())
 
 
 # --- quality and traffic over the landed feed -------------------------------
 
 def unmatched_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Airline and airport codes the dimensions cannot resolve, with their reach."""
     d = Landed(spark, root)
     return traffic.unmatched_codes(d.tables.positions, d.directory(), d.tables.airports)
 
 
 def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, how late records reached the landing area after their contact time."""
     return positions.late_landing_report(Landed(spark, root).tables.positions)
 
 
 def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failed zone fetches per zone and UTC day; retries apart from failed runs."""
     return traffic.fetch_error_summary(Landed(spark, root).tables.fetch_errors)
 
 
 def route_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Records and distinct flights per origin and destination code pair."""
     return traffic.route_traffic(Landed(spark, root).tables.positions)
 
 
 def top_routes(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` busiest routes by distinct flights."""
     return traffic.top_routes(route_traffic(spark, root), k)
 
 
 def busiest_airports(spark: SparkSession, root: str) -> DataFrame:
+    """The ten airports touched by the most distinct flights."""
     t = Landed(spark, root).tables
     return traffic.busiest_airports(t.positions, t.airports)
 
 
 def airport_daily_departures(spark: SparkSession, root: str) -> DataFrame:
+    """Flights actually departing each origin airport per UTC day."""
     d = Landed(spark, root)
     return traffic.airport_daily_departures(d.tables.positions, d.details())
 
 
 def route_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Actual block time statistics per route, one value per flight."""
     d = Landed(spark, root)
     return traffic.route_duration_stats(d.tables.positions, d.details())
 
 
 def delay_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Actual departure delay against schedule per airline, each flight once."""
     d = Landed(spark, root)
     return traffic.delay_by_airline(d.tables.positions, d.details(), d.airline_names())
 
 
 def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """First and last sighting, counts and top altitude per flight."""
     return traffic.flight_tracks(Landed(spark, root).tables.positions)
 
 
 def speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive sightings of a flight implying an impossible ground speed."""
     return traffic.speed_anomalies(Landed(spark, root).tables.positions)
 
 
@@ -289,12 +347,14 @@ def speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
 # spark.checkpoint.dir and return what they stored, read back.
 
 def write_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Store the observations as the partitioned history; return it read back."""
     out = fresh_dir(spark, "snapshots")
     snapshots.write_snapshots(Landed(spark, root).observations(), out)
     return snapshots.read_snapshots(spark, out)
 
 
 def export_legacy_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write one headed CSV per (run, zone) snapshot in the earlier layout; return the lines."""
     out = fresh_dir(spark, "legacy-csv")
     return snapshots.export_legacy_csv(spark, Landed(spark, root).observations(), out).select(
         "run_id", "file_path", "line_no", *snapshots.LEGACY_FIELDS
@@ -313,6 +373,7 @@ def latest_month(history: DataFrame) -> tuple[int, int]:
 
 
 def scan_month(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """One month of cleaned history (default: the most recent month); fails when empty."""
     history_rows = Landed(spark, root).history_lines()
     if year is None or month is None:
         year, month = latest_month(history_rows)
@@ -320,6 +381,7 @@ def scan_month(spark: SparkSession, root: str, year: int | None = None, month: i
 
 
 def monthly_report(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """The five answers for one month (default: the most recent), stored with a text report."""
     history_rows = Landed(spark, root).history_lines()
     if year is None or month is None:
         year, month = latest_month(history_rows)
@@ -327,6 +389,7 @@ def monthly_report(spark: SparkSession, root: str, year: int | None = None, mont
 
 
 def write_report(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """The report lines for one month (default: the most recent), after storing the report."""
     history_rows = Landed(spark, root).history_lines()
     if year is None or month is None:
         year, month = latest_month(history_rows)
@@ -336,6 +399,7 @@ def write_report(spark: SparkSession, root: str, year: int | None = None, month:
 
 
 def backfill_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The answers of every month in the history, one stored report per month."""
     return reports.backfill_reports(spark, Landed(spark, root).history_lines(), fresh_dir(spark, "backfill"))
 
 
@@ -348,6 +412,7 @@ def _run(query) -> None:
 
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed positions into the observation history; return the history."""
     d = Landed(spark, root)
     t = d.tables
     out = fresh_dir(spark, "ingest")
@@ -367,6 +432,7 @@ def _observation_log(spark: SparkSession, root: str) -> str:
 
 
 def month_to_date_refresh(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Keep one month's answers current from the observation stream; return them."""
     log_path = _observation_log(spark, root)
     if year is None or month is None:
         stored = spark.read.schema(snapshots.LOG_SCHEMA).parquet(log_path)
@@ -379,6 +445,7 @@ def month_to_date_refresh(spark: SparkSession, root: str, year: int | None = Non
 
 
 def zone_traffic_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep hourly zone traffic current from the observation stream; return it."""
     log_path = _observation_log(spark, root)
     out = fresh_dir(spark, "zone-traffic")
     stream = refresh.history_stream(spark, log_path, schema=snapshots.LOG_SCHEMA)
@@ -387,6 +454,7 @@ def zone_traffic_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flight_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep every flight's current state from the observation stream; return it."""
     log_path = _observation_log(spark, root)
     out = fresh_dir(spark, "flight-state")
     stream = refresh.history_stream(spark, log_path, schema=snapshots.LOG_SCHEMA)
@@ -403,14 +471,17 @@ def _route_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Airports grouped into networks connected by observed routes."""
     return network.connected_components(_route_edges(spark, root))
 
 
 def airport_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted PageRank of airports over observed routes."""
     return network.pagerank(_route_edges(spark, root))
 
 
 def hops_from_airport(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    """Fewest route hops from a source airport (default: the busiest) to every reachable airport."""
     edges = _route_edges(spark, root)
     if source is None:
         start = busiest_airports(spark, root).where(F.col("rank") == 1).select("iata")
@@ -422,18 +493,21 @@ def hops_from_airport(spark: SparkSession, root: str, source: str | None = None)
 # --- learned estimates ------------------------------------------------------
 
 def flight_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    """Journey-time predictions of a model trained on completed flights, with the split."""
     d = Landed(spark, root)
     flights = models.completed_flights(d.tables.positions, d.details(), d.airline_names(), d.airports())
     return models.flight_duration_model(flights)
 
 
 def zone_traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast observations per zone for each hour of the coming day."""
     return models.zone_traffic_forecast(models.hourly_counts(Landed(spark, root).observations()))
 
 
 # --- checks and shares added for operators of the feed ----------------------
 
 def route_distance_check(spark: SparkSession, root: str) -> DataFrame:
+    """Two-leg and direct route distance per record, and the detour between them."""
     d = Landed(spark, root)
     records = positions.scan_positions(d.tables.positions)
     routed = enrich.with_route_distance(enrich.join_route_airports(records, d.airports()))
@@ -443,6 +517,7 @@ def route_distance_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airline_zone_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each airline's share of a zone's observations per snapshot month."""
     return observations.airline_zone_share(Landed(spark, root).observations())
 
 

@@ -36,26 +36,33 @@ class Landed:
         return F.broadcast(df) if self._small else df
 
     def zones(self) -> DataFrame:
+        """The polled zone catalogue, a lookup."""
         return self._lookup(dimensions.zone_catalog(self.tables.zones))
 
     def directory(self) -> DataFrame:
+        """The airline directory with its placeholder entries."""
         return dimensions.airline_placeholders(self.tables.airlines)
 
     def airline_names(self) -> DataFrame:
+        """One airline name per ICAO code, a lookup."""
         return self._lookup(dimensions.airline_names(self.directory()))
 
     def airports(self) -> DataFrame:
+        """Airport code -> continent and coordinates, a lookup."""
         t = self.tables
         return self._lookup(dimensions.airport_lookup(t.airports, t.countries, t.continents))
 
     def details(self) -> DataFrame:
+        """One parsed detail row per (run, flight)."""
         return scan_details(self.tables.flight_details)
 
     def observations(self) -> DataFrame:
+        """The enriched flight observations."""
         t = self.tables
         return build_observations(
             t.positions, t.flight_details, self.zones(), self.airline_names(), self.airports()
         )
 
     def history_lines(self) -> DataFrame:
+        """The legacy snapshot lines, cleaned."""
         return clean_snapshot_rows(self.tables.snapshot_rows)

@@ -60,11 +60,9 @@ def clean_snapshot_rows(lines: DataFrame) -> DataFrame:
 
 def month_filter(year: int, month: int) -> F.Column:
     """Rows whose snapshot folders name the given month."""
-    names = ("January", "February", "March", "April", "May", "June", "July",
-             "August", "September", "October", "November", "December")
     if not 1 <= month <= 12:
         raise ValueError(f"month must be 1-12, got {month}")
-    return (F.col("year") == year) & (F.col("month_name") == names[month - 1])
+    return (F.col("year") == year) & (F.col("month_name") == calendar.MONTH_NAMES[month - 1])
 
 
 def feed_history(observations: DataFrame) -> DataFrame:

@@ -84,6 +84,7 @@ def flight_duration_model(flights: DataFrame) -> DataFrame:
 
 
 def hourly_counts(observations: DataFrame) -> DataFrame:
+    """Observations per zone and UTC hour."""
     return observations.groupBy("zone_name", F.date_trunc("hour", "observed_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_records")
     )

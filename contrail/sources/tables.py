@@ -21,43 +21,54 @@ class Tables:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where table ``name`` is stored."""
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        """Table ``name`` read with its explicit schema."""
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     @property
     def positions(self) -> DataFrame:
+        """The ``positions`` table."""
         return self.read("positions")
 
     @property
     def flight_details(self) -> DataFrame:
+        """The ``flight_details`` table."""
         return self.read("flight_details")
 
     @property
     def snapshot_rows(self) -> DataFrame:
+        """The ``snapshot_rows`` table."""
         return self.read("snapshot_rows")
 
     @property
     def fetch_errors(self) -> DataFrame:
+        """The ``fetch_errors`` table."""
         return self.read("fetch_errors")
 
     @property
     def zones(self) -> DataFrame:
+        """The ``zones`` table."""
         return self.read("zones")
 
     @property
     def airlines(self) -> DataFrame:
+        """The ``airlines`` table."""
         return self.read("airlines")
 
     @property
     def airports(self) -> DataFrame:
+        """The ``airports`` table."""
         return self.read("airports")
 
     @property
     def countries(self) -> DataFrame:
+        """The ``countries`` table."""
         return self.read("countries")
 
     @property
     def continents(self) -> DataFrame:
+        """The ``continents`` table."""
         return self.read("continents")

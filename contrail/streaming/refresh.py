@@ -47,6 +47,7 @@ def start_month_refresh(
     cells = answer_cells(rows)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        """Rewrite the answers from the full cell table of this batch."""
         answers_from_cells(batch).write.mode("overwrite").parquet(answers_path)
 
     writer = (

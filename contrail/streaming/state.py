@@ -74,6 +74,7 @@ def upsert_flight_state(spark: SparkSession, observations: DataFrame, state_path
 
 
 def read_flight_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The flight state table in the latest_flight_state shape."""
     state = spark.read.parquet(state_path)
     return state.select(
         "flight_id", *[F.col(f"s.{c}").alias(c) for c in LATEST_STATE_COLUMNS], F.size("seqs").cast("long").alias("n_records")
@@ -111,6 +112,7 @@ def update_zone_traffic(spark: SparkSession, observations: DataFrame, batch_id:
 
 
 def read_zone_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The hourly zone traffic table."""
     return spark.read.parquet(f"{out_dir}/traffic").select(
         "zone_name", "hour_start", "n_records", "n_flights", "n_airborne"
     )
