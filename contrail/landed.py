@@ -59,9 +59,7 @@ class Landed:
     def observations(self) -> DataFrame:
         """The enriched flight observations."""
         t = self.tables
-        return build_observations(
-            t.positions, t.flight_details, self.zones(), self.airline_names(), self.airports()
-        )
+        return build_observations(t.positions, self.details(), self.zones(), self.airline_names(), self.airports())
 
     def history_lines(self) -> DataFrame:
         """The legacy snapshot lines, cleaned."""

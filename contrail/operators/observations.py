@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import calendar
-from contrail.operators.details import scan_details
 from contrail.operators.enrich import (
     assign_zones,
     join_airline,
@@ -21,14 +20,15 @@ from contrail.schemas import OBSERVATION_COLUMNS
 
 def build_observations(
     positions: DataFrame,
-    flight_details: DataFrame,
+    details: DataFrame,
     zones: DataFrame,
     airline_names: DataFrame,
     airports: DataFrame,
 ) -> DataFrame:
     """Valid records (lowest seq per run and flight) enriched and placed in zones.
 
-    ``zones`` is the polled zone catalogue, ``airline_names`` the resolved
+    ``details`` is the parsed detail table (one row per run and flight, see
+    ``scan_details``), ``zones`` the polled zone catalogue, ``airline_names`` the resolved
     directory (one name per ICAO code) and ``airports`` the airport lookup
     (code, continent, coordinates); mark them for broadcast when they are
     known to be small.
@@ -46,7 +46,7 @@ def build_observations(
         F.min_by("observed_at", "seq").alias("snapshot_at")
     )
     placed = located.join(snapshots, ["run_id", "zone_name"], "left")
-    enriched = join_details(placed, scan_details(flight_details))
+    enriched = join_details(placed, details)
     enriched = join_airline(enriched, airline_names)
     enriched = with_route_distance(join_route_airports(enriched, airports))
     return enriched.select(*OBSERVATION_COLUMNS)

@@ -132,12 +132,13 @@ def delay_by_airline(positions: DataFrame, details: DataFrame, airline_names: Da
 
 
 def _records_by_flight(positions: DataFrame) -> DataFrame:
-    """Valid records, one per seq, hash-partitioned by flight id.
+    """Valid records, one per seq.
 
-    Partitioning on the flight first lets the dedupe and the per-flight step
-    that follows share one shuffle.
+    Copies of a record are dropped with a partial aggregate, so even a record
+    repeated a great many times leaves each task as one row before the
+    per-flight step shuffles by flight.
     """
-    return valid_records(positions).repartition("id").dropDuplicates(["id", "seq"])
+    return valid_records(positions).dropDuplicates(["id", "seq"])
 
 
 def flight_tracks(positions: DataFrame) -> DataFrame:
