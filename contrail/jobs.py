@@ -10,6 +10,8 @@ recent month used as a default, ever reach the driver.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -385,7 +387,9 @@ def monthly_report(spark: SparkSession, root: str, year: int | None = None, mont
     history_rows = Landed(spark, root).history_lines()
     if year is None or month is None:
         year, month = latest_month(history_rows)
-    return reports.monthly_report(spark, history_rows, year, month, fresh_dir(spark, "monthly-report"))
+    return reports.monthly_report(
+        spark, history_rows, year, month, fresh_dir(spark, "monthly-report"), datetime.now(timezone.utc)
+    )
 
 
 def write_report(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
@@ -394,7 +398,7 @@ def write_report(spark: SparkSession, root: str, year: int | None = None, month:
     if year is None or month is None:
         year, month = latest_month(history_rows)
     out = fresh_dir(spark, "report")
-    stored = reports.monthly_report(spark, history_rows, year, month, out)
+    stored = reports.monthly_report(spark, history_rows, year, month, out, datetime.now(timezone.utc))
     return reports.report_lines(stored).select("section", "line_no", "line")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,18 +91,26 @@ def write_report(lines: DataFrame, path: str) -> None:
     )
 
 
-def monthly_report(spark: SparkSession, history: DataFrame, year: int, month: int, report_dir: str) -> DataFrame:
+def report_path(report_dir: str, run_at: datetime) -> str:
+    """``<report_dir>/<yyyyMMdd>/result<yyyyMMddHHmm>``, dated by the report run (UTC)."""
+    return f"{report_dir}/{run_at:%Y%m%d}/result{run_at:%Y%m%d%H%M}"
+
+
+def monthly_report(
+    spark: SparkSession, history: DataFrame, year: int, month: int, report_dir: str, run_at: datetime
+) -> DataFrame:
     """Answer the five questions for one month and store the report.
 
     The month is read and cleaned once: every answer comes from a single
     aggregation pass. The answers are stored next to the text report and read
-    back, so the report and the returned rows come from one computation.
+    back, so the report and the returned rows come from one computation. The
+    report folder is dated by ``run_at``, the time of the report run.
     """
     rows = scan_month(history, year, month)
     answers_path = f"{report_dir}/answers"
     answers(rows).write.mode("overwrite").parquet(answers_path)
     stored = spark.read.parquet(answers_path)
-    write_report(report_lines(stored), f"{report_dir}/report")
+    write_report(report_lines(stored), report_path(report_dir, run_at))
     return stored.select("question", "group_key", "name", "value")
 
 

@@ -71,8 +71,9 @@ def test_legacy_csv_reads_back_as_the_feed_history(spark, data_dir, tmp_root):
 def test_report_file_has_one_line_per_answer_in_section_order(spark, data_dir, tmp_root):
     history = Landed(spark, f"{data_dir}/sf0.01").history_lines()
     out = os.path.join(tmp_root, "report")
-    answers = reports.monthly_report(spark, history, 2025, 12, out).collect()
-    [text_file] = glob.glob(os.path.join(out, "report", "part-*"))
+    run_at = dt.datetime(2026, 1, 2, 7, 5)
+    answers = reports.monthly_report(spark, history, 2025, 12, out, run_at).collect()
+    [text_file] = glob.glob(os.path.join(out, "20260102", "result202601020705", "part-*"))
     with open(text_file) as handle:
         lines = [line.rstrip("\n") for line in handle]
     assert len(lines) == len(answers)
