@@ -13,15 +13,20 @@ from contrail.operators.sizing import all_small
 from contrail.sources.tables import Tables
 
 
+# Size decisions already taken, per (session, folder). The dimensions are
+# reference tables of fixed size, so one bounded count per session suffices.
+_SMALL_DIMENSIONS: dict[tuple[int, str], bool] = {}
+
+
 class Landed:
     """Lazy, composable views over the landed tables of one folder.
 
     The zone, airline and airport lookups are broadcast when the tables they
     come from are small. One job counts (a bounded number of) rows of all
-    three; each lookup has at most as many rows as its source table (plus
-    two airline placeholders), given unique keys in the country and
-    continent tables. Beyond the bound the lookups are left to Spark's join
-    selection.
+    three, once per session and folder; each lookup has at most as many rows
+    as its source table (plus two airline placeholders), given unique keys in
+    the country and continent tables. Beyond the bound the lookups are left
+    to Spark's join selection.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -31,8 +36,11 @@ class Landed:
 
     def _lookup(self, df: DataFrame) -> DataFrame:
         if self._small is None:
-            t = self.tables
-            self._small = all_small({"zones": t.zones, "airlines": t.airlines, "airports": t.airports})
+            key = (id(self.spark), self.tables.root)
+            if key not in _SMALL_DIMENSIONS:
+                t = self.tables
+                _SMALL_DIMENSIONS[key] = all_small({"zones": t.zones, "airlines": t.airlines, "airports": t.airports})
+            self._small = _SMALL_DIMENSIONS[key]
         return F.broadcast(df) if self._small else df
 
     def zones(self) -> DataFrame:
