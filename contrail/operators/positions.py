@@ -109,13 +109,14 @@ def late_landing_report(positions: DataFrame) -> DataFrame:
         "run_id",
         F.col("time").isNotNull().alias("timed"),
         (F.unix_seconds("landed_at") - F.col("time")).alias("delay_s"),
+        (F.unix_micros("landed_at") - F.col("time") * 1_000_000).alias("delay_us"),
         F.trunc(F.timestamp_seconds("time"), "month").alias("contact_month"),
         F.trunc("landed_at", "month").alias("landed_month"),
     )
     return records.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if("timed").alias("n_timed"),
-        F.count_if(F.col("timed") & (F.col("delay_s") > 3600)).alias("n_late"),
+        F.count_if(F.col("timed") & (F.col("delay_us") > 3_600_000_000)).alias("n_late"),
         F.count_if(F.col("timed") & (F.col("contact_month") != F.col("landed_month"))).alias("n_other_month"),
         F.max(F.when(F.col("timed"), F.col("delay_s"))).alias("max_delay_s"),
     )

@@ -36,7 +36,12 @@ def _section_rank() -> Column:
 
 
 def _line_text() -> Column:
-    """English wording of one answer row; counts as integers, km and hours to 2 decimals."""
+    """English wording of one answer row.
+
+    Every line names the answer's group (when it has one), its name or
+    'unknown', and its value: counts as integers, mean distances in km and
+    the longest duration in hours, both to two decimals.
+    """
     q = F.col("question")
     name = F.coalesce(F.col("name"), F.lit("unknown"))
     group = F.coalesce(F.col("group_key"), F.lit("unknown"))
@@ -53,9 +58,11 @@ def _line_text() -> Column:
               F.concat(F.lit("Longest airborne flight: "), name, F.lit(" ("),
                        F.format_string("%.2f", F.col("value") / 3600.0), F.lit(" hours)")))
         .when(q == "mean_distance_origin",
-              F.concat(F.lit("Mean distance of flights from "), group, F.lit(": "), km))
+              F.concat(F.lit("Mean distance of flights from "), group, F.lit(": "), km,
+                       F.lit(" (name: "), name, F.lit(")")))
         .when(q == "mean_distance_destination",
-              F.concat(F.lit("Mean distance of flights to "), group, F.lit(": "), km))
+              F.concat(F.lit("Mean distance of flights to "), group, F.lit(": "), km,
+                       F.lit(" (name: "), name, F.lit(")")))
         .when(q == "top_manufacturer",
               F.concat(F.lit("Manufacturer with the most observations: "), name,
                        F.lit(" ("), count, F.lit(")")))

@@ -107,3 +107,20 @@ def test_build_and_store_writes_every_output(spark, data_dir, tmp_root):
     assert spark.read.parquet(os.path.join(out, "quarantine")).where("reason IS NULL").count() == 0
     statuses = spark.read.parquet(os.path.join(out, "zone_status"))
     assert statuses.where("status = 'failed'").count() == summary.n_failed_zones > 0
+
+
+def test_every_report_line_names_its_answer(spark, data_dir):
+    from contrail.plans.reports import report_lines
+
+    history = Landed(spark, f"{data_dir}/sf0.01").history_lines()
+    month = history.where((F.col("year") == 2025) & (F.col("month_name") == "November"))
+    from contrail.operators.questions import answers
+
+    rows = answers(month).collect()
+    lines = {(r.section, r.line_no): r.line for r in report_lines(spark.createDataFrame(rows)).collect()}
+    assert len(lines) == len(rows)
+    texts = list(lines.values())
+    for r in rows:
+        name = r.name if r.name is not None else "unknown"
+        matching = [t for t in texts if name in t and (r.group_key is None or r.group_key in t)]
+        assert matching, r
