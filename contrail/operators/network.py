@@ -86,28 +86,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         .select("iata", F.coalesce("has_out", F.lit(False)).alias("has_out"))
         .cache()
     )
-    n = nodes.count()
+    counts = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("has_out")).alias("dangling")).first()
+    n = counts["n"]
+    # Score mass on nodes without out-edges, spread evenly next round; one
+    # number, returned by the same job that measures convergence.
+    dangling = counts["dangling"] / n
     ranks = nodes.select("iata", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
     held = ranks
     for round_no in range(1, max_rounds + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         received = (
             links.join(ranks.select(F.col("iata").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("iata"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
         )
+        base = (1.0 - damping) / n + damping * dangling / n
         updated = (
             ranks.select("iata", "has_out", F.col("score").alias("old"))
             .join(received, "iata", "left")
-            .select(
-                "iata",
-                "has_out",
-                "old",
-                (F.lit((1.0 - damping) / n) + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / n)).alias("score"),
-            )
+            .select("iata", "has_out", "old", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("score"))
         )
         updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
-        delta = updated.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        summary = updated.agg(
+            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        delta, dangling = summary["delta"], summary["dangling"]
         held.unpersist()
         held = updated
         ranks = updated.drop("old")
