@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m contrail", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("input", nargs="?", help="folder holding the landed tables")
-    parser.add_argument("output", nargs="?", help="folder to write the result to (Parquet)")
+    parser.add_argument("output", nargs="?", help="new folder to write the result to (Parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs.__all__:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"contrail-{args.job}").getOrCreate()
-    getattr(jobs, args.job)(spark, args.input).write.mode("overwrite").parquet(args.output)
+    getattr(jobs, args.job)(spark, args.input).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

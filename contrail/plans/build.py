@@ -9,13 +9,26 @@ from contrail.landed import Landed
 from contrail.operators.details import payload_health
 from contrail.operators.observations import zone_run_status
 from contrail.operators.positions import quarantine_summary, quarantined
-from contrail.plans.snapshots import read_snapshots, write_snapshots, write_tasks
+from contrail.functions.calendar import run_date
+from contrail.plans.snapshots import read_snapshots, write_snapshots
+
+
+def _replace_days(df: DataFrame, path: str) -> None:
+    """Write ``df`` by run date, replacing only the run dates it holds."""
+    (
+        df.repartition("run_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date")
+        .parquet(path)
+    )
 
 
 def build_and_store(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Run the whole observation build over the landed tables under ``root``.
 
-    Writes under ``out_dir``:
+    Writes under ``out_dir``; a rerun replaces only the runs (history) and run
+    dates (quarantine, status) present in its input:
 
     - ``quarantine/``: invalid position records with the first rule they break;
     - ``observations/``: the enriched observations, partitioned by zone,
@@ -28,14 +41,14 @@ def build_and_store(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """
     landed = Landed(spark, root)
     t = landed.tables
-    quarantined(t.positions).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    _replace_days(
+        quarantined(t.positions).withColumn("run_date", run_date(F.col("run_id"))), f"{out_dir}/quarantine"
+    )
     history_path = f"{out_dir}/observations"
     write_snapshots(landed.observations(), history_path)
     stored = read_snapshots(spark, history_path)
     status = zone_run_status(stored, t.positions, t.fetch_errors, landed.zones())
-    status.repartition(write_tasks(spark) // 8 or 1, "run_id").write.mode("overwrite").parquet(
-        f"{out_dir}/zone_status"
-    )
+    _replace_days(status.withColumn("run_date", run_date(F.col("run_id"))), f"{out_dir}/zone_status")
     written = spark.read.parquet(f"{out_dir}/zone_status")
     health = payload_health(t.flight_details)
     return spark.range(1).select(

@@ -93,7 +93,7 @@ def write_report(lines: DataFrame, path: str) -> None:
         lines.repartition(1)
         .sortWithinPartitions("_section_rank", "line_no")
         .select("line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .text(path)
     )
 
@@ -111,11 +111,12 @@ def monthly_report(
     The month is read and cleaned once: every answer comes from a single
     aggregation pass. The answers are stored next to the text report and read
     back, so the report and the returned rows come from one computation. The
-    report folder is dated by ``run_at``, the time of the report run.
+    report folder is dated by ``run_at``, the time of the report run; a
+    report of the same minute is never written over.
     """
     rows = scan_month(history, year, month)
-    answers_path = f"{report_dir}/answers"
-    answers(rows).write.mode("overwrite").parquet(answers_path)
+    answers_path = f"{report_dir}/answers/{year}-{month:02d}-{run_at:%Y%m%d%H%M}"
+    answers(rows).write.mode("errorifexists").parquet(answers_path)
     stored = spark.read.parquet(answers_path)
     write_report(report_lines(stored), report_path(report_dir, run_at))
     return stored.select("question", "group_key", "name", "value")
@@ -126,17 +127,17 @@ def backfill_reports(spark: SparkSession, history: DataFrame, report_dir: str) -
 
     Months are independent groups of the same aggregation, so the history is
     read and cleaned once; each month's report lands in its own
-    ``year=/month_name=`` folder.
+    ``year=/month_name=`` folder. ``report_dir`` must not hold a backfill yet.
     """
     answers_path = f"{report_dir}/answers"
-    answers(history, "year", "month_name").write.mode("overwrite").parquet(answers_path)
+    answers(history, "year", "month_name").write.mode("errorifexists").parquet(answers_path)
     stored = spark.read.parquet(answers_path)
     (
         report_lines(stored, "year", "month_name")
         .repartition("year", "month_name")
         .sortWithinPartitions("year", "month_name", "_section_rank", "line_no")
         .select("year", "month_name", "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("year", "month_name")
         .text(f"{report_dir}/reports")
     )
