@@ -194,3 +194,25 @@ WITH answers AS ({BACKFILL_REPORTS_SQL}),
 clean AS ({CLEAN_SNAPSHOT_ROWS_SQL}){_LATEST_MONTH}
 SELECT question, group_key, name, value FROM answers a JOIN latest l USING (year, month_name)
 """
+
+FILTER_AIRBORNE_SQL = _WITH_CLEAN + "\nSELECT * FROM clean WHERE on_ground = 0"
+
+FILTER_KNOWN_SQL = _WITH_CLEAN + "\nSELECT * FROM clean WHERE airline IS NOT NULL"
+
+FILTER_REGIONAL_SQL = _WITH_CLEAN + """
+SELECT * FROM clean WHERE origin_continent IS NOT NULL AND origin_continent = destination_continent
+"""
+
+FILTER_MEASURED_SQL = _WITH_CLEAN + "\nSELECT * FROM clean WHERE distance_km <> 0"
+
+TIME_GAP_SQL = _WITH_CLEAN + """
+SELECT file_path, line_no, flight_id, CAST(epoch(departed_at) - epoch(arrived_at) AS BIGINT) AS gap_s FROM clean
+"""
+
+MANUFACTURER_FROM_MODEL_SQL = _WITH_CLEAN + "\nSELECT file_path, line_no, model, manufacturer FROM clean"
+
+MERGE_AMERICAS_SQL = _WITH_CLEAN + "\nSELECT file_path, line_no, origin_continent, destination_continent FROM clean"
+
+FILL_NUMERIC_SQL = _WITH_CLEAN + "\nSELECT file_path, line_no, distance_km FROM clean"
+
+PARSE_TIMESTAMPS_SQL = _WITH_CLEAN + "\nSELECT file_path, line_no, observed_at, departed_at, arrived_at FROM clean"

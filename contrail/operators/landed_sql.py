@@ -414,3 +414,22 @@ SELECT zone_name, year, month_name, day,
   COUNT(DISTINCT flight_id) FILTER (WHERE source = 'feed') AS flights_feed
 FROM history GROUP BY 1, 2, 3, 4
 """
+
+PROJECT_POSITIONS_SQL = LANDED_CTES + """
+SELECT seq, flight_id, on_ground, airline_icao, origin_airport_iata, destination_airport_iata, observed_at,
+  latitude, longitude FROM scanned
+"""
+
+EXTRACT_ACTUAL_TIMES_SQL = LANDED_CTES + "\nSELECT run_id, flight_id, departure_epoch, arrival_epoch FROM details"
+
+EXTRACT_MODEL_SQL = LANDED_CTES + "\nSELECT run_id, flight_id, model_text FROM details"
+
+EXTRACT_AIRPORT_COUNTRY_SQL = LANDED_CTES + "\nSELECT iata, country_name FROM flat_airports"
+
+GREAT_CIRCLE_KM_SQL = LANDED_CTES + "\nSELECT seq, km_to_origin, km_to_destination FROM routed"
+
+EPOCH_TO_TIMESTAMP_SQL = LANDED_CTES + """
+SELECT s.seq, s.observed_at, make_timestamp(d.departure_epoch * 1000000) AS departed_at,
+  make_timestamp(d.arrival_epoch * 1000000) AS arrived_at
+FROM scanned s LEFT JOIN details d ON d.run_id = s.run_id AND d.flight_id = s.flight_id
+"""

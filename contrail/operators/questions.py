@@ -78,13 +78,14 @@ def top_regional_airline(rows: DataFrame) -> DataFrame:
     )
 
 
-def _gap_seconds() -> Column:
+def gap_seconds() -> Column:
+    """Departure minus arrival in whole seconds; NULL when either is unknown."""
     return F.unix_seconds("departed_at") - F.unix_seconds("arrived_at")
 
 
 def time_gap_counts(rows: DataFrame) -> DataFrame:
     """Airborne rows per value of departure minus arrival (NULL group included)."""
-    return rows.where(_airborne()).groupBy(_gap_seconds().alias("gap_s")).agg(F.count(F.lit(1)).alias("n"))
+    return rows.where(_airborne()).groupBy(gap_seconds().alias("gap_s")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def longest_flight(rows: DataFrame) -> DataFrame:

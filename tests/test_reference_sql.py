@@ -2,7 +2,7 @@
 
 import pytest
 
-from contrail import jobs
+from contrail import jobs, steps
 from contrail.operators import history_sql, landed_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -64,16 +64,35 @@ CASES = {
     "scan_month": history_sql.SCAN_MONTH_SQL,
     "monthly_report": history_sql.MONTHLY_REPORT_SQL,
     "airline_zone_share": landed_sql.AIRLINE_ZONE_SHARE_SQL,
+    "project_positions": landed_sql.PROJECT_POSITIONS_SQL,
+    "extract_actual_times": landed_sql.EXTRACT_ACTUAL_TIMES_SQL,
+    "extract_model": landed_sql.EXTRACT_MODEL_SQL,
+    "extract_airport_country": landed_sql.EXTRACT_AIRPORT_COUNTRY_SQL,
+    "great_circle_km": landed_sql.GREAT_CIRCLE_KM_SQL,
+    "epoch_to_timestamp": landed_sql.EPOCH_TO_TIMESTAMP_SQL,
+    "filter_airborne": history_sql.FILTER_AIRBORNE_SQL,
+    "filter_known": history_sql.FILTER_KNOWN_SQL,
+    "filter_regional": history_sql.FILTER_REGIONAL_SQL,
+    "filter_measured": history_sql.FILTER_MEASURED_SQL,
+    "time_gap": history_sql.TIME_GAP_SQL,
+    "manufacturer_from_model": history_sql.MANUFACTURER_FROM_MODEL_SQL,
+    "merge_americas": history_sql.MERGE_AMERICAS_SQL,
+    "fill_numeric": history_sql.FILL_NUMERIC_SQL,
+    "parse_timestamps": history_sql.PARSE_TIMESTAMPS_SQL,
 }
 
 SCALES = ["sf0.001", "odd"]
 
+# Step jobs registered under another name.
+STEP_NAMES = {"merge_americas": "merge_continents"}
+
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_dir, name, scale):
     root = f"{data_dir}/{scale}"
-    actual = getattr(jobs, name)(spark, root).collect()
+    job = getattr(jobs, name, None) or getattr(steps, STEP_NAMES.get(name, name))
+    actual = job(spark, root).collect()
     expected = duckdb_rows(root, CASES[name])
     assert_same_rows(actual, expected)
 
