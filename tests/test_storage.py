@@ -90,7 +90,6 @@ def test_month_is_taken_from_folders_not_row_times(spark):
     lines = spark.createDataFrame(rows, schemas.SNAPSHOT_ROWS)
     month = reports.scan_month(clean_snapshot_rows(lines), 2025, 12).collect()
     assert len(month) == 1 and month[0].observed_at == dt.datetime(2026, 1, 1, 0, 3)
-    assert F is not None
 
 
 def test_build_and_store_writes_every_output(spark, data_dir, tmp_root):

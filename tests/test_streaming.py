@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from contrail import jobs
@@ -15,8 +16,7 @@ from tests.compare import assert_same_rows
 def _land_in_parts(spark, root, landing, parts):
     """Write the positions table as ``parts`` files in landed_at order, one folder per part."""
     positions = Landed(spark, root).tables.positions
-    ranked = positions.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("landed_at", "seq")))
+    ranked = positions.withColumn("_part", F.ntile(parts).over(Window.orderBy("landed_at", "seq")))
     folders = []
     for i in range(1, parts + 1):
         folder = os.path.join(landing, f"part-{i}")
