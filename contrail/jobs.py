@@ -142,7 +142,8 @@ def cap_per_zone(spark: SparkSession, root: str, limit: int | None = 10) -> Data
 
 def zone_overlap_flights(spark: SparkSession, root: str) -> DataFrame:
     """Observations falling in two polled zones at once, per zone pair."""
-    return observations.zone_overlap_flights(Landed(spark, root).observations())
+    d = Landed(spark, root)
+    return observations.zone_overlap_flights(positions.first_record_per_run(d.tables.positions), d.zones())
 
 
 def zone_run_status(spark: SparkSession, root: str) -> DataFrame:

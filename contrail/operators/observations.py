@@ -90,15 +90,20 @@ def cap_per_zone(observations: DataFrame, limit: int | None = 10) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(by_seq)).where(F.col("rank") <= limit)
 
 
-def zone_overlap_flights(observations: DataFrame) -> DataFrame:
+def zone_overlap_flights(records: DataFrame, zones: DataFrame) -> DataFrame:
     """Records in two polled zones at once, per unordered zone pair.
 
-    A record belongs to at most as many zones as the catalogue holds, so the
-    pairs per record are bounded.
+    ``records`` are the records observations are built from (the first per
+    run and flight). Each record's set of zones is computed where it lies,
+    against the zone boxes passed as one scalar array (the polled catalogue
+    is a handful of boxes), so no record is shuffled; only the pairs, at most
+    a few per record, reach the final aggregate.
     """
-    per_record = observations.groupBy("seq").agg(
-        F.array_sort(F.collect_set("zone_name")).alias("zones"),
-        F.min("flight_id").alias("flight_id"),
+    boxes = zones.select(F.collect_list(F.struct("zone_name", "south", "north", "west", "east"))).scalar()
+    lat, lon = F.col("latitude"), F.col("longitude")
+    inside = F.filter("boxes", lambda z: lat.between(z["south"], z["north"]) & lon.between(z["west"], z["east"]))
+    per_record = records.select("seq", "flight_id", "latitude", "longitude", boxes.alias("boxes")).select(
+        "seq", "flight_id", F.array_sort(F.transform(inside, lambda z: z["zone_name"])).alias("zones")
     )
     pairs = F.flatten(
         F.transform(
