@@ -132,12 +132,12 @@ def build_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_time(spark: SparkSession, root: str) -> DataFrame:
     """Each (run, zone) snapshot dated by its first record, with storage and file-name keys."""
-    return observations.snapshot_time(Landed(spark, root).observations())
+    return observations.snapshot_time(Landed(spark, root).located())
 
 
 def cap_per_zone(spark: SparkSession, root: str, limit: int | None = 10) -> DataFrame:
     """At most ``limit`` observations per (run, zone), earliest in feed order, ranked."""
-    return observations.cap_per_zone(Landed(spark, root).observations(), limit)
+    return observations.cap_per_zone(Landed(spark, root).located(), limit)
 
 
 def zone_overlap_flights(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +150,7 @@ def zone_run_status(spark: SparkSession, root: str) -> DataFrame:
     """For every run and polled zone: stored, empty or failed, with the counts."""
     d = Landed(spark, root)
     t = d.tables
-    return observations.zone_run_status(d.observations(), t.positions, t.fetch_errors, d.zones())
+    return observations.zone_run_status(d.located(), t.positions, t.fetch_errors, d.zones())
 
 
 def zone_daily_status_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +165,7 @@ def latest_flight_state(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Observations, distinct flights and airborne rows per zone and UTC hour."""
-    return observations.zone_hourly_traffic(Landed(spark, root).observations())
+    return observations.zone_hourly_traffic(Landed(spark, root).located())
 
 
 def airline_daily_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +175,7 @@ def airline_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_flights_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct flights per zone and UTC day (HyperLogLog)."""
-    return observations.distinct_flights_approx(Landed(spark, root).observations())
+    return observations.distinct_flights_approx(Landed(spark, root).located())
 
 
 # --- snapshot history and the monthly questions -----------------------------

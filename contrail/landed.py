@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators import dimensions
 from contrail.operators.details import scan_details
 from contrail.operators.history import clean_snapshot_rows
-from contrail.operators.observations import build_observations
+from contrail.operators.observations import build_observations, located_records
 from contrail.operators.sizing import all_small
 from contrail.sources.tables import Tables
 
@@ -69,6 +69,10 @@ class Landed:
         t = self.tables
         return build_observations(t.positions, self.details(), self.zones(), self.airline_names(), self.airports())
 
+    def located(self) -> DataFrame:
+        """Observation rows before the lookups: ids, times, flags, position and zone."""
+        return located_records(self.tables.positions, self.zones())
+
     def history_lines(self) -> DataFrame:
         """The legacy snapshot lines, cleaned."""
         return clean_snapshot_rows(self.tables.snapshot_rows)

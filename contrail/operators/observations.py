@@ -18,6 +18,15 @@ from contrail.operators.ranking import rank_within_groups
 from contrail.schemas import OBSERVATION_COLUMNS
 
 
+def located_records(positions: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each run's first record of a flight, once per polled zone containing it.
+
+    These are the rows of the observations before any lookup: jobs that need
+    only ids, times, flags and zones start here and skip the enrichment.
+    """
+    return assign_zones(first_record_per_run(positions), zones)
+
+
 def build_observations(
     positions: DataFrame,
     details: DataFrame,
@@ -41,7 +50,7 @@ def build_observations(
     joined back. The detail documents are deduplicated on the same key as the
     records, and every dimension is a broadcast lookup.
     """
-    located = assign_zones(first_record_per_run(positions), zones)
+    located = located_records(positions, zones)
     snapshots = located.groupBy("run_id", "zone_name").agg(
         F.min_by("observed_at", "seq").alias("snapshot_at")
     )
