@@ -170,7 +170,8 @@ def zone_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 def airline_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Distinct flights and records per named airline and UTC day."""
-    return observations.airline_daily_activity(Landed(spark, root).observations())
+    d = Landed(spark, root)
+    return observations.airline_daily_activity(enrich.join_airline(d.located(), d.airline_names()))
 
 
 def distinct_flights_approx(spark: SparkSession, root: str) -> DataFrame:
