@@ -155,7 +155,12 @@ def flight_tracks(positions: DataFrame) -> DataFrame:
 
 
 def speed_anomalies(positions: DataFrame, max_kmh: float = 1500.0) -> DataFrame:
-    """Consecutive sightings of a flight implying a ground speed above ``max_kmh``."""
+    """Consecutive sightings of a flight implying a ground speed above ``max_kmh``.
+
+    The pairs come from a window over each flight's records. A flight id
+    names one flight, seen about once per two-hour poll while it flies, and
+    copies are removed map-side first, so each window holds a handful of rows.
+    """
     track = Window.partitionBy("id").orderBy("time", "seq")
     pairs = _records_by_flight(positions).select(
         F.col("id").alias("flight_id"),
