@@ -160,7 +160,7 @@ def zone_daily_status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_flight_state(spark: SparkSession, root: str) -> DataFrame:
     """One row per flight from its newest observation, with its record count."""
-    return observations.latest_flight_state(Landed(spark, root).observations())
+    return observations.latest_flight_state(Landed(spark, root).enriched())
 
 
 def zone_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:

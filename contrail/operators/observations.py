@@ -55,10 +55,19 @@ def build_observations(
         F.min_by("observed_at", "seq").alias("snapshot_at")
     )
     placed = located.join(snapshots, ["run_id", "zone_name"], "left")
-    enriched = join_details(placed, details)
+    return enrich_located(placed, details, airline_names, airports).select(*OBSERVATION_COLUMNS)
+
+
+def enrich_located(located: DataFrame, details: DataFrame, airline_names: DataFrame, airports: DataFrame) -> DataFrame:
+    """Placed records with detail fields, airline, route continents and distance.
+
+    Jobs that do not need snapshot times call this on the placed records
+    directly: Spark cannot drop a left-outer join it cannot prove unique, so
+    leaving the snapshot join out is up to the caller.
+    """
+    enriched = join_details(located, details)
     enriched = join_airline(enriched, airline_names)
-    enriched = with_route_distance(join_route_airports(enriched, airports))
-    return enriched.select(*OBSERVATION_COLUMNS)
+    return with_route_distance(join_route_airports(enriched, airports))
 
 
 def with_calendar_keys(df: DataFrame, ts: str = "snapshot_at") -> DataFrame:
