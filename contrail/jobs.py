@@ -194,7 +194,8 @@ def union_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct flights per source, zone and snapshot date, to check the migration."""
-    return history.history_reconciliation(union_snapshots(spark, root))
+    d = Landed(spark, root)
+    return history.history_reconciliation(history.history_keys(d.history_lines(), d.placed()))
 
 
 def airborne_by_airline(spark: SparkSession, root: str) -> DataFrame:
@@ -507,7 +508,7 @@ def flight_duration_model(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast observations per zone for each hour of the coming day."""
-    return models.zone_traffic_forecast(models.hourly_counts(Landed(spark, root).observations()))
+    return models.zone_traffic_forecast(models.hourly_counts(Landed(spark, root).located()))
 
 
 # --- checks and shares added for operators of the feed ----------------------

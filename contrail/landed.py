@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators import dimensions
 from contrail.operators.details import scan_details
 from contrail.operators.history import clean_snapshot_rows
-from contrail.operators.observations import build_observations, enrich_located, located_records
+from contrail.operators.observations import build_observations, enrich_located, located_records, placed_records
 from contrail.operators.sizing import all_small
 from contrail.sources.tables import Tables
 
@@ -73,6 +73,10 @@ class Landed:
         """Observation rows before the lookups: ids, times, flags, position and zone."""
         return located_records(self.tables.positions, self.zones())
 
+    def placed(self) -> DataFrame:
+        """Observation rows before the lookups, with their snapshot times."""
+        return placed_records(self.tables.positions, self.zones())
+
     def enriched(self) -> DataFrame:
         """Observation rows with every lookup but without snapshot times."""
         return enrich_located(self.located(), self.details(), self.airline_names(), self.airports())

@@ -106,6 +106,23 @@ def union_snapshots(cleaned_lines: DataFrame, observations: DataFrame) -> DataFr
     return legacy.unionByName(feed_history(observations).select(*HISTORY_COLUMNS))
 
 
+def history_keys(cleaned_lines: DataFrame, placed: DataFrame) -> DataFrame:
+    """(source, zone, snapshot date, flight) of every legacy line and feed observation.
+
+    ``placed`` needs only run, zone, flight and snapshot time, so the feed
+    side skips every lookup.
+    """
+    snap = F.col("snapshot_at")
+    legacy = cleaned_lines.select(
+        F.lit("legacy").alias("source"), "zone_name", "year", "month_name", "day", "flight_id"
+    )
+    feed = placed.select(
+        F.lit("feed").alias("source"), "zone_name", F.year(snap).alias("year"),
+        calendar.month_name(snap).alias("month_name"), F.dayofmonth(snap).alias("day"), "flight_id",
+    )
+    return legacy.unionByName(feed)
+
+
 def history_reconciliation(history: DataFrame) -> DataFrame:
     """Rows and distinct flights per source, per zone and snapshot date."""
     legacy = F.col("source") == "legacy"

@@ -50,12 +50,17 @@ def build_observations(
     joined back. The detail documents are deduplicated on the same key as the
     records, and every dimension is a broadcast lookup.
     """
+    placed = placed_records(positions, zones)
+    return enrich_located(placed, details, airline_names, airports).select(*OBSERVATION_COLUMNS)
+
+
+def placed_records(positions: DataFrame, zones: DataFrame) -> DataFrame:
+    """Placed records with the snapshot time of their (run, zone): observations before lookups."""
     located = located_records(positions, zones)
     snapshots = located.groupBy("run_id", "zone_name").agg(
         F.min_by("observed_at", "seq").alias("snapshot_at")
     )
-    placed = located.join(snapshots, ["run_id", "zone_name"], "left")
-    return enrich_located(placed, details, airline_names, airports).select(*OBSERVATION_COLUMNS)
+    return located.join(snapshots, ["run_id", "zone_name"], "left")
 
 
 def enrich_located(located: DataFrame, details: DataFrame, airline_names: DataFrame, airports: DataFrame) -> DataFrame:
