@@ -133,15 +133,31 @@ def confirmed_batches(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return confirmed
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) that the full texts confirm."""
-    texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text"))
-    first = texts.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text"))
-    second = texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text"))
-    with_texts = pairs.join(first, "src").join(second, "dst").select("src", "dst", "src_text", "dst_text")
+    with_texts = pairs.join(texts.toDF("src", "src_text"), "src").join(texts.toDF("dst", "dst_text"), "dst")
+    with_texts = with_texts.select("src", "dst", "src_text", "dst_text")
     return with_texts.mapInArrow(confirmed_batches(percent), pairs.select("src", "dst").schema)
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, text) to one row for each distinct word run."""
+    for batch in batches:
+        for part in text_slices(batch.column(1)):
+            shingles, bounds = shingle_sets(part)
+            of = pa.array(np.repeat(np.arange(part.first, part.first + len(part)), np.diff(bounds)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(of), pa.array(shingles.view(np.int64))], ["node", "shingle"])
+
+
+def _alone(texts: DataFrame, among: DataFrame) -> DataFrame:
+    """(node, alone): how many word runs of each node in ``among`` none of the others has."""
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    chosen = texts.join(among.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    runs = chosen.mapInArrow(_shingle_rows, f"node {id_type}, shingle long")
+    own = runs.groupBy("shingle").agg(F.count("node").alias("n"), F.min("node").alias("node")).where("n = 1")
+    return own.groupBy("node").agg(F.count("n").alias("alone"))
+
+
 def _bits_apart(a: str, b: str) -> Column:
     words = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)]
     return sum(words[1:], words[0])
@@ -184,27 +200,42 @@ def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     sketches = nodes.select("node", "sketch")
     members = nodes.select("node", F.explode("bands").alias("band"))
     heads = members.groupBy("band").agg(F.min("node").alias("dst"), F.count("node").alias("n")).where("n > 1")
+    shared = stored(members.join(heads.drop("n"), "band"), "shared-bands")
+    texts = docs.join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = stored(texts.select("doc_id", "text"), "texts")
+
     near = (
-        members.join(heads.drop("n"), "band").where("node != dst").select(F.col("node").alias("src"), "dst").distinct()
+        shared.where("node != dst").select(F.col("node").alias("src"), "dst").distinct()
         .join(sketches.toDF("src", "src_sketch"), "src").join(sketches.toDF("dst", "dst_sketch"), "dst")
-        .where(_bits_apart("src_sketch", "dst_sketch") <= limit)
-        .select("src", "dst")
+        .select("src", "dst", _bits_apart("src_sketch", "dst_sketch").alias("bits"))
+        .where(F.col("bits") <= limit)
     )
-    one_each = near.groupBy("src").agg(F.min("dst").alias("dst"))
-    links = stored(_confirmed(docs, one_each, percent), "links")
+    nearest = near.groupBy("src").agg(F.min(F.struct("bits", "dst")).alias("best")).select("src", "best.dst")
+    links = stored(_confirmed(texts, nearest, percent), "links")
+    return links.unionByName(stored(_confirmed(texts, _open_pairs(texts, nodes, shared, links, percent), percent), "more-links"))
 
+
+def _open_pairs(texts: DataFrame, nodes: DataFrame, shared: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Pairs (src, dst) that share a band, may be linked and aren't in one group by ``links``.
+
+    What two nodes have in common is at most what each shares with any other
+    node here, which rules out texts with many changes of their own.
+    """
     grouped = connected_components(links)
-    placed = members.join(grouped, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
+    placed = shared.select("band", "node").join(grouped, "node", "left")
+    placed = placed.select("band", "node", F.coalesce("component", "node").alias("group"))
     sizes = placed.groupBy("band", "group").count()
     mixed = sizes.groupBy("band").agg(F.max_by("group", "count").alias("main"), F.count("group").alias("n")).where("n > 1")
-    open_ = stored(placed.join(mixed.drop("n"), "band").join(sketches, "node"), "open-bands")
-    strays = open_.where("group != main").select(
-        "band", F.col("node").alias("src"), F.col("group").alias("src_group"), F.col("sketch").alias("src_sketch")
-    )
-    others = open_.select(
-        "band", "main", F.col("node").alias("dst"), F.col("group").alias("dst_group"), F.col("sketch").alias("dst_sketch")
-    )
+    unsettled = stored(placed.join(mixed.drop("n"), "band"), "open-bands")
+    facts = nodes.select("node", "sketch", "n_shingles").join(_alone(texts, unsettled), "node", "left")
+    facts = facts.select("node", "sketch", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common"))
+    unsettled = unsettled.join(facts.where(100 * F.col("common") >= percent * F.col("n_shingles")), "node")
+
+    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("group", "sketch", "n_shingles", "common")]
+    strays = unsettled.where("group != main").select("band", F.col("node").alias("src"), *side("src"))
+    others = unsettled.select("band", "main", F.col("node").alias("dst"), *side("dst"))
     across = (F.col("src_group") != F.col("dst_group")) & ((F.col("dst_group") == F.col("main")) | (F.col("dst") < F.col("src")))
-    more = strays.join(others, "band").where(across & (_bits_apart("src_sketch", "dst_sketch") <= limit))
-    more = more.select("src", "dst").distinct()
-    return links.unionByName(stored(_confirmed(docs, more, percent), "more-links"))
+    most = F.least("src_common", "dst_common")
+    possible = 100 * most >= percent * (F.col("src_n_shingles") + F.col("dst_n_shingles") - most)
+    alike = _bits_apart("src_sketch", "dst_sketch") <= sketch_limit(percent)
+    return strays.join(others, "band").where(across & possible & alike).select("src", "dst").distinct()
