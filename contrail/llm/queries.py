@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import near_duplicates as duplicates
-from contrail.llm import pseudonyms, quality_votes, secret_scan, sequence_packing, toxicity
+from contrail.llm import (
+    page_text,
+    pseudonyms,
+    quality_votes,
+    secret_scan,
+    segmentations,
+    sequence_packing,
+    toxicity,
+    unigram_counts,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +79,29 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "contra
     """Replace personal data in every document by keyed pseudonyms of the same format."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymised(docs, key)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the tokens of every document under a unigram vocabulary."""
+    return unigram_counts.counted_tokens(_table(spark, folder, "documents"))
+
+
+def segmentation_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw three different segmentations of every turn of the conversations.
+
+    Fine-tuning data is small enough to be seen several times, each time
+    written in other pieces.
+    """
+    turns = _table(spark, folder, "conversations")
+    return segmentations.sampled_segmentations(turns, key=("conv_id", "turn"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = page_text.main_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
