@@ -149,11 +149,19 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(of), pa.array(shingles.view(np.int64))], ["node", "shingle"])
 
 
-def _alone(texts: DataFrame, among: DataFrame) -> DataFrame:
-    """(node, alone): how many word runs of each node in ``among`` none of the others has."""
+def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, text) to each text's distinct word runs as one list."""
+    for batch in batches:
+        for part in text_slices(batch.column(1)):
+            shingles, bounds = shingle_sets(part)
+            runs = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), runs], ["node", "runs"])
+
+
+def _alone(texts: DataFrame) -> DataFrame:
+    """(node, alone): how many word runs of each text none of the others has."""
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    chosen = texts.join(among.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    runs = chosen.mapInArrow(_shingle_rows, f"node {id_type}, shingle long")
+    runs = texts.mapInArrow(_shingle_rows, f"node {id_type}, shingle long")
     own = runs.groupBy("shingle").agg(F.count("node").alias("n"), F.min("node").alias("node")).where("n = 1")
     return own.groupBy("node").agg(F.count("n").alias("alone"))
 
@@ -194,48 +202,62 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def _possible(percent: int) -> Column:
+    """Whether src and dst can be linked at all.
+
+    What both have is at most what each shares with any other text, which
+    rules out texts with many changes of their own; the sketches must agree.
+    """
+    most = F.least("src_common", "dst_common")
+    enough = 100 * most >= percent * (F.col("src_n_shingles") + F.col("dst_n_shingles") - most)
+    return enough & (_bits_apart("src_sketch", "dst_sketch") <= sketch_limit(percent))
+
+
 def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between nodes, enough to join all that belong together."""
-    limit = sketch_limit(percent)
-    sketches = nodes.select("node", "sketch")
     members = nodes.select("node", F.explode("bands").alias("band"))
-    heads = members.groupBy("band").agg(F.min("node").alias("dst"), F.count("node").alias("n")).where("n > 1")
-    shared = stored(members.join(heads.drop("n"), "band"), "shared-bands")
-    texts = docs.join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    texts = stored(texts.select("doc_id", "text"), "texts")
-
-    near = (
-        shared.where("node != dst").select(F.col("node").alias("src"), "dst").distinct()
-        .join(sketches.toDF("src", "src_sketch"), "src").join(sketches.toDF("dst", "dst_sketch"), "dst")
-        .select("src", "dst", _bits_apart("src_sketch", "dst_sketch").alias("bits"))
-        .where(F.col("bits") <= limit)
-    )
+    several = members.groupBy("band").agg(F.count("node").alias("n")).where("n > 1")
+    shared = stored(members.join(several.drop("n"), "band"), "shared-bands")
+    # a merge join at every size: what these ids weigh grows with the data
+    wanted = shared.select(F.col("node").alias("doc_id")).distinct().hint("merge")
+    texts = stored(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text"), "texts")
+
+    common = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
+    facts = nodes.select("node", "sketch", "n_shingles").join(_alone(texts), "node", "left")
+    facts = facts.select("node", "sketch", "n_shingles", common.alias("common")).where(100 * common >= percent * F.col("n_shingles"))
+    facts = stored(facts.join(shared.select("node").distinct(), "node", "left_semi"), "shared-texts")
+    side = lambda name: facts.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in facts.columns[1:]))
+
+    # in each band, the text with the fewest changes of its own is the likeliest to be linked with the others
+    typical = F.struct((F.col("common") / F.col("n_shingles")).alias("part"), F.col("node"))
+    placed = shared.join(facts.drop("sketch"), "node")
+    heads = placed.groupBy("band").agg(F.max(typical)["node"].alias("dst"))
+    pairs = placed.select("band", F.col("node").alias("src")).join(heads, "band").where("src != dst").select("src", "dst").distinct()
+    near = pairs.join(side("src"), "src").join(side("dst"), "dst").where(_possible(percent))
+    near = near.select("src", "dst", _bits_apart("src_sketch", "dst_sketch").alias("bits"))
     nearest = near.groupBy("src").agg(F.min(F.struct("bits", "dst")).alias("best")).select("src", "best.dst")
     links = stored(_confirmed(texts, nearest, percent), "links")
-    return links.unionByName(stored(_confirmed(texts, _open_pairs(texts, nodes, shared, links, percent), percent), "more-links"))
-
 
-def _open_pairs(texts: DataFrame, nodes: DataFrame, shared: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Pairs (src, dst) that share a band, may be linked and aren't in one group by ``links``.
-
-    What two nodes have in common is at most what each shares with any other
-    node here, which rules out texts with many changes of their own.
-    """
-    grouped = connected_components(links)
-    placed = shared.select("band", "node").join(grouped, "node", "left")
-    placed = placed.select("band", "node", F.coalesce("component", "node").alias("group"))
-    sizes = placed.groupBy("band", "group").count()
-    mixed = sizes.groupBy("band").agg(F.max_by("group", "count").alias("main"), F.count("group").alias("n")).where("n > 1")
-    unsettled = stored(placed.join(mixed.drop("n"), "band"), "open-bands")
-    facts = nodes.select("node", "sketch", "n_shingles").join(_alone(texts, unsettled), "node", "left")
-    facts = facts.select("node", "sketch", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common"))
-    unsettled = unsettled.join(facts.where(100 * F.col("common") >= percent * F.col("n_shingles")), "node")
-
-    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("group", "sketch", "n_shingles", "common")]
-    strays = unsettled.where("group != main").select("band", F.col("node").alias("src"), *side("src"))
-    others = unsettled.select("band", "main", F.col("node").alias("dst"), *side("dst"))
+    # where texts that share a band are still apart, every pair across is compared in full
+    grouped = placed.select("band", "node", "n_shingles", "common").join(connected_components(links), "node", "left")
+    grouped = stored(grouped.withColumn("group", F.coalesce("component", "node")).drop("component"), "grouped-bands")
+    sizes = grouped.groupBy("band", "group").agg(F.count("node").alias("n"), F.min("n_shingles").alias("least"))
+    mixed = sizes.groupBy("band").agg(F.max_by("group", "n").alias("main"), F.min("least").alias("least"), F.count("n").alias("n"))
+    apart = grouped.join(mixed.where("n > 1").drop("n"), "band")
+    smallest_union = F.col("n_shingles") + F.col("least") - F.col("common")
+    strays = apart.where((F.col("group") != F.col("main")) & (100 * F.col("common") >= percent * smallest_union))
+    strays = stored(strays.select("band", F.col("node").alias("src"), F.col("group").alias("src_group")), "strays")
+    others = apart.join(strays.select("band").distinct(), "band", "left_semi")
+    others = others.select("band", "main", F.col("node").alias("dst"), F.col("group").alias("dst_group"))
+
+    compared = others.select(F.col("dst").alias("doc_id")).distinct()
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    runs = texts.join(compared, "doc_id", "left_semi").mapInArrow(_set_rows, f"node {id_type}, runs array<long>")
+    runs = stored(runs, "compared-sets")
+    strays = strays.join(side("src"), "src").join(runs.toDF("src", "src_runs"), "src")
+    others = others.join(side("dst"), "dst").join(runs.toDF("dst", "dst_runs"), "dst")
     across = (F.col("src_group") != F.col("dst_group")) & ((F.col("dst_group") == F.col("main")) | (F.col("dst") < F.col("src")))
-    most = F.least("src_common", "dst_common")
-    possible = 100 * most >= percent * (F.col("src_n_shingles") + F.col("dst_n_shingles") - most)
-    alike = _bits_apart("src_sketch", "dst_sketch") <= sketch_limit(percent)
-    return strays.join(others, "band").where(across & possible & alike).select("src", "dst").distinct()
+    both = F.size(F.array_intersect("src_runs", "dst_runs"))
+    linked = 100 * both >= percent * (F.col("src_n_shingles") + F.col("dst_n_shingles") - both)
+    more = strays.join(others, "band").where(across & _possible(percent) & linked).select("src", "dst").distinct()
+    return links.unionByName(stored(more, "more-links"))
