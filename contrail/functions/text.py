@@ -33,6 +33,6 @@ def integer_text(c: Column) -> Column:
 
 
 def number_or_zero(c: Column) -> Column:
-    """The number in a text field; 0 when empty, a token, NaN or not a number."""
-    value = c.try_cast("double")
-    return F.when(value.isNull() | F.isnan(value), F.lit(0.0)).otherwise(value)
+    """The number in a text field; 0 when empty, a token or anything but a decimal number."""
+    is_number = c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return F.coalesce(F.when(is_number, c.try_cast("double")), F.lit(0.0))

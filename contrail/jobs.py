@@ -428,7 +428,7 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
     landing = ingest.landing_stream(spark, t.root, file_glob="positions.parquet")
     _run(ingest.start_ingest(spark, landing, handler, f"{out}/checkpoint"))
-    return ingest.read_history(spark, handler.history_path)
+    return ingest.read_history(spark, handler.history_path, handler.rebuilds_path)
 
 
 def _observation_log(spark: SparkSession, root: str) -> str:
@@ -474,7 +474,7 @@ def flight_state_stream(spark: SparkSession, root: str) -> DataFrame:
 def _route_edges(spark: SparkSession, root: str) -> DataFrame:
     enable_checkpoints(spark)
     t = Landed(spark, root).tables
-    return network.route_edges(traffic.route_traffic(t.positions), t.airports)
+    return network.route_edges(traffic.route_traffic(t.positions), t.airports).checkpoint()
 
 
 def route_network_components(spark: SparkSession, root: str) -> DataFrame:

@@ -3,49 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.operators import dimensions
 from contrail.operators.details import scan_details
 from contrail.operators.history import clean_snapshot_rows
 from contrail.operators.observations import build_observations, enrich_located, located_records, placed_records
-from contrail.operators.sizing import all_small
 from contrail.sources.tables import Tables
 
 
-# Size decisions already taken, per (session, folder). The dimensions are
-# reference tables of fixed size, so one bounded count per session suffices.
-_SMALL_DIMENSIONS: dict[tuple[int, str], bool] = {}
-
-
 class Landed:
     """Lazy, composable views over the landed tables of one folder.
 
-    The zone, airline and airport lookups are broadcast when the tables they
-    come from are small. One job counts (a bounded number of) rows of all
-    three, once per session and folder; each lookup has at most as many rows
-    as its source table (plus two airline placeholders), given unique keys in
-    the country and continent tables. Beyond the bound the lookups are left
-    to Spark's join selection.
+    Lookups carry no join hint: Spark sends small ones to every task and joins
+    larger ones by key, from their size in bytes at run time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.tables = Tables(spark, root)
-        self._small: bool | None = None
-
-    def _lookup(self, df: DataFrame) -> DataFrame:
-        if self._small is None:
-            key = (id(self.spark), self.tables.root)
-            if key not in _SMALL_DIMENSIONS:
-                t = self.tables
-                _SMALL_DIMENSIONS[key] = all_small({"zones": t.zones, "airlines": t.airlines, "airports": t.airports})
-            self._small = _SMALL_DIMENSIONS[key]
-        return F.broadcast(df) if self._small else df
 
     def zones(self) -> DataFrame:
         """The polled zone catalogue, a lookup."""
-        return self._lookup(dimensions.zone_catalog(self.tables.zones))
+        return dimensions.zone_catalog(self.tables.zones)
 
     def directory(self) -> DataFrame:
         """The airline directory with its placeholder entries."""
@@ -53,12 +32,12 @@ class Landed:
 
     def airline_names(self) -> DataFrame:
         """One airline name per ICAO code, a lookup."""
-        return self._lookup(dimensions.airline_names(self.directory()))
+        return dimensions.airline_names(self.directory())
 
     def airports(self) -> DataFrame:
         """Airport code -> continent and coordinates, a lookup."""
         t = self.tables
-        return self._lookup(dimensions.airport_lookup(t.airports, t.countries, t.continents))
+        return dimensions.airport_lookup(t.airports, t.countries, t.continents)
 
     def details(self) -> DataFrame:
         """One parsed detail row per (run, flight)."""

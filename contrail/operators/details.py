@@ -5,67 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.schemas import DETAIL_DOCUMENT
-
-
-def latest_fetch(flight_details: DataFrame) -> DataFrame:
-    """One document per (run_id, flight_id): latest fetched_at, then greatest payload."""
-    newest = Window.partitionBy("run_id", "flight_id").orderBy(
-        F.col("fetched_at").desc(), F.col("payload").desc_nulls_last()
-    )
-    return (
-        flight_details.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
-
 
 def parse_details(documents: DataFrame) -> DataFrame:
-    """Typed fields of each document.
+    """Typed fields of each document, parsed once.
 
-    The parser reads only the fields named in the document schema. A missing,
-    NULL or mistyped field, and every field of a NULL or malformed payload, is
-    NULL; such rows are kept. ``payload_ok`` tells whether the payload is a
-    JSON object at all.
+    A missing, NULL or mistyped field, and every field of a NULL or malformed
+    payload, is NULL; such rows are kept. ``payload_ok`` tells whether the
+    payload is one whole JSON object.
     """
-    ok = F.json_object_keys("payload").isNotNull()
-    # Partial parsing would keep fields read before a truncation; a payload
-    # that is not a whole JSON object contributes no field at all.
-    doc = F.when(ok, F.from_json("payload", DETAIL_DOCUMENT))
-    return documents.select(
+    # read as the only item of a list, so that text after the object is an error too
+    listed = F.concat(F.lit("["), "payload", F.lit("]"))
+    value = lambda path: F.try_variant_get("doc", path, "variant")
+    text = lambda path: F.when(F.schema_of_variant(value(path)) == "STRING", F.try_variant_get("doc", path, "string"))
+    whole = lambda path: F.when(F.schema_of_variant(value(path)) == "BIGINT", F.try_variant_get("doc", path, "bigint"))
+    parsed = documents.select("run_id", "flight_id", "fetched_at", F.try_parse_json(listed).alias("doc"))
+    return parsed.select(
         "run_id",
         "flight_id",
         "fetched_at",
-        ok.alias("payload_ok"),
-        doc.alias("doc"),
-    ).select(
-        "run_id",
-        "flight_id",
-        "fetched_at",
-        "payload_ok",
-        F.col("doc.time.real.departure").alias("departure_epoch"),
-        F.col("doc.time.real.arrival").alias("arrival_epoch"),
-        F.col("doc.time.scheduled.departure").alias("sched_departure_epoch"),
-        F.col("doc.time.scheduled.arrival").alias("sched_arrival_epoch"),
-        F.col("doc.aircraft.model.text").alias("model_text"),
-        F.col("doc.aircraft.model.code").alias("model_code"),
-        F.col("doc.aircraft.registration").alias("registration"),
+        F.coalesce(F.schema_of_variant(value("$[0]")).startswith("OBJECT") & value("$[1]").isNull(), F.lit(False)).alias("payload_ok"),
+        whole("$[0].time.real.departure").alias("departure_epoch"),
+        whole("$[0].time.real.arrival").alias("arrival_epoch"),
+        whole("$[0].time.scheduled.departure").alias("sched_departure_epoch"),
+        whole("$[0].time.scheduled.arrival").alias("sched_arrival_epoch"),
+        text("$[0].aircraft.model.text").alias("model_text"),
+        text("$[0].aircraft.model.code").alias("model_code"),
+        text("$[0].aircraft.registration").alias("registration"),
     )
 
 
 def scan_details(flight_details: DataFrame) -> DataFrame:
-    """One typed row per (run_id, flight_id) from its latest detail document."""
-    return parse_details(latest_fetch(flight_details))
+    """One typed row per (run_id, flight_id) from its latest detail document.
+
+    Documents are parsed before they are shuffled, so only the typed fields
+    travel. Repeats of one fetch are copies; any of them stands for all.
+    """
+    parsed = parse_details(flight_details)
+    newest = Window.partitionBy("run_id", "flight_id").orderBy(F.col("fetched_at").desc(), F.col("payload_ok").desc())
+    return parsed.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def payload_health(flight_details: DataFrame) -> DataFrame:
     """How many latest documents parse as JSON objects and how many do not."""
-    parsed = latest_fetch(flight_details).select(
-        F.json_object_keys("payload").isNotNull().alias("ok")
-    )
-    return parsed.agg(
+    return scan_details(flight_details).agg(
         F.count(F.lit(1)).alias("n_documents"),
-        F.count_if(~F.col("ok")).alias("n_unparsable"),
+        F.count_if(~F.col("payload_ok")).alias("n_unparsable"),
     )
 
 

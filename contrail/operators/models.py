@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions.geo import great_circle_km
 from contrail.operators.details import latest_per_flight
-from contrail.operators.sizing import broadcast_if_small
 from contrail.operators.traffic import first_record_per_flight
 
 # Share of flights, by hash of the flight id, held out for evaluation (in tenths).
@@ -32,8 +31,8 @@ def completed_flights(
         "flight_id", "model_code", (F.col("arrival_epoch") - F.col("departure_epoch")).alias("duration_s")
     )
     first = first_record_per_flight(positions)
-    names = broadcast_if_small(airline_names.select(F.col("icao").alias("airline_icao"), F.col("name").alias("airline")))
-    places = broadcast_if_small(airports)
+    names = airline_names.select(F.col("icao").alias("airline_icao"), F.col("name").alias("airline"))
+    places = airports
     origin = places.select(
         F.col("iata").alias("origin_airport_iata"), F.col("continent_name").alias("origin_continent"),
         F.col("latitude").alias("o_lat"), F.col("longitude").alias("o_lon"),
@@ -91,26 +90,28 @@ def hourly_counts(observations: DataFrame) -> DataFrame:
 
 
 def zone_traffic_forecast(
-    hourly: DataFrame, horizon_hours: int = 24, lookback_days: int = 28, as_of=None
+    hourly: DataFrame, horizon_hours: int = 24, half_life_days: float = 14.0, as_of=None
 ) -> DataFrame:
     """Forecast observations per zone for each hour of the coming day.
 
-    The forecast for an hour is the zone's mean count at that hour of day over
-    the last ``lookback_days`` days, hours without observations counting as
-    zero; polls run on a fixed clock, so the hour of day carries most of the
-    pattern. ``as_of`` (a timestamp Column) moves the forecast origin back for
-    evaluation; by default it is the last observed hour. The hour grid is
-    zones x lookback hours, bounded by the lookback, not by the data volume.
+    The forecast for an hour is the zone's weighted mean count at that hour of
+    day over the whole history, hours without observations counting as zero. A
+    day's weight halves every ``half_life_days`` days. ``as_of`` (a timestamp
+    Column) moves the forecast origin back for evaluation; by default it is
+    the last observed hour. The hour grid has one row per zone and hour of the
+    history, whatever the number of observations.
     """
     last = as_of if as_of is not None else hourly.agg(F.max("hour_start")).scalar()
-    start = last - F.expr(f"INTERVAL {lookback_days * 24 - 1} HOURS")
+    start = hourly.agg(F.min("hour_start")).scalar()
     zones = hourly.select("zone_name").distinct()
     grid = zones.select(
         "zone_name", F.explode(F.sequence(start, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     )
     seen = grid.join(hourly.where(F.col("hour_start").between(start, last)), ["zone_name", "hour_start"], "left")
+    age_days = (F.unix_timestamp(last) - F.unix_timestamp("hour_start")) / 86_400
+    weight = F.pow(F.lit(0.5), age_days / half_life_days)
     profile = seen.groupBy("zone_name", F.hour("hour_start").alias("hour_of_day")).agg(
-        F.avg(F.coalesce("n_records", F.lit(0))).alias("forecast_records")
+        (F.sum(weight * F.coalesce("n_records", F.lit(0))) / F.sum(weight)).alias("forecast_records")
     )
     ahead = zones.select(
         "zone_name",

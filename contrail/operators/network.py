@@ -9,10 +9,13 @@ lost executor only costs the work since the last checkpoint.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.sizing import broadcast_if_small
+from contrail.operators import components
+
 
 # Rounds between lineage cuts of the iterated state.
 CHECKPOINT_EVERY = 4
@@ -20,7 +23,7 @@ CHECKPOINT_EVERY = 4
 
 def route_edges(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Directed edges src -> dst weighted by distinct flights, both ends known airports."""
-    known = broadcast_if_small(airports.select("iata").distinct())
+    known = airports.select("iata").distinct()
     return (
         routes.where(F.col("origin") != F.col("destination"))
         .join(known.withColumnRenamed("iata", "origin"), "origin", "left_semi")
@@ -33,44 +36,19 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else df
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(iata, component_id, component_size) with the smallest iata of each component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(iata, component_id, component_size) with the smallest iata of each component."""
+    found = components.connected_components(edges).withColumnRenamed("node", "iata")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(sizes, "component").select("iata", F.col("component").alias("component_id"), "component_size")
 
-    Minimum-label propagation over undirected edges; stops when a round
-    changes no label (checked by a bounded count).
-    """
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .repartition("src")
-        .cache()
-    )
-    labels = both.groupBy(F.col("src").alias("iata")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("label")
-    )
-    labels = labels.checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("iata", "src"), "src").select(
-            F.col("dst").alias("iata"), "label"
-        )
-        updated = labels.unionByName(offered).groupBy("iata").agg(F.min("label").alias("label"))
-        updated = _cut(updated.cache(), round_no)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "iata").where(
-            F.col("label") != F.col("old")
-        )
-        done = changed.limit(1).count() == 0
-        labels.unpersist()
-        labels = updated
-        if done:
-            break
-    both.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("iata", F.col("label").alias("component_id"), "component_size")
 
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
+    """(iata, score): weighted PageRank; dangling mass is spread evenly over all nodes.
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
-    """(iata, score): weighted PageRank; dangling mass is spread evenly over all nodes."""
+    Rounds go on until the scores change by less than ``tol`` in all. A graph
+    without edges has no rows.
+    """
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = (
         edges.join(out_weight, "src")
@@ -90,10 +68,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     n = counts["n"]
     # Score mass on nodes without out-edges, spread evenly next round; one
     # number, returned by the same job that measures convergence.
+    if not n:
+        return nodes.select("iata", F.lit(0.0).alias("score"))
     dangling = counts["dangling"] / n
     ranks = nodes.select("iata", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
     held = ranks
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         received = (
             links.join(ranks.select(F.col("iata").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("iata"))
@@ -114,14 +94,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         held.unpersist()
         held = updated
         ranks = updated.drop("old")
-        if delta is not None and delta < tol:
+        if delta < tol:
             break
     links.unpersist()
     nodes.unpersist()
     return ranks.select("iata", "score")
 
 
-def hops_from(edges: DataFrame, source: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def hops_from(edges: DataFrame, source: DataFrame) -> DataFrame:
     """(iata, hops): breadth-first search over directed edges from the one-row ``source``.
 
     Each round expands the frontier by one hop and drops airports already
@@ -130,7 +110,7 @@ def hops_from(edges: DataFrame, source: DataFrame, max_rounds: int = 10_000) ->
     links = edges.select("src", "dst").distinct().repartition("src").cache()
     reached = source.select("iata", F.lit(0).alias("hops")).checkpoint()
     frontier = reached
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         step = (
             links.join(frontier.select(F.col("iata").alias("src")), "src")
             .select(F.col("dst").alias("iata"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from contrail.functions.geo import great_circle_km
 from contrail.operators.details import latest_per_flight
 from contrail.operators.positions import valid_records
-from contrail.operators.sizing import broadcast_if_small
 
 
 
@@ -62,7 +61,7 @@ def top_routes(routes: DataFrame, k: int = 20) -> DataFrame:
 
 def busiest_airports(positions: DataFrame, airports: DataFrame, k: int = 10) -> DataFrame:
     """The k airports touched by the most distinct flights, as origin or destination."""
-    known = broadcast_if_small(airports.select("iata").distinct())
+    known = airports.select("iata").distinct()
     touches = valid_records(positions).select(
         "id", F.explode(F.array("origin_airport_iata", "destination_airport_iata")).alias("iata")
     )
@@ -116,9 +115,7 @@ def delay_by_airline(positions: DataFrame, details: DataFrame, airline_names: Da
     delays = latest_per_flight(details, "departure_epoch", "sched_departure_epoch").select(
         "flight_id", (F.col("departure_epoch") - F.col("sched_departure_epoch")).alias("delay_s")
     )
-    names = broadcast_if_small(
-        airline_names.select(F.col("icao").alias("airline_icao"), F.col("name").alias("airline"))
-    )
+    names = airline_names.select(F.col("icao").alias("airline_icao"), F.col("name").alias("airline"))
     operators = first_record_per_flight(positions).join(names, "airline_icao", "left")
     return (
         delays.join(operators.select("flight_id", "airline"), "flight_id", "left")
@@ -179,8 +176,8 @@ def speed_anomalies(positions: DataFrame, max_kmh: float = 1500.0) -> DataFrame:
 def unmatched_codes(positions: DataFrame, directory: DataFrame, airports: DataFrame) -> DataFrame:
     """Airline and airport codes the dimensions cannot resolve, with their reach."""
     valid = valid_records(positions)
-    known_airlines = broadcast_if_small(directory.select(F.col("ICAO").alias("code")).distinct())
-    known_airports = broadcast_if_small(airports.select(F.col("iata").alias("code")).distinct())
+    known_airlines = directory.select(F.col("ICAO").alias("code")).distinct()
+    known_airports = airports.select(F.col("iata").alias("code")).distinct()
     airline_codes = valid.select(F.lit("airline").alias("kind"), F.col("airline_icao").alias("code"), "seq", "id")
     airport_codes = valid.select(
         F.lit("airport").alias("kind"),

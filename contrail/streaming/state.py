@@ -12,7 +12,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from contrail.operators.observations import LATEST_STATE_COLUMNS, latest_state_order
-from contrail.operators.sizing import broadcast_if_small
 
 # Flight state is spread over this many partitions by a hash of flight_id; an
 # update rewrites only the partitions of the flights it touches.
@@ -101,7 +100,7 @@ def update_zone_traffic(spark: SparkSession, observations: DataFrame, batch_id:
     cells_path, traffic_path = f"{out_dir}/cells", f"{out_dir}/traffic"
     cells = _hour_cells(observations).withColumn("batch", F.lit(batch_id))
     _overwrite(cells, cells_path, "day", "batch")
-    touched = broadcast_if_small(cells.select("day").distinct())
+    touched = cells.select("day").distinct()
     stored = spark.read.parquet(cells_path).join(touched, "day", "left_semi")
     windows = stored.groupBy("day", "zone_name", "hour_start").agg(
         F.sum("n").alias("n_records"),

@@ -52,7 +52,7 @@ def test_ingest_in_batches_with_restart_equals_batch_build(spark, data_dir, tmp_
         .option("recursiveFileLookup", True).parquet(landing)
     ingest.start_ingest(spark, stream, handler, checkpoint).awaitTermination()
 
-    actual = ingest.read_history(spark, handler.history_path).collect()
+    actual = ingest.read_history(spark, handler.history_path, handler.rebuilds_path).collect()
     expected = d.observations().collect()
     assert_same_rows(actual, expected)
 
