@@ -76,11 +76,12 @@ class Classifier:
 
 def _table(rows: list[np.ndarray], columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, column) of every entry among the chosen feature numbers."""
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    every = np.concatenate([*rows, np.zeros(0, np.int32)])
-    at = np.minimum(np.searchsorted(columns, every), max(len(columns) - 1, 0))
-    known = columns[at] == every if len(columns) else np.zeros(len(every), bool)
-    return row[known], at[known]
+    place = np.full(1 << BUCKET_BITS, -1, np.int32)
+    place[columns] = np.arange(len(columns), dtype=np.int32)
+    at = [place[r] for r in rows]
+    at = [p[p >= 0] for p in at]
+    row = np.repeat(np.arange(len(rows)), [len(p) for p in at])
+    return row, np.concatenate([*at, np.zeros(0, np.int32)])
 
 
 def fit(confirmed: list[np.ndarray], unlabelled: list[np.ndarray], share: float, rounds: int = 400) -> Classifier:
