@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.session import enable_checkpoints
 
 
 def _airborne() -> Column:
@@ -282,5 +283,9 @@ def answers_from_cells(cells: DataFrame, *keys: str) -> DataFrame:
 
 
 def answers(rows: DataFrame, *keys: str) -> DataFrame:
-    """All six kinds of monthly answer, per value of ``keys`` (e.g. the month)."""
-    return answers_from_cells(answer_cells(rows, *keys), *keys)
+    """All six kinds of monthly answer, per value of ``keys`` (e.g. the month).
+
+    The cells are stored once, so ranking them never reads ``rows`` again.
+    """
+    enable_checkpoints(rows.sparkSession)
+    return answers_from_cells(answer_cells(rows, *keys).checkpoint(), *keys)
