@@ -142,7 +142,6 @@ def votes() -> dict[str, Column]:
         "capitals": faulty(upper >= 0.4),
         "marks": faulty(share("n_marks", "n_words") >= 0.25),
         "word_length": faulty((length < 2) | (length > 20)),
-        "few_distinct_words": faulty((F.col("n_words") < 200) & (share("n_distinct_words", "n_words") <= 0.35)),
         "too_short": faulty(F.col("n_words") < 20),
         "prose": F.when(prose, 1).otherwise(0),
     }

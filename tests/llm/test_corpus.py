@@ -189,3 +189,11 @@ def test_nearest_vectors_against_brute_force(spark):
         assert list(rows.sort_values("rank")["rank"]) == list(range(1, 21))
         hits += len(set(best) & set(rows.vec_id))
     assert hits >= 0.9 * 20 * 150
+
+
+def test_quality_against_labels(spark, data_dir):
+    judged = queries.document_quality(spark, f"{data_dir}/sf0.1").where("not base_failed")
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
+    n = {(r["quality"], r["kept"]): r["count"] for r in judged.join(labels, "doc_id").groupBy("quality", "kept").count().collect()}
+    assert n.get((1, False), 0) <= 0.01 * n[1, True]
+    assert n[0, False] >= 0.9 * (n[0, False] + n.get((0, True), 0))
