@@ -21,8 +21,9 @@ from contrail.operators import (
     dimensions, enrich, history, models, network, observations, positions, questions, traffic,
 )
 from contrail.operators.details import scan_details as _scan_details
-from contrail.plans import reports, snapshots
-from contrail.session import enable_checkpoints, fresh_dir
+from contrail.plans import build, reports, snapshots
+from contrail.schemas import OBSERVATION_COLUMNS
+from contrail.session import enable_checkpoints, fresh_dir, use_utc
 from contrail.streaming import ingest, refresh, state
 
 
@@ -126,8 +127,15 @@ def route_distance(spark: SparkSession, root: str) -> DataFrame:
 # --- observations -----------------------------------------------------------
 
 def build_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched flight observations: one per run's first sighting of a flight and polled zone."""
-    return Landed(spark, root).observations()
+    """Enriched flight observations: one per run's first sighting of a flight and polled zone.
+
+    The whole scheduled build runs: quarantined records, the history and the
+    status of each run and zone are stored, and the stored history is returned.
+    ``Landed(spark, root).observations()`` gives the same rows without storing.
+    """
+    out = fresh_dir(spark, "build")
+    build.build_and_store(spark, root, out)
+    return snapshots.read_snapshots(spark, f"{out}/observations").select(*OBSERVATION_COLUMNS)
 
 
 def snapshot_time(spark: SparkSession, root: str) -> DataFrame:
@@ -159,8 +167,17 @@ def zone_daily_status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_flight_state(spark: SparkSession, root: str) -> DataFrame:
-    """One row per flight from its newest observation, with its record count."""
-    return observations.latest_flight_state(Landed(spark, root).enriched())
+    """One row per flight from its newest observation, with its record count, kept as a table.
+
+    Only the newest record of each flight goes through the lookups.
+    """
+    d = Landed(spark, root)
+    newest = observations.newest_sightings(d.located())
+    known = observations.enrich_located(newest, d.details(), d.airline_names(), d.airports())
+    out = fresh_dir(spark, "latest-flight-state")
+    row = F.struct(*observations.LATEST_STATE_COLUMNS).alias("s")
+    state.upsert_flight_state(spark, known.select("flight_id", row, "seqs"), out, version=0)
+    return state.read_flight_state(spark, out)
 
 
 def zone_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -354,7 +371,8 @@ def speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def write_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Store the observations as the partitioned history; return it read back."""
     out = fresh_dir(spark, "snapshots")
-    snapshots.write_snapshots(Landed(spark, root).observations(), out)
+    landed = Landed(spark, root)
+    snapshots.write_snapshots(landed.observations(), out, landed.tables.positions.select("run_id"))
     return snapshots.read_snapshots(spark, out)
 
 
@@ -366,6 +384,14 @@ def export_legacy_csv(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def import_history(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Clean the earlier version's CSV files under ``root``/Flights and store them by month; return them."""
+    use_utc(spark)
+    out = fresh_dir(spark, "history")
+    snapshots.store_history(history.clean_snapshot_rows(snapshots.read_snapshot_files(spark, root, year, month)), out)
+    return snapshots.read_history(spark, out)
+
+
 def latest_month(history: DataFrame) -> tuple[int, int]:
     """The most recent (year, month) named by the history's folders."""
     keyed = history.select("year", month_number(F.col("month_name")).alias("month")).where(
@@ -428,7 +454,7 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
     landing = ingest.landing_stream(spark, t.root, file_glob="positions.parquet")
     _run(ingest.start_ingest(spark, landing, handler, f"{out}/checkpoint"))
-    return ingest.read_history(spark, handler.history_path, handler.rebuilds_path)
+    return snapshots.read_snapshots(spark, handler.history_path).select(*OBSERVATION_COLUMNS)
 
 
 def _observation_log(spark: SparkSession, root: str) -> str:

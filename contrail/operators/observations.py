@@ -206,6 +206,16 @@ def latest_flight_state(observations: DataFrame) -> DataFrame:
     )
 
 
+def newest_sightings(located: DataFrame) -> DataFrame:
+    """The newest placed record of each flight, and the ``seqs`` of all its records."""
+    newest = F.min_by(F.struct(*located.columns), latest_state_order())
+    return (
+        located.groupBy("flight_id")
+        .agg(newest.alias("newest"), F.array_sort(F.collect_set("seq")).alias("seqs"))
+        .select("newest.*", "seqs")
+    )
+
+
 def zone_hourly_traffic(observations: DataFrame) -> DataFrame:
     """Rows, distinct flights and airborne rows per zone and UTC hour."""
     return observations.groupBy("zone_name", F.date_trunc("hour", "observed_at").alias("hour_start")).agg(

@@ -16,7 +16,7 @@ from contrail.plans.snapshots import read_snapshots, write_snapshots
 def _replace_days(df: DataFrame, path: str) -> None:
     """Write ``df`` by run date, replacing only the run dates it holds."""
     (
-        df.repartition("run_date")
+        df.hint("rebalance", "run_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
@@ -45,7 +45,7 @@ def build_and_store(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         quarantined(t.positions).withColumn("run_date", run_date(F.col("run_id"))), f"{out_dir}/quarantine"
     )
     history_path = f"{out_dir}/observations"
-    write_snapshots(landed.observations(), history_path)
+    write_snapshots(landed.observations(), history_path, t.positions.select("run_id"))
     stored = read_snapshots(spark, history_path)
     status = zone_run_status(stored, t.positions, t.fetch_errors, landed.zones())
     _replace_days(status.withColumn("run_date", run_date(F.col("run_id"))), f"{out_dir}/zone_status")

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail import schemas
 from contrail.session import use_utc
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 class Tables:
     """The input tables under one folder, each stored as ``<name>.parquet``.
 

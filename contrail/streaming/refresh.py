@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators.history import feed_history
 from contrail.operators.questions import answer_cells, answers_from_cells
 from contrail.plans.snapshots import HISTORY_SCHEMA
-from contrail.session import enable_checkpoints
-from contrail.streaming.state import update_zone_traffic, upsert_flight_state
+from contrail.streaming.state import flight_states, update_zone_traffic, upsert_flight_state
 
 
 def history_stream(
@@ -74,9 +73,8 @@ def start_zone_traffic(spark: SparkSession, observations: DataFrame, out_dir: st
 def start_flight_state(spark: SparkSession, observations: DataFrame, state_path: str, checkpoint: str,
                        available_now: bool = True):
     """Current state of every flight, upserted from the observation stream."""
-    enable_checkpoints(spark)
     writer = observations.writeStream.foreachBatch(
-        lambda batch, batch_id: upsert_flight_state(batch.sparkSession, batch, state_path)
+        lambda batch, batch_id: upsert_flight_state(batch.sparkSession, flight_states(batch), state_path, batch_id)
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -8,10 +8,10 @@ tables as they were.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from contrail.operators.observations import LATEST_STATE_COLUMNS, latest_state_order
+from contrail.sources.tables import table_exists
 
 # Flight state is spread over this many partitions by a hash of flight_id; an
 # update rewrites only the partitions of the flights it touches.
@@ -31,7 +31,7 @@ def _overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-def _flight_summaries(observations: DataFrame) -> DataFrame:
+def flight_states(observations: DataFrame) -> DataFrame:
     """Per flight: its newest row and the set of its record seqs."""
     newest = F.min_by(F.struct(*LATEST_STATE_COLUMNS), latest_state_order())
     return observations.groupBy("flight_id").agg(
@@ -39,43 +39,43 @@ def _flight_summaries(observations: DataFrame) -> DataFrame:
     )
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+def _current_state(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Each bucket in its newest version, or its newest one before a given version."""
+    state = spark.read.parquet(path)
+    if before is not None:
+        state = state.where(F.col("version") < before)
+    newest = state.groupBy("bucket").agg(F.max("version").alias("version"))
+    return state.join(newest, ["bucket", "version"], "left_semi")
 
 
-def upsert_flight_state(spark: SparkSession, observations: DataFrame, state_path: str) -> None:
-    """Merge ``observations`` into the flight state table at ``state_path``.
+def upsert_flight_state(spark: SparkSession, update: DataFrame, state_path: str, version: int) -> None:
+    """Merge ``update``, rows of (flight_id, s, seqs), into the state table at ``state_path``.
 
     The newest row wins by (observed_at, seq, smallest zone), so an older row
-    never replaces a newer one; seqs are kept as a set, so a replayed row is
-    not counted twice. Only the touched hash buckets are read and rewritten.
-    The merged buckets are checkpointed before the overwrite, because they are
-    read from the same table.
+    never replaces a newer one; seqs are kept as a set, so a record seen again
+    is not counted twice. The touched hash buckets are written whole as a new
+    ``version``, which must grow from one upsert to the next. Earlier versions
+    stay as they are: a write that stops half-way loses nothing, and repeating
+    it starts from the same state again.
     """
-    update = _flight_summaries(observations).withColumn("bucket", _bucket())
+    update = update.select("flight_id", "s", "seqs", _bucket().alias("bucket"))
     if table_exists(spark, state_path):
-        # At most STATE_BUCKETS rows, by construction.
-        touched = F.broadcast(update.select("bucket").distinct())
-        current = spark.read.parquet(state_path).join(touched, "bucket", "left_semi")
+        touched = update.select("bucket").distinct()
+        current = _current_state(spark, state_path, version).join(touched, "bucket", "left_semi")
         both = current.select("flight_id", "s", "seqs", "bucket").unionByName(update)
         order = F.struct(
             (-F.unix_micros("s.observed_at")).alias("t"), (-F.col("s.seq")).alias("q"), F.col("s.zone_name").alias("z")
         )
         update = both.groupBy("bucket", "flight_id").agg(
             F.min_by("s", order).alias("s"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("seqs")))).alias("seqs")
-        ).checkpoint()
-    _overwrite(update.select("flight_id", "s", "seqs", "bucket"), state_path, "bucket")
+        )
+    merged = update.select("flight_id", "s", "seqs", "bucket", F.lit(version).cast("long").alias("version"))
+    _overwrite(merged.hint("rebalance", "bucket"), state_path, "bucket", "version")
 
 
 def read_flight_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The flight state table in the latest_flight_state shape."""
-    state = spark.read.parquet(state_path)
-    return state.select(
+    return _current_state(spark, state_path).select(
         "flight_id", *[F.col(f"s.{c}").alias(c) for c in LATEST_STATE_COLUMNS], F.size("seqs").cast("long").alias("n_records")
     )
 

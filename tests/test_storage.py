@@ -39,6 +39,20 @@ def test_rerun_replaces_only_its_run_and_same_minute_runs_stay_apart(spark, tmp_
                       ("sched_20250305T0111", 3, "f1")}
 
 
+def test_run_that_moves_to_another_day_or_empties_leaves_nothing_behind(spark, tmp_root):
+    late, early = dt.datetime(2025, 3, 6, 0, 1), dt.datetime(2025, 3, 5, 23, 59)
+    path = os.path.join(tmp_root, "history")
+    write = lambda rows, *runs: snapshots.write_snapshots(
+        spark.createDataFrame(rows, schemas.OBSERVATIONS), path, spark.createDataFrame([(r,) for r in runs], "run_id string")
+    )
+    stored = lambda: {(r.run_id, r.seq, r.snapshot_at) for r in snapshots.read_snapshots(spark, path).collect()}
+    write([_observation("a", 5, "europe", late), _observation("b", 6, "europe", late)], "a", "b")
+    write([_observation("a", 4, "europe", early)], "a")
+    assert stored() == {("a", 4, early), ("b", 6, late)}
+    write([], "a")
+    assert stored() == {("b", 6, late)}
+
+
 def test_history_round_trip_keeps_rows(spark, data_dir, tmp_root):
     observations = Landed(spark, f"{data_dir}/sf0.001").observations()
     path = os.path.join(tmp_root, "history")

@@ -1,5 +1,6 @@
 """Incremental jobs end equal to their batch counterparts, across batches and restarts."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -9,6 +10,7 @@ from contrail import jobs
 from contrail.landed import Landed
 from contrail.operators.observations import latest_flight_state, zone_hourly_traffic
 from contrail.plans import snapshots
+from contrail.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
 from contrail.streaming import ingest, refresh, state
 from tests.compare import assert_same_rows
 
@@ -52,7 +54,7 @@ def test_ingest_in_batches_with_restart_equals_batch_build(spark, data_dir, tmp_
         .option("recursiveFileLookup", True).parquet(landing)
     ingest.start_ingest(spark, stream, handler, checkpoint).awaitTermination()
 
-    actual = ingest.read_history(spark, handler.history_path, handler.rebuilds_path).collect()
+    actual = snapshots.read_snapshots(spark, handler.history_path).select(*OBSERVATION_COLUMNS).collect()
     expected = d.observations().collect()
     assert_same_rows(actual, expected)
 
@@ -64,18 +66,35 @@ def test_streams_over_history_equal_batch_results(spark, data_dir, tmp_root):
     snapshots.write_snapshots(observations, history)
 
     traffic_dir = os.path.join(tmp_root, "traffic")
-    stream = refresh.history_stream(spark, history, max_files=200)
+    stream = refresh.history_stream(spark, snapshots.rows_path(history), max_files=200)
     refresh.start_zone_traffic(spark, stream, traffic_dir, os.path.join(tmp_root, "ck1")).awaitTermination()
     assert_same_rows(state.read_zone_traffic(spark, traffic_dir).collect(),
                      zone_hourly_traffic(observations).collect())
 
     state_path = os.path.join(tmp_root, "state")
-    stream = refresh.history_stream(spark, history, max_files=300)
+    stream = refresh.history_stream(spark, snapshots.rows_path(history), max_files=300)
     refresh.start_flight_state(spark, stream, state_path, os.path.join(tmp_root, "ck2")).awaitTermination()
     assert_same_rows(state.read_flight_state(spark, state_path).collect(),
                      latest_flight_state(observations).collect())
 
 
+def test_flight_state_survives_a_write_that_stopped(spark, tmp_root):
+    # made-up observations: a newer row, an older one, then the same batch again
+    row = lambda seq, minute: ("r", seq, "europe", "f", 0, dt.datetime(2025, 3, 5, 10, minute), *[None] * 8)
+    path = os.path.join(tmp_root, "state")
+    upsert = lambda version, *rows: state.upsert_flight_state(
+        spark, state.flight_states(spark.createDataFrame(rows, OBSERVATIONS)), path, version
+    )
+    current = lambda: [(r.seq, r.n_records) for r in state.read_flight_state(spark, path).collect()]
+    upsert(0, row(2, 30))
+    upsert(1, row(1, 10))
+    assert current() == [(2, 2)]
+    upsert(1, row(1, 10))
+    assert current() == [(2, 2)]
+    # had version 1 been lost half-way, version 0 would still be whole
+    assert [r.s.seq for r in spark.read.parquet(path).where("version = 0").collect()] == [2]
+
+
 def test_month_refresh_equals_batch_answers(spark, data_dir, tmp_root):
     from contrail.operators.history import feed_history
     from contrail.operators.questions import answers
@@ -85,7 +104,7 @@ def test_month_refresh_equals_batch_answers(spark, data_dir, tmp_root):
     history = os.path.join(tmp_root, "history")
     snapshots.write_snapshots(observations, history)
     answers_path = os.path.join(tmp_root, "answers")
-    stream = refresh.history_stream(spark, history, max_files=250)
+    stream = refresh.history_stream(spark, snapshots.rows_path(history), max_files=250)
     refresh.start_month_refresh(spark, stream, 2025, 12, answers_path, os.path.join(tmp_root, "ck")).awaitTermination()
     month = feed_history(observations).where((F.col("year") == 2025) & (F.col("month_name") == "December"))
     assert_same_rows(spark.read.parquet(answers_path).collect(), answers(month).collect())
