@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.schemas import DETAIL_DOCUMENTS
+
 
 def parse_details(documents: DataFrame) -> DataFrame:
     """Typed fields of each document, parsed once.
@@ -15,22 +17,23 @@ def parse_details(documents: DataFrame) -> DataFrame:
     """
     # read as the only item of a list, so that text after the object is an error too
     listed = F.concat(F.lit("["), "payload", F.lit("]"))
-    value = lambda path: F.try_variant_get("doc", path, "variant")
-    text = lambda path: F.when(F.schema_of_variant(value(path)) == "STRING", F.try_variant_get("doc", path, "string"))
-    whole = lambda path: F.when(F.schema_of_variant(value(path)) == "BIGINT", F.try_variant_get("doc", path, "bigint"))
-    parsed = documents.select("run_id", "flight_id", "fetched_at", F.try_parse_json(listed).alias("doc"))
+    parsed = documents.select("run_id", "flight_id", "fetched_at", F.from_json(listed, DETAIL_DOCUMENTS).alias("docs"))
+    doc = F.get("docs", F.lit(0))
+    typed = lambda value, name, kind: F.when(F.schema_of_variant(value) == name, F.try_variant_get(value, "$", kind))
+    text = lambda value: typed(value, "STRING", "string")
+    whole = lambda value: typed(value, "BIGINT", "bigint")
     return parsed.select(
         "run_id",
         "flight_id",
         "fetched_at",
-        F.coalesce(F.schema_of_variant(value("$[0]")).startswith("OBJECT") & value("$[1]").isNull(), F.lit(False)).alias("payload_ok"),
-        whole("$[0].time.real.departure").alias("departure_epoch"),
-        whole("$[0].time.real.arrival").alias("arrival_epoch"),
-        whole("$[0].time.scheduled.departure").alias("sched_departure_epoch"),
-        whole("$[0].time.scheduled.arrival").alias("sched_arrival_epoch"),
-        text("$[0].aircraft.model.text").alias("model_text"),
-        text("$[0].aircraft.model.code").alias("model_code"),
-        text("$[0].aircraft.registration").alias("registration"),
+        F.coalesce((F.size("docs") == 1) & doc.isNotNull(), F.lit(False)).alias("payload_ok"),
+        whole(doc["time"]["real"]["departure"]).alias("departure_epoch"),
+        whole(doc["time"]["real"]["arrival"]).alias("arrival_epoch"),
+        whole(doc["time"]["scheduled"]["departure"]).alias("sched_departure_epoch"),
+        whole(doc["time"]["scheduled"]["arrival"]).alias("sched_arrival_epoch"),
+        text(doc["aircraft"]["model"]["text"]).alias("model_text"),
+        text(doc["aircraft"]["model"]["code"]).alias("model_code"),
+        text(doc["aircraft"]["registration"]).alias("registration"),
     )
 
 

@@ -5,6 +5,7 @@ missing column fails loudly instead of silently changing types.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 
@@ -142,16 +144,16 @@ TABLES = {
     "continents": CONTINENTS,
 }
 
-# Only the parts of the detail document the jobs use; other keys are skipped
-# by the parser instead of being materialised.
-_TIME_PAIR = _struct(("departure", LongType()), ("arrival", LongType()))
-DETAIL_DOCUMENT = _struct(
+# Only the parts of the detail document the jobs use; the parser skips other
+# keys. Fields are variants, so that one of another type can be told apart.
+_TIME_PAIR = _struct(("departure", VariantType()), ("arrival", VariantType()))
+DETAIL_DOCUMENTS = ArrayType(_struct(
     ("aircraft", _struct(
-        ("registration", StringType()),
-        ("model", _struct(("code", StringType()), ("text", StringType()))),
+        ("registration", VariantType()),
+        ("model", _struct(("code", VariantType()), ("text", VariantType()))),
     )),
     ("time", _struct(("scheduled", _TIME_PAIR), ("real", _TIME_PAIR))),
-)
+))
 
 # One enriched observation: a valid record seen in one polled zone.
 OBSERVATIONS = _struct(
@@ -174,7 +176,7 @@ OBSERVATIONS = _struct(
 OBSERVATION_COLUMNS = [f.name for f in OBSERVATIONS.fields]
 
 __all__ = [
-    "AIRLINES", "AIRPORTS", "CONTINENTS", "COUNTRIES", "DETAIL_DOCUMENT",
+    "AIRLINES", "AIRPORTS", "CONTINENTS", "COUNTRIES", "DETAIL_DOCUMENTS",
     "FETCH_ERRORS", "FLIGHT_DETAILS", "LEGACY_CSV", "OBSERVATIONS", "OBSERVATION_COLUMNS",
     "POSITIONS", "SNAPSHOT_ROWS", "TABLES", "ZONES",
 ]

@@ -28,6 +28,9 @@ def test_mistyped_detail_fields_are_null(spark):
         '{"aircraft": {"registration": true, "model": {"code": {"a": 1}, "text": 738}}, "time": {"real": {"departure": "9"}}}',
         '{"aircraft": {"registration": "AB-C", "model": {"code": "B738", "text": "Boeing 737"}}, "time": {"real": {"departure": 9}}}',
         '{"aircraft": {"registration": "AB-C"}} trailing',
+        '{"aircraft": 5, "time": {"real": {"departure": 7}}}',
+        '{"aircraft": {"registration": "AB-C"',
+        '{},{}',
     ]
     rows = [(f"run{i}", "f", p) for i, p in enumerate(payloads)]
     documents = spark.createDataFrame(rows, "run_id string, flight_id string, payload string").withColumn(
@@ -37,7 +40,8 @@ def test_mistyped_detail_fields_are_null(spark):
         "payload_ok", "registration", "model_code", "model_text", "departure_epoch"
     ).collect()
     assert [tuple(r) for r in found] == [
-        (True, None, None, None, None), (True, "AB-C", "B738", "Boeing 737", 9), (False, None, None, None, None)
+        (True, None, None, None, None), (True, "AB-C", "B738", "Boeing 737", 9), (False, None, None, None, None),
+        (True, None, None, None, 7), *[(False, None, None, None, None)] * 2,
     ]
 
 
