@@ -1,8 +1,7 @@
 """Lookups that enrich records: zones, details, airline, route continents and distance.
 
 Every lookup is a left join on a unique key, so it never adds or drops rows.
-Lookup tables arrive already marked for broadcast when their size has been
-checked (see ``contrail.landed``); otherwise Spark chooses the join.
+Spark chooses each join from the size of the lookup table.
 """
 
 from __future__ import annotations
