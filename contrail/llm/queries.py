@@ -92,13 +92,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segmentation_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Draw three different segmentations of every turn of the conversations.
-
-    Fine-tuning data is small enough to be seen several times, each time
-    written in other pieces.
-    """
-    turns = _table(spark, folder, "conversations")
-    return segmentations.sampled_segmentations(turns, key=("conv_id", "turn"))
+    """Draw three different segmentations of every document's whole text."""
+    return segmentations.sampled_segmentations(_table(spark, folder, "documents"), key=("doc_id",))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

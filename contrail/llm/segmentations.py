@@ -3,10 +3,14 @@
 Training on varied segmentations makes a model less dependent on one spelling
 of a word. All ways to write a text as pieces of a vocabulary form a lattice. To
 draw k of them without repetition, each would get its log-probability plus
-Gumbel noise, and the k highest win. The search does this without listing
-them: the highest noisy value below a partial segmentation is itself Gumbel
-distributed around the log-probability of all its endings, so it is drawn
-first and handed down as the exact bound of a best-first search.
+Gumbel noise, and the k highest win. That is the same as drawing one after the
+other and passing over repeats, which is how texts are sampled whose likeliest
+segmentation is rare: word by word, in time that grows with the text.
+
+In a short text repeats would be common. There a search finds the k highest
+without listing all: the highest noisy value below a partial segmentation is
+itself Gumbel distributed around the log-probability of all its endings, so it
+is drawn first and handed down as the exact bound of a best-first search.
 
 With each sample comes its inclusion probability given the first value that
 did not make it, which turns sums over samples into unbiased estimates. The
@@ -18,9 +22,11 @@ from __future__ import annotations
 import heapq
 import math
 import random
+from bisect import bisect
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -28,11 +34,22 @@ from pyspark.sql import functions as F
 
 from contrail.llm.unigram_counts import SPACE_MARK, default_vocabulary
 
-#: The most words whose lattices a worker remembers.
-REMEMBERED = 100_000
+#: The most words whose lattices a worker remembers, and segmentations of words.
+REMEMBERED, REMEMBERED_WAYS = 100_000, 1_000_000
+#: Words with more segmentations than this are walked through piece by piece.
+LISTED = 64
+#: The ids that a batch of results has before it is handed on.
+BATCH_IDS = 4_000_000
 
 #: At each place of a word, the pieces from there: ids, where they end, and log-probability.
 Lattice = list[list[tuple[tuple[int, ...], int, float]]]
+#: Piece ids as four bytes each, log-probability, and the logarithm of the inclusion probability.
+Sample = tuple[bytes, float, float]
+
+
+def _log_inclusion(above: float) -> float:
+    """The log-probability that Gumbel noise lifts a value over a bound that it is ``above`` by, without noise."""
+    return above if above < -30 else math.log(-math.expm1(-math.exp(min(above, 700.0))))
 
 
 class Segmenter:
@@ -50,6 +67,8 @@ class Segmenter:
         self._byte_score = -sharpness * (math.log(len(ranked) + 2) + scale)
         self._longest = max(map(len, self._pieces))
         self._lattices: dict[str, Lattice] = {}
+        self._ways: dict[str, tuple[float, list[float] | None, list]] = {}
+        self._n_ways = 0
 
     def _lattice(self, word: str) -> Lattice:
         """The pieces at each place, with probabilities given that the place is reached."""
@@ -77,8 +96,76 @@ class Segmenter:
             found = self._lattices[word] = self._lattice(word)
         return found
 
+    def ways(self, word: str) -> tuple[float, list[float] | None, list]:
+        """The log-probability of a word's likeliest segmentation, and what to draw one from.
+
+        That is the cumulated probabilities of all and (ids, log-probability)
+        of each, or None and the lattice if they are too many. Remembered.
+        """
+        found = self._ways.get(word)
+        if found is None:
+            lattice = self._lattice(word)
+            n, top = [0] * len(word) + [1], [0.0] * (len(word) + 1)
+            for i in range(len(word) - 1, -1, -1):
+                n[i] = min(LISTED + 1, sum(n[end] for _, end, _ in lattice[i]))
+                top[i] = max(p + top[end] for _, end, p in lattice[i])
+            if n[0] > LISTED:
+                found = top[0], None, lattice
+            else:
+                endings: list[list[tuple[tuple[int, ...], float]]] = [[] for _ in word] + [[((), 0.0)]]
+                for i in range(len(word) - 1, -1, -1):
+                    endings[i] = [(ids + more, p + q) for ids, end, p in lattice[i] for more, q in endings[end]]
+                listed = sorted(endings[0], key=lambda way: -way[1])
+                sums = np.cumsum([math.exp(p) for _, p in listed])[:-1].tolist()
+                found = top[0], sums, [(np.array(ids, "<i4").tobytes(), p) for ids, p in listed]
+            size = sum(map(len, lattice)) if found[1] is None else len(found[2])
+            if self._n_ways + size > REMEMBERED_WAYS:
+                self._ways.clear()
+                self._n_ways = 0
+            self._ways[word] = found
+            self._n_ways += size
+        return found
+
+    @staticmethod
+    def _walked(lattice: Lattice, uniform: Callable[[], float]) -> tuple[bytes, float]:
+        """One segmentation of a word, drawn piece by piece."""
+        place, found, logp = 0, [], 0.0
+        while place < len(lattice):
+            left = uniform()
+            for ids, end, p in lattice[place]:
+                left -= math.exp(p)
+                if left < 0:
+                    break
+            found += ids
+            place, logp = end, logp + p
+        return np.array(found, "<i4").tobytes(), logp
+
+    def drawn(self, text: str, k: int, key: str) -> list[Sample]:
+        """Up to ``k`` different segmentations, the highest noisy value first."""
+        words = [self.ways(SPACE_MARK + word) for word in text.split(" ")] if text else []
+        if 2 * k * math.exp(sum(top for top, _, _ in words)) > 1:
+            return self._searched(text, k, key)
+        uniform = random.Random(key).random
+        wait = lambda: -math.log(uniform() or 5e-324)
+        # the noisy values, highest first, are -log of these times, at which ever rarer rests arrive
+        done, rest, time = {}, 1.0, wait()
+        while len(done) < k:
+            parts = [
+                ways[bisect(sums, uniform())] if sums is not None else self._walked(ways, uniform) for _, sums, ways in words
+            ]
+            ids = b"".join([part[0] for part in parts])
+            if ids not in done:
+                done[ids] = logp = sum([part[1] for part in parts])
+                rest -= math.exp(logp)
+                time += wait() / rest
+        return [(ids, logp, _log_inclusion(logp + math.log(time))) for ids, logp in done.items()]
+
     def sample(self, text: str, k: int, key: str) -> list[tuple[list[int], float, float]]:
         """Up to ``k`` different segmentations: piece ids, log-probability, inclusion probability."""
+        return [(np.frombuffer(ids, "<i4").tolist(), logp, math.exp(q)) for ids, logp, q in self.drawn(text, k, key)]
+
+    def _searched(self, text: str, k: int, key: str) -> list[Sample]:
+        """The same by best-first search."""
         words = [self.lattice(SPACE_MARK + word) for word in text.split(" ")] if text else []
         uniform = random.Random(key).random
         gumbel = lambda: -math.log(-math.log(uniform() or 5e-324))
@@ -109,15 +196,15 @@ class Segmenter:
                 word, place = (word, end) if end < len(words[word]) else (word + 1, 0)
             done.append((path, logp))
         passed_over = -open_[0][0] if open_ else -math.inf
-        return [(self._ids(path), logp, -math.expm1(-math.exp(min(logp - passed_over, 700.0)))) for path, logp in done]
+        return [(self._ids(path), logp, _log_inclusion(logp - passed_over)) for path, logp in done]
 
     @staticmethod
-    def _ids(path: tuple | None) -> list[int]:
+    def _ids(path: tuple | None) -> bytes:
         parts = []
         while path:
             parts.append(path[0])
             path = path[1]
-        return [i for ids in reversed(parts) for i in ids]
+        return np.array([i for ids in reversed(parts) for i in ids], "<i4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -126,6 +213,18 @@ def segmenter(path: str, sharpness: float) -> Segmenter:
     return Segmenter(path, sharpness)
 
 
+def _sample_rows(batch: pa.RecordBatch, rows: list[tuple[int, int]], found: list[Sample]) -> pa.RecordBatch:
+    """One row for each sample, with all but the last two columns of the row it comes from."""
+    kept = [column.take(pa.array([row for row, _ in rows], pa.int64())) for column in batch.columns[:-2]]
+    ends = np.cumsum([0, *(len(ids) // 4 for ids, _, _ in found)], dtype=np.int32)
+    ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join([x[0] for x in found]), "<i4")))
+    logs = np.array([x[2] for x in found], float)
+    made = [pa.array([i for _, i in rows], pa.int32()), ids, pa.array([x[1] for x in found], pa.float64()),
+            pa.array(np.exp(logs)), pa.array(logs)]
+    names = ["sample", "ids", "log_probability", "inclusion", "log_inclusion"]
+    return pa.RecordBatch.from_arrays([*kept, *made], [*batch.schema.names[:-2], *names])
+
+
 def sample_batches(path: str, sharpness: float, k: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Replace the last two columns, a key and the text, by one row for each sample."""
 
@@ -133,15 +232,15 @@ def sample_batches(path: str, sharpness: float, k: int, seed: int) -> Callable[[
         model = segmenter(path, sharpness)
         for batch in batches:
             keys, texts = batch.columns[-2:]
-            rows, found = [], []
-            for row, (key, text) in enumerate(zip(keys, texts, strict=True)):
-                samples = model.sample(text.as_py() or "", k, f"{seed}|{key.as_py()}")
-                rows += [(row, i) for i in range(1, len(samples) + 1)]
+            rows, found, size = [], [], 0
+            for row, (key, text) in enumerate(zip(keys, texts, strict=True), 1):
+                samples = model.drawn(text.as_py() or "", k, f"{seed}|{key.as_py()}")
+                rows += [(row - 1, i) for i in range(1, len(samples) + 1)]
                 found += samples
-            kept = [column.take(pa.array([row for row, _ in rows], pa.int64())) for column in batch.columns[:-2]]
-            made = [pa.array([i for _, i in rows], pa.int32()), pa.array([x[0] for x in found], pa.list_(pa.int32())),
-                    pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays([*kept, *made], [*batch.schema.names[:-2], "sample", "ids", "log_probability", "inclusion"])
+                size += sum(len(ids) // 4 for ids, _, _ in samples)
+                if size >= BATCH_IDS or row == len(batch):
+                    yield _sample_rows(batch, rows, found)
+                    rows, found, size = [], [], 0
 
     return sampled
 
@@ -149,17 +248,18 @@ def sample_batches(path: str, sharpness: float, k: int, seed: int) -> Callable[[
 def sampled_segmentations(
     rows: DataFrame, key: tuple[str, ...], k: int = 3, sharpness: float = 1.0, seed: int = 0, vocabulary: str | None = None
 ) -> DataFrame:
-    """The ``key`` columns, ``sample`` (from 1), ``ids``, ``log_probability`` and ``inclusion``.
+    """The ``key`` columns, ``sample`` (from 1), ``ids``, ``log_probability``, ``inclusion`` and ``log_inclusion``.
 
     Each whole ``text`` gives ``k`` different segmentations, the highest noisy
     value first, or all that it has if fewer. A null or empty text has one, of
-    no pieces. Rows with equal keys and texts give equal samples. A higher
+    no pieces. In long texts ``inclusion`` is too small for a double; its
+    logarithm isn't. Rows with equal keys and texts give equal samples. A higher
     ``sharpness`` favours likely segmentations. ``decoded`` turns ids back.
     """
     text = F.col("text").cast("string").alias("text")
     chosen = rows.select(*key, F.to_json(F.struct(*key)).alias("key"), text)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[:-2])
-    made = "sample int, ids array<int>, log_probability double, inclusion double"
+    made = "sample int, ids array<int>, log_probability double, inclusion double, log_inclusion double"
     return chosen.mapInArrow(sample_batches(vocabulary or default_vocabulary(), sharpness, k, seed), f"{kept}, {made}")
 
 

@@ -157,6 +157,28 @@ def test_counts_and_samples_of_subwords():
     assert abs(estimate - 1) < 0.05  # all segmentations together have probability 1
 
 
+def test_samples_of_long_texts_follow_the_search():
+    segmenter = segmentations.Segmenter(unigram_counts.default_vocabulary(), 1.0)
+    text, n = "onereneation stationed cafeteria", 3000
+    assert 2 * 2 * math.exp(sum(segmenter.ways("▁" + word)[0] for word in text.split(" "))) <= 1  # so it is drawn word by word
+    estimates = {}
+    for draw in (segmenter.drawn, segmenter._searched):
+        samples = [draw(text, 2, str(i)) for i in range(n)]
+        assert all(len({ids for ids, _, _ in found}) == 2 for found in samples)
+        assert abs(np.mean([sum(math.exp(p - q) for _, p, q in found) for found in samples]) - 1) < 0.05
+        estimates[draw] = np.mean([[p for _, p, _ in found] for found in samples], axis=0)
+    assert np.allclose(*estimates.values(), atol=0.15)
+
+
+def test_whole_documents_are_segmented(spark, data_dir):
+    samples = queries.segmentation_samples(spark, f"{data_dir}/sf0.001").cache()
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    decoded = segmentations.decoded(samples).select("doc_id", "text", "log_inclusion").collect()
+    assert {r.doc_id for r in decoded} == set(texts)
+    assert all(r.text == texts[r.doc_id] and math.isfinite(r.log_inclusion) for r in decoded)
+
+
 def test_packing(spark):
     rng = random.Random(4)
     texts = [prose(rng, rng.choice((5, 100, 400, 1500))) for _ in range(300)]
