@@ -22,11 +22,11 @@ ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|
 DATE = r"(?<![0-9-])(?:1[6-9]|2[0-9])[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
 NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+#: From each group of digits on, the longest text that could be a card number, overlapping the next.
+CARD = r"(?=[0-9])(?<![0-9])(?=([0-9](?:[ -]?[0-9]){12,18})(?![0-9]))"
 #: Earlier patterns win where several match at one place. Looking at the first character
 #: alone passes over most of a text.
-NUMBERS = "(?=[0-9+(])(?:" + "|".join((ADDRESS, DATE, NATIONAL_ID, PHONE, CARD)) + ")"
-PATTERN = f"{MAIL}|{NUMBERS}"
+NUMBERS = "(?=[0-9+(])(?:" + "|".join((ADDRESS, DATE, NATIONAL_ID, PHONE)) + ")"
 
 #: Dates are permuted within blocks of so many days, about two centuries.
 DAYS, YEARS = 365, 200
@@ -80,6 +80,23 @@ def _luhn_sum(digits: Column, doubled_first: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda total, d: total + d)
 
 
+def _cards(text: Column) -> Column:
+    """The valid card numbers in a text, longest first.
+
+    Other numbers may stand next to one, such as its security code or expiry
+    date, so from each group of digits on, the longest valid run of groups counts.
+    """
+    def longest(run: Column) -> Column:
+        starts = F.transform(F.sequence(F.length(run), F.lit(13), F.lit(-1)), lambda n: F.substring(run, F.lit(1), n))
+        whole = lambda part: F.substring(run, F.length(part), F.lit(2)).rlike("^[0-9](?:[^0-9]|$)")
+        digits = lambda part: F.regexp_replace(part, "[^0-9]", "")
+        valid = lambda part: whole(part) & (F.length(digits(part)) >= 13) & (_luhn_sum(digits(part), F.lit(0)) % 10 == 0)
+        return F.get(F.filter(starts, valid), F.lit(0))
+
+    found = F.array_distinct(F.filter(F.transform(F.regexp_extract_all(text, F.lit(CARD), F.lit(1)), longest), lambda c: c.isNotNull()))
+    return F.transform(F.reverse(F.array_sort(F.transform(found, lambda c: F.struct(F.length(c), c.alias("card"))))), lambda c: c["card"])
+
+
 def _in_format(match: Column, digits: Column) -> Column:
     """``digits`` written with the separators of ``match``."""
     def put(done: Column, c: Column) -> Column:
@@ -94,11 +111,11 @@ def _in_format(match: Column, digits: Column) -> Column:
 
 
 def _card(match: Column, key: str, back: bool) -> Column:
-    """Keep length and validity; numbers that fail the Luhn check are no cards and stay."""
+    """Keep length and validity."""
     digits = F.regexp_replace(match, "[^0-9]", "")
     body = _permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card", back)
     check = F.pmod(-_luhn_sum(body, F.lit(1)), F.lit(10)).cast("string")
-    return F.when(_luhn_sum(digits, F.lit(0)) % 10 == 0, _in_format(match, F.concat(body, check))).otherwise(match)
+    return _in_format(match, F.concat(body, check))
 
 
 def _phone(match: Column, key: str, back: bool) -> Column:
@@ -147,19 +164,25 @@ def pseudonymised(docs: DataFrame, key: str, back: bool = False) -> DataFrame:
 
     All rows and columns stay; a column that was called ``n_replaced`` before
     is replaced. Null texts stay null and empty ones empty, with nothing
-    replaced. ``back`` restores numbers and dates, not mail addresses.
+    replaced. ``back`` restores numbers and dates, not mail addresses. Where one,
+    three or five more digits follow a card number, about one in ten pseudonyms
+    is valid together with them and isn't restored.
     """
     text = F.col("text").cast("string")
-    matches = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    found = F.when(F.contains(text, F.lit("@")), matches(PATTERN)).otherwise(matches(NUMBERS))
     mark = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
-    at_hand, new = f"{mark}found", f"{mark}new"
+    cards, pattern, at_hand, new = f"{mark}cards", f"{mark}pattern", f"{mark}found", f"{mark}new"
+    # a text's own card numbers become part of its pattern
+    numbers = F.when(F.size(cards) > 0, F.concat(
+        F.lit(f"{NUMBERS}|(?<![0-9])(?:"), F.array_join(cards, "|"), F.lit(")(?![0-9])")
+    )).otherwise(F.lit(NUMBERS))
     some = F.size(at_hand) > 0
-    joined = F.array_join(F.flatten(F.zip_with(F.split(text, PATTERN, -1), new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    joined = F.array_join(F.flatten(F.zip_with(F.split(text, F.col(pattern), -1), new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     changed = F.size(F.filter(F.zip_with(at_hand, new, lambda a, b: a != b), lambda differs: differs))
     return (
-        docs.withColumn(at_hand, found)
+        docs.withColumn(cards, _cards(text))
+        .withColumn(pattern, F.when(F.contains(text, F.lit("@")), F.concat(F.lit(f"{MAIL}|"), numbers)).otherwise(numbers))
+        .withColumn(at_hand, F.regexp_extract_all(text, F.col(pattern), F.lit(0)))
         .withColumn(new, F.when(some, F.transform(at_hand, lambda match: pseudonym(match, key, back))))
         .withColumns({"text": F.when(some, joined).otherwise(text), "n_replaced": F.when(some, changed).otherwise(0)})
-        .drop(at_hand, new)
+        .drop(cards, pattern, at_hand, new)
     )

@@ -126,6 +126,17 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
     assert [r.text for r in pseudonyms.pseudonymised(hidden, "key", back=True).orderBy("doc_id").collect()] == [text, "again 10.0.0.7."]
 
 
+def test_cards_next_to_other_numbers_get_pseudonyms(spark):
+    card, other = "4111 1111 1111 1111", "5500005555555559"  # made up for the test, as are the texts
+    texts = ["4111111111111111 123", f"{card} 12/27", f"2 {other}", f"order 12345678 {card}", f"{card} 486 555-3535 {other}"]
+    hidden = pseudonyms.pseudonymised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key")
+    found = [r.text for r in hidden.orderBy("doc_id").collect()]
+    assert not any(card in text or card.replace(" ", "") in text or other in text for text in found)
+    assert found[0].endswith(" 123") and found[1].endswith(" 12/27") and found[2].startswith("2 ")
+    assert found[3].startswith("order 12345678 ") and "555-3535" not in found[4]
+    assert [len(text) for text in found] == [len(text) for text in texts]
+
+
 def test_main_text():
     page = (
         "<html><body><nav><a>Home</a></nav>{}<article><h1>T &amp; U</h1><p>One  two<br>three.<p>Four <b>five</b>.</article>"
