@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import re
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -35,6 +37,13 @@ ESCAPES = (
 )
 ESCAPE_SIGNS = ("%", "\\")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Lines of base64 below each other, and one of them.
+WRAPPED = re.compile(
+    r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{1,15}+\r?\n[ \t]*)?[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++)*+={0,2}"
+)
+LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+#: So many characters of a part tell whether it can be text or compressed data.
+HEAD = 24
 
 Span = tuple[str, int, int]
 
@@ -61,18 +70,27 @@ def _unicode(escaped: str) -> str:
     return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")  # joins surrogate pairs
 
 
+def _compressed(data: bytes) -> bool:
+    """Whether ``data`` begins like gzip, zlib or bzip2 data."""
+    return data[:2] == b"\x1f\x8b" or data[:3] == b"BZh" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0
+
+
 def _unpacked(data: bytes) -> bytes:
-    """The content of gzip, zlib or bzip2 data, or ``data`` itself."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0:
-            return zlib.decompressobj(47).decompress(data)
-        if data[:3] == b"BZh":
-            return bz2.decompress(data)
-    except (zlib.error, OSError, ValueError):
-        pass
+    """What is inside gzip, zlib or bzip2 data, however often compressed, or ``data`` itself."""
+    seen = set()  # data can unpack to itself
+    while _compressed(data) and data not in seen:
+        seen.add(data)
+        try:
+            data = bz2.decompress(data) if data[:3] == b"BZh" else zlib.decompressobj(47).decompress(data)
+        except (zlib.error, OSError, ValueError):
+            break
     return data
 
 
+def _is_text(text: str) -> bool:
+    return text.isprintable() or all(c.isprintable() or c.isspace() for c in text)
+
+
 def _readable(token: str) -> str | None:
     """The text behind a base64 token, if it is text."""
     body = token.rstrip("=").replace("-", "+").replace("_", "/")
@@ -84,7 +102,58 @@ def _readable(token: str) -> str | None:
         text = _unpacked(data).decode("utf-8")
     except UnicodeDecodeError:
         return None
-    return text if text.isprintable() or all(c.isprintable() or c.isspace() for c in text) else None
+    return text if _is_text(text) else None
+
+
+def _promising(head: str) -> bool:
+    """Whether a base64 token that begins so can be readable."""
+    head = head.rstrip("=").replace("-", "+").replace("_", "/")
+    data = base64.b64decode(head[: len(head) // 4 * 4])
+    try:
+        return _compressed(data) or _is_text(codecs.getincrementaldecoder("utf-8")().decode(data))
+    except UnicodeDecodeError:
+        return False
+
+
+def _parts(token: str) -> Iterator[tuple[str, int, int]]:
+    """The readable texts in a token that is none as a whole, between its '/', '-' and '_'."""
+    cuts = [m.start() for m in re.finditer("[/_-]", token)]
+    done = 0
+    for start in [0, *(cut + 1 for cut in cuts)]:
+        if start < done or len(token) - start < 16 or not _promising(token[start : start + HEAD]):
+            continue
+        for end in [len(token), *reversed(cuts)]:
+            if end - start < 16:
+                break
+            if inner := _readable(token[start:end]):
+                yield inner, start, end
+                done = end
+                break
+
+
+def _wrapped(text: str) -> Iterator[tuple[str, int, int]]:
+    """The readable texts behind base64 with line breaks.
+
+    All lines but the first and the last are equally long. Words above and below
+    can look like lines of it, so a shorter first or last line is tried both ways.
+    """
+    for m in WRAPPED.finditer(text):
+        lines = [(line[0], line.start(), line.end()) for line in LINE.finditer(text, m.start(), m.end())]
+        length = [len(line) for line, _, _ in lines]
+        at = 0
+        while at < len(lines):
+            after = at + 1
+            while after < len(lines) and length[after] == length[at]:
+                after += 1
+            first = at - 1 if at and length[at - 1] < length[at] else at
+            last = after + 1 if after < len(lines) and length[after] < length[at] else after
+            for a, b in dict.fromkeys(((at, last), (first, last), (at, after), (first, after))):
+                joined = "".join(line for line, _, _ in lines[a:b])
+                if b - a > 1 and len(joined) >= 16 and (inner := _readable(joined)):
+                    yield inner, lines[a][1], lines[b - 1][2]
+                    after = b
+                    break
+            at = after
 
 
 def layers(text: str, places: list[tuple[int, int]] | None) -> Iterator[tuple[str, list[tuple[int, int]]]]:
@@ -109,10 +178,19 @@ def layers(text: str, places: list[tuple[int, int]] | None) -> Iterator[tuple[st
             end = m.end()
         where += [origin(i, i + 1) for i in range(end, len(text))]
         yield "".join(parts) + text[end:], where
+    joined = deque(_wrapped(text) if "\n" in text else ())
+    for inner, a, b in joined:
+        yield inner, [origin(a, b)] * len(inner)
     for m in BASE64.finditer(text):
-        inner = _readable(m[0])
-        if inner:
+        while joined and joined[0][2] <= m.start():
+            joined.popleft()
+        if joined and joined[0][1] <= m.start():
+            continue
+        if inner := _readable(m[0]):
             yield inner, [origin(m.start(), m.end())] * len(inner)
+        else:
+            for inner, a, b in _parts(m[0]):
+                yield inner, [origin(m.start() + a, m.start() + b)] * len(inner)
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:

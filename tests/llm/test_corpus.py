@@ -1,12 +1,14 @@
 """The corpus operators against brute force, round trips and held-out rows, on small made-up texts."""
 
 import base64
+import bz2
 import gzip
 import itertools
 import math
 import os
 import random
 import urllib.parse
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -115,6 +117,21 @@ def test_secrets_behind_layers():
     assert secret_scan.redacted(f"x {plain} y", [("assign", 2, 22)]) == "x [assign] y"
 
 
+def test_secrets_in_wrapped_repeated_and_embedded_layers():
+    plain = "password=abcdefgh123"  # made up for the test, as is the text around it
+    rng = random.Random(8)
+    lines = base64.encodebytes(gzip.compress(f"{prose(rng, 60)} {plain} {prose(rng, 60)}".encode())).decode().strip()
+    assert lines.count("\n") > 2
+    twice = base64.b64encode(gzip.compress(zlib.compress(bz2.compress(plain.encode())))).decode()
+    token = base64.urlsafe_b64encode(plain.encode()).decode().rstrip("=")
+    for before, hidden, after in (
+        ("see\n", lines, "\nnow"), ("", lines.replace("\n", "\r\n"), ""), ("key: ", lines, "."),
+        ("see ", twice, " now"), ("https://a.com/v1/", token, "/more"), ("file-", token, "_v2 now"),
+    ):
+        found = secret_scan.all_spans(before + hidden + after)
+        assert found == ([], [("assign", len(before), len(before) + len(hidden))]), (before, found)
+
+
 def test_pseudonyms_keep_format_and_can_be_undone(spark):
     text = "+1 (486) 555-3535, 4539 1488 0343 6467, 10.0.0.7, 2024-02-29, 123-45-6789 and 1234567812345678"  # made up
     docs = spark.createDataFrame([(1, text), (2, "again 10.0.0.7.")], "doc_id long, text string")
