@@ -32,7 +32,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.unigram_counts import SPACE_MARK, default_vocabulary
+from contrail.llm.unigram_counts import default_vocabulary, marked, words_of
 
 #: The most words whose lattices a worker remembers, and segmentations of words.
 REMEMBERED, REMEMBERED_WAYS = 100_000, 1_000_000
@@ -60,7 +60,6 @@ class Segmenter:
         self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)
         usable = [i for i in range(model.get_piece_size()) if not special(i)]
-        usable = [i for i in usable if SPACE_MARK not in model.id_to_piece(i)[1:]]
         ranked = sorted(usable, key=lambda i: -model.get_score(i))
         scale = math.log(math.log(len(ranked) + 1) + 1)
         self._pieces = {model.id_to_piece(i): (i, -sharpness * (math.log(r + 1) + scale)) for r, i in enumerate(ranked, 1)}
@@ -142,7 +141,7 @@ class Segmenter:
 
     def drawn(self, text: str, k: int, key: str) -> list[Sample]:
         """Up to ``k`` different segmentations, the highest noisy value first."""
-        words = [self.ways(SPACE_MARK + word) for word in text.split(" ")] if text else []
+        words = [self.ways(marked(word)) for word in words_of(text)]
         if 2 * k * math.exp(sum(top for top, _, _ in words)) > 1:
             return self._searched(text, k, key)
         uniform = random.Random(key).random
@@ -166,7 +165,7 @@ class Segmenter:
 
     def _searched(self, text: str, k: int, key: str) -> list[Sample]:
         """The same by best-first search."""
-        words = [self.lattice(SPACE_MARK + word) for word in text.split(" ")] if text else []
+        words = [self.lattice(marked(word)) for word in words_of(text)]
         uniform = random.Random(key).random
         gumbel = lambda: -math.log(-math.log(uniform() or 5e-324))
         # (minus the bound, order of creation, log-probability, word, place, piece ids back to the start)

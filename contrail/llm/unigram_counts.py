@@ -6,13 +6,15 @@ automaton lists the pieces at each place of a word, and dynamic programming
 carries only the best score and its number of pieces. Ties go the tokenizer's
 way: to the piece that starts first, by sums in single precision.
 
-Words begin at spaces, no piece reaches into the next word, and workers
+Words begin at spaces, and a run of spaces belongs to the word after it, as
+there are pieces for runs. No piece reaches into the next word, and workers
 remember the counts of words, so the cost lies in a corpus's distinct words.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE_MARK = "▁"
+WORD = re.compile(" ( *[^ ]*)")
 #: The most words whose counts a worker remembers.
 REMEMBERED = 1_000_000
 #: What an unknown character scores below the worst piece.
@@ -35,6 +38,19 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text, each without the space before it but with any further ones."""
+    if not text:
+        return []
+    text = text.replace(SPACE_MARK, " ")
+    return WORD.findall(" " + text) if "  " in text or text[0] == " " else text.split(" ")
+
+
+def marked(word: str) -> str:
+    """A word as the vocabulary writes it."""
+    return SPACE_MARK + word.replace(" ", SPACE_MARK)
+
+
 class Counter(dict):
     """How many pieces each word has; ``counter[word]`` works out new words when asked."""
 
@@ -46,13 +62,12 @@ class Counter(dict):
         self._known = {piece for piece in pieces if len(piece) == 1}
         self._pieces = ahocorasick.Automaton()
         for piece, score in pieces.items():
-            if SPACE_MARK not in piece[1:]:  # runs of spaces score too low to be chosen
-                self._pieces.add_word(piece, (len(piece), score))
+            self._pieces.add_word(piece, (len(piece), score))
         self._pieces.make_automaton()
 
     def __missing__(self, word: str) -> int:
-        marked = SPACE_MARK + word
-        count = self._count(marked) if self._known.issuperset(marked) else self._count_unknown(marked)
+        written = marked(word)
+        count = self._count(written) if self._known.issuperset(written) else self._count_unknown(written)
         if "\n" not in word:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -84,7 +99,7 @@ class Counter(dict):
 
     def of_text(self, text: str) -> int:
         """The number of pieces of a whole text; none if it is empty."""
-        return sum(map(self.__getitem__, text.split(" "))) if text else 0
+        return sum(map(self.__getitem__, words_of(text)))
 
 
 @lru_cache(maxsize=1)

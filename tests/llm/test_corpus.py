@@ -176,11 +176,15 @@ def test_counts_and_samples_of_subwords():
     exact, counter = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString()), unigram_counts.Counter(path)
     for word in ("the", "station", "onereneation", "Hello", "cafés", "inn"):
         assert counter[word] == len(exact.nbest_encode_as_pieces(word, 2)[0])
+    for text, n in (("x" + 8 * " " + "y", 3), ("x" + 20 * " " + "y", 4), ("  x", 2), ("x   ", 2), ("x y", 2)):
+        assert counter.of_text(text) == n
 
     segmenter = segmentations.Segmenter(path, 1.0)
     samples = segmenter.sample("Hello the  world", 5, "key")
     assert len({tuple(ids) for ids, _, _ in samples}) == 5 and samples == segmenter.sample("Hello the  world", 5, "key")
     assert {segmenter.model.decode(ids) for ids, _, _ in samples} == {"Hello the  world"}
+    run = segmenter.model.piece_to_id("▁" * 8)
+    assert any(run in ids for i in range(200) for ids, _, _ in segmenter.sample("x" + 8 * " " + "y", 5, str(i)))
     estimate = np.mean([sum(math.exp(p) / q for _, p, q in segmenter.sample("then", 2, str(i))) for i in range(4000)])
     assert abs(estimate - 1) < 0.05  # all segmentations together have probability 1
 
