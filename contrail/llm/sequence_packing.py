@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -42,19 +43,23 @@ class Encoder(dict):
     """Token ids of texts as little-endian bytes, by a byte-level BPE vocabulary file.
 
     A token never reaches over a single space between two words, so texts are
-    encoded word by word and the ids of words are remembered. Strings of
-    special tokens in a text are ordinary text.
+    encoded word by word and the ids of words are remembered. The vocabulary's
+    added tokens get their own ids wherever they stand in a text.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary = content["model"]["vocab"]
+        self._added = {token["content"]: struct.pack("<I", token["id"]) for token in content.get("added_tokens") or []}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._at_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if longest_first else None
         # the file writes bytes that aren't printable as characters from 256 on
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         shown = {chr(b): b for b in plain}
         shown |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
         ranks = {bytes(map(shown.__getitem__, token)): i for token, i in vocabulary.items() if set(token) <= shown.keys()}
-        ranks = {token: i for token, i in ranks.items() if len(token) == 1 or token != b"<|endoftext|>"}
+        ranks = {token: i for token, i in ranks.items() if len(token) == 1 or token.decode("utf-8", "replace") not in self._added}
         self._coder = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def _encoded(self, text: str) -> bytes:
@@ -72,6 +77,13 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
+        if self._at_added and any(token in text for token in self._added):
+            parts = self._at_added.split(text)  # every second one is an added token
+            return b"".join(self._added[part] if i % 2 else self._plain(part) for i, part in enumerate(parts))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         first, *words = text.split(" ")
         if not words or not first or first[-1].isspace():
             return self._encoded(text)

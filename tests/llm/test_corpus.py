@@ -230,6 +230,15 @@ def test_packing(spark):
     assert all(ids[i] == [*plain.encode(t, add_special_tokens=False).ids, 2] for i, t in enumerate(texts))
 
 
+def test_added_tokens_get_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, encoder, end = Tokenizer.from_file(path), sequence_packing.Encoder(path), "<|endoftext|>"
+    for text in (end, f"one two {end} three", f"{end}{end}\n\n  x  {end}  ", f"a<|endoftext|{end}|>", "<|endoftext |>"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_nearest_vectors_against_brute_force(spark):
     table = np.random.default_rng(5).normal(size=(3000, 24)).astype(np.float32)
     table[100:400] = table[99]  # a third of a block of equal vectors
