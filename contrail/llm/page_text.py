@@ -56,22 +56,48 @@ MAIN = frozenset("article main content post entry story body-text article-body p
 Block = tuple[tuple[str, ...], str]
 
 
+class Element:
+    """An open tag with its names, and how much text it holds if they say article."""
+
+    def __init__(self, tag: str, names: list[str]):
+        self.tag, self.size = tag, 0
+        self.names = (tag,) if tag in ("html", "body") else (tag, *names)
+        self.is_main = told(self.names) == 1
+
+
+def _clear_holders(articles: list[tuple[Element, list[Element]]]) -> None:
+    """Take the names of side matter from elements around the article.
+
+    A class like "has-sidebar" there tells what else is on the page. The
+    article is the largest element named so; small ones can be teasers or
+    comments, whose holders keep their names.
+    """
+    largest = max((element.size for element, _ in articles), default=0)
+    for element, around in articles:
+        if 2 * element.size >= largest > 0:
+            for holder in around:
+                holder.names = (holder.tag, *(name for name in holder.names[1:] if name not in ASIDE))
+
+
 def blocks(page: str) -> list[Block]:
     """The names on the tag path and the text of each block, in page order."""
-    found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    found: list[tuple[list[Element], str]] = []
+    articles: list[tuple[Element, list[Element]]] = []
+    stack: list[Element] = []
     text: list[str] = []
     silent = end = 0
 
     def close_block() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            found.append((tuple(name for _, names in stack for name in names), words))
+            found.append((stack[:], words))
+            for element in stack:
+                element.size += len(words)
         text.clear()
 
     def leave(depth: int) -> None:
         nonlocal silent
-        silent -= sum(tag in SILENT for tag, _ in stack[depth:])
+        silent -= sum(element.tag in SILENT for element in stack[depth:])
         del stack[depth:]
 
     at = 0
@@ -87,13 +113,13 @@ def blocks(page: str) -> list[Block]:
         elif tag == "br":
             text.append(" ")
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if depth is not None and (tag not in INLINE or depth == len(stack) - 1):
                 leave(depth)
             continue
         if tag in EMPTY or tag in INLINE:
             continue
-        if tag in CLOSING and stack and stack[-1][0] in CLOSING[tag]:
+        if tag in CLOSING and stack and stack[-1].tag in CLOSING[tag]:
             leave(len(stack) - 1)
         if tag in RAW:
             over = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
@@ -101,12 +127,16 @@ def blocks(page: str) -> list[Block]:
             continue
         own = [name for m in NAMES.finditer(m[3]) for name in re.split(r"[\s_]+", (m[1] or m[2] or m[3] or "").lower()) if name]
         own += [part for name in own if "-" in name for part in name.split("-")]
-        stack.append((tag, (tag, *own)))
+        element = Element(tag, own)
+        if element.is_main:
+            articles.append((element, stack[:]))
+        stack.append(element)
         silent += tag in SILENT
     if not silent:
         text.append(page[end:])
         close_block()
-    return found
+    _clear_holders(articles)
+    return [(tuple(name for element in path for name in element.names), words) for path, words in found]
 
 
 def told(path: tuple[str, ...]) -> float:

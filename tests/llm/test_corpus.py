@@ -164,6 +164,16 @@ def test_main_text():
     assert [text for (_, text), keep in zip(blocks, model.chosen([blocks])[0], strict=True) if keep] == ["T & U", "One two three.", "Four five."]
 
 
+def test_names_around_the_article_do_not_make_it_side_matter():
+    page = (
+        "<html class='no-menu'><body class='has-sidebar'><div class='layout with-sidebar'><main><article><p>One two three four.</p></article>"
+        "</main><div class='sidebar'><div class='post'>Teaser</div></div></div><div class='comments'><div class='content'>Nice</div></div></body></html>"
+    )
+    assert [(text, page_text.told(path)) for path, text in page_text.blocks(page)] == [
+        ("One two three four.", 1.0), ("Teaser", 0.0), ("Nice", 0.0)
+    ]
+
+
 def test_counts_and_samples_of_subwords():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
