@@ -213,6 +213,17 @@ def _possible(percent: int) -> Column:
     return enough & (_bits_apart("src_sketch", "dst_sketch") <= sketch_limit(percent))
 
 
+def _mixed_bands(sizes: DataFrame) -> DataFrame:
+    """(band, main, least): the largest group of each band that has several.
+
+    Of equally large ones it is that with the highest id, so that it is the
+    same whenever this is computed.
+    """
+    main = F.max(F.struct("n", "group"))["group"].alias("main")
+    found = sizes.groupBy("band").agg(main, F.min("least").alias("least"), F.count("n").alias("n"))
+    return found.where("n > 1").drop("n")
+
+
 def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between nodes, enough to join all that belong together."""
     members = nodes.select("node", F.explode("bands").alias("band"))
@@ -242,8 +253,7 @@ def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     grouped = placed.select("band", "node", "n_shingles", "common").join(connected_components(links), "node", "left")
     grouped = stored(grouped.withColumn("group", F.coalesce("component", "node")).drop("component"), "grouped-bands")
     sizes = grouped.groupBy("band", "group").agg(F.count("node").alias("n"), F.min("n_shingles").alias("least"))
-    mixed = sizes.groupBy("band").agg(F.max_by("group", "n").alias("main"), F.min("least").alias("least"), F.count("n").alias("n"))
-    apart = grouped.join(mixed.where("n > 1").drop("n"), "band")
+    apart = grouped.join(_mixed_bands(sizes), "band")
     smallest_union = F.col("n_shingles") + F.col("least") - F.col("common")
     strays = apart.where((F.col("group") != F.col("main")) & (100 * F.col("common") >= percent * smallest_union))
     strays = stored(strays.select("band", F.col("node").alias("src"), F.col("group").alias("src_group")), "strays")

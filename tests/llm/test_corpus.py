@@ -97,6 +97,13 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+def test_main_group_of_a_band_does_not_depend_on_row_order(spark):
+    rows = [("a", 1, 5, 9), ("a", 2, 5, 8), ("a", 3, 4, 7), ("b", 1, 5, 9)]
+    for order in itertools.permutations(rows):
+        sizes = spark.createDataFrame(order, "band string, group long, n long, least long").coalesce(1)
+        assert [tuple(r) for r in near_duplicates._mixed_bands(sizes).collect()] == [("a", 2, 7)]
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     scores = queries.toxicity_scores(spark, f"{data_dir}/sf0.1").where("held_out")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
