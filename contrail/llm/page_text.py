@@ -321,6 +321,17 @@ def text_batches(model: Labeller) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return extracted
 
 
+def sample_pages(rows: DataFrame) -> list[str]:
+    """The ``html`` of up to ``SAMPLE`` different pages, by the order of a hash; copies count once."""
+    hashed = rows.where("html is not null").select(F.xxhash64("html").alias("hash"), "html")
+    chosen = [row["hash"] for row in hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE).collect()]
+    if not chosen:
+        return []
+    # copies are merged before they leave their task
+    found = hashed.where(F.col("hash") <= chosen[-1]).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash")
+    return [row["html"] for row in found.toLocalIterator()]
+
+
 def main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The ``keep`` columns and ``text``, the article of each whole ``html``.
 
@@ -329,7 +340,6 @@ def main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> D
     page, or one without an article, has an empty text. One row per input row.
     """
     rows = pages.select(*keep, F.col("html").cast("string").alias("html"))
-    sample = rows.where("html is not null").select("html").orderBy(F.xxhash64("html"), "html").limit(SAMPLE)
-    model = fitted([row["html"] for row in sample.toLocalIterator()])
+    model = fitted(sample_pages(rows))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
     return rows.mapInArrow(text_batches(model), f"{kept}, text string")

@@ -171,6 +171,12 @@ def test_main_text():
     assert [text for (_, text), keep in zip(blocks, model.chosen([blocks])[0], strict=True) if keep] == ["T & U", "One two three.", "Four five."]
 
 
+def test_network_is_fitted_on_different_pages(spark):
+    texts = [f"<p>page {i}</p>" for i in range(50) for _ in range(500 if i < 5 else 1)] + [None]
+    sample = page_text.sample_pages(spark.createDataFrame([(text,) for text in texts], "html string"))
+    assert sorted(sample) == sorted(set(texts) - {None})
+
+
 def test_names_around_the_article_do_not_make_it_side_matter():
     page = (
         "<html class='no-menu'><body class='has-sidebar'><div class='layout with-sidebar'><main><article><p>One two three four.</p></article>"
