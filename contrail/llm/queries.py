@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from contrail.llm import near_duplicates as duplicates
 from contrail.llm import (
+    filter_audit,
+    lattice_duplicates,
     page_text,
     pseudonyms,
     quality_votes,
@@ -16,6 +18,7 @@ from contrail.llm import (
     toxicity,
     unigram_counts,
     vector_search,
+    whitening,
 )
 
 
@@ -100,3 +103,26 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of every web page."""
     texts = page_text.main_text(_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings: one row for each vector and component, that with the most variance first."""
+    vectors = _table(spark, folder, "embeddings")
+    fit = whitening.fitted(vectors, components=16)
+    explained = F.get(F.array(*map(F.lit, fit.explained)).cast("array<double>"), F.col("place"))
+    rows = whitening.whitened(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened", explained.alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def filter_audit_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of the filters."""
+    return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of one label with a cosine of 0.93 or more."""
+    return lattice_duplicates.near_duplicate_vectors(_table(spark, folder, "embeddings"), least=0.93)
