@@ -20,6 +20,7 @@ from contrail.landed import Landed
 from contrail.operators import (
     dimensions, enrich, history, models, network, observations, positions, questions, traffic,
 )
+from contrail.operators.changes import CHANGE_SCHEMA
 from contrail.operators.details import scan_details as _scan_details
 from contrail.plans import build, reports, snapshots
 from contrail.schemas import OBSERVATION_COLUMNS
@@ -130,12 +131,10 @@ def build_observations(spark: SparkSession, root: str) -> DataFrame:
     """Enriched flight observations: one per run's first sighting of a flight and polled zone.
 
     The whole scheduled build runs: quarantined records, the history and the
-    status of each run and zone are stored, and the stored history is returned.
+    status of each run and zone are stored, and the stored rows are returned.
     ``Landed(spark, root).observations()`` gives the same rows without storing.
     """
-    out = fresh_dir(spark, "build")
-    build.build_and_store(spark, root, out)
-    return snapshots.read_snapshots(spark, f"{out}/observations").select(*OBSERVATION_COLUMNS)
+    return build.build_and_store(spark, root, fresh_dir(spark, "build"))
 
 
 def snapshot_time(spark: SparkSession, root: str) -> DataFrame:
@@ -169,15 +168,15 @@ def zone_daily_status_summary(spark: SparkSession, root: str) -> DataFrame:
 def latest_flight_state(spark: SparkSession, root: str) -> DataFrame:
     """One row per flight from its newest observation, with its record count, kept as a table.
 
-    Only the newest record of each flight goes through the lookups.
+    Only the newest record of each flight goes through the lookups. The same
+    table is kept current by ``flight_state_stream``.
     """
     d = Landed(spark, root)
     newest = observations.newest_sightings(d.located())
     known = observations.enrich_located(newest, d.details(), d.airline_names(), d.airports())
     out = fresh_dir(spark, "latest-flight-state")
-    row = F.struct(*observations.LATEST_STATE_COLUMNS).alias("s")
-    state.upsert_flight_state(spark, known.select("flight_id", row, "seqs"), out, version=0)
-    return state.read_flight_state(spark, out)
+    known.select("flight_id", *observations.LATEST_STATE_COLUMNS, "n_records").write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def zone_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -376,6 +375,14 @@ def write_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.read_snapshots(spark, out)
 
 
+def compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store the history, then merge its many small files; return each zone's months with their file counts."""
+    out = fresh_dir(spark, "compacted")
+    landed = Landed(spark, root)
+    snapshots.write_snapshots(landed.observations(), out, landed.tables.positions.select("run_id"))
+    return snapshots.compact_history(spark, out)
+
+
 def export_legacy_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write one headed CSV per (run, zone) snapshot in the earlier layout; return the lines."""
     out = fresh_dir(spark, "legacy-csv")
@@ -444,8 +451,8 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the landed positions into the observation history; return the history."""
+def _ingested(spark: SparkSession, root: str) -> ingest.IncrementalIngest:
+    """The landed positions streamed into a fresh history, to the end."""
     d = Landed(spark, root)
     t = d.tables
     out = fresh_dir(spark, "ingest")
@@ -454,45 +461,53 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
     landing = ingest.landing_stream(spark, t.root, file_glob="positions.parquet")
     _run(ingest.start_ingest(spark, landing, handler, f"{out}/checkpoint"))
-    return snapshots.read_snapshots(spark, handler.history_path).select(*OBSERVATION_COLUMNS)
+    return handler
+
 
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed positions into the observation history; return the history."""
+    return snapshots.read_snapshots(spark, _ingested(spark, root).history_path).select(*OBSERVATION_COLUMNS)
+
+
+def zone_run_status_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed positions into the history; return the status of each run and zone that it stored."""
+    return ingest.read_status(spark, _ingested(spark, root).status_path)
 
-def _observation_log(spark: SparkSession, root: str) -> str:
-    """Append the observations to a fresh observation log and return its folder."""
-    out = fresh_dir(spark, "observation-log")
-    snapshots.append_observation_log(Landed(spark, root).observations(), out)
+
+def _change_log(spark: SparkSession, root: str) -> str:
+    """Store the changes of the observations by landing date in a fresh folder, and return it."""
+    out = fresh_dir(spark, "observation-changes")
+    Landed(spark, root).changes().hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(out)
     return out
 
 
+def observation_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each landing date added to the observations and took back, stored as a log that streams can follow."""
+    return spark.read.schema(CHANGE_SCHEMA).parquet(_change_log(spark, root))
+
+
 def month_to_date_refresh(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
-    """Keep one month's answers current from the observation stream; return them."""
-    log_path = _observation_log(spark, root)
+    """Keep one month's answers current from the stream of changes; return them."""
     if year is None or month is None:
-        stored = spark.read.schema(snapshots.LOG_SCHEMA).parquet(log_path)
-        latest = stored.agg(F.max(F.struct(F.year("day").alias("y"), F.month("day").alias("m"))).alias("l")).first()["l"]
-        year, month = latest["y"], latest["m"]
+        latest = Landed(spark, root).placed().agg(F.max("snapshot_at").alias("at")).select(F.year("at"), F.month("at")).first()
+        year, month = latest[0] or 1970, latest[1] or 1
     out = fresh_dir(spark, "month-to-date")
-    stream = refresh.history_stream(spark, log_path, schema=snapshots.LOG_SCHEMA)
-    _run(refresh.start_month_refresh(spark, stream, year, month, f"{out}/answers", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/answers").select("question", "group_key", "name", "value")
+    _run(refresh.start(refresh.change_stream(spark, _change_log(spark, root)), refresh.month_answers(year, month), out))
+    return refresh.read_month_answers(spark, out)
 
 
 def zone_traffic_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Keep hourly zone traffic current from the observation stream; return it."""
-    log_path = _observation_log(spark, root)
+    """Keep hourly zone traffic current from the stream of changes; return it."""
     out = fresh_dir(spark, "zone-traffic")
-    stream = refresh.history_stream(spark, log_path, schema=snapshots.LOG_SCHEMA)
-    _run(refresh.start_zone_traffic(spark, stream, out, f"{out}/checkpoint"))
-    return state.read_zone_traffic(spark, out)
+    _run(refresh.start(refresh.change_stream(spark, _change_log(spark, root)), state.update_zone_traffic, out))
+    return state.read_zone_traffic(spark, f"{out}/table")
 
 
 def flight_state_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Keep every flight's current state from the observation stream; return it."""
-    log_path = _observation_log(spark, root)
+    """Keep every flight's current state from the stream of changes; return it."""
     out = fresh_dir(spark, "flight-state")
-    stream = refresh.history_stream(spark, log_path, schema=snapshots.LOG_SCHEMA)
-    _run(refresh.start_flight_state(spark, stream, f"{out}/state", f"{out}/checkpoint"))
-    return state.read_flight_state(spark, f"{out}/state")
+    _run(refresh.start(refresh.change_stream(spark, _change_log(spark, root)), state.update_flight_state, out))
+    return state.read_flight_state(spark, f"{out}/table")
 
 
 # --- the route network ------------------------------------------------------

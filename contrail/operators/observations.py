@@ -206,12 +206,12 @@ def latest_flight_state(observations: DataFrame) -> DataFrame:
 
 
 def newest_sightings(located: DataFrame) -> DataFrame:
-    """The newest placed record of each flight, and the ``seqs`` of all its records."""
+    """The newest placed record of each flight, and the number of its records."""
     newest = F.min_by(F.struct(*located.columns), latest_state_order())
     return (
         located.groupBy("flight_id")
-        .agg(newest.alias("newest"), F.array_sort(F.collect_set("seq")).alias("seqs"))
-        .select("newest.*", "seqs")
+        .agg(newest.alias("newest"), F.count_distinct("seq").alias("n_records"))
+        .select("newest.*", "n_records")
     )
 
 

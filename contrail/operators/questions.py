@@ -220,8 +220,8 @@ def _cell(question: str, when: Column, key1: Column, key2: Column, count: Column
     )
 
 
-def answer_cells(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per (keys, question, k1, k2): counts, distance sums and the best journey."""
+def _contributions(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """One row for each cell ``c`` that a row counts in, with its distance and its journey."""
     none = F.lit(None).cast("string")
     one = F.lit(1)
     timed = _airborne() & F.col("departed_at").isNotNull() & F.col("arrived_at").isNotNull()
@@ -236,15 +236,20 @@ def answer_cells(rows: DataFrame, *keys: str) -> DataFrame:
         _cell("top_manufacturer", F.col("manufacturer").isNotNull(), F.col("manufacturer"), none, one),
     )
     duration = F.unix_seconds("arrived_at") - F.unix_seconds("departed_at")
-    exploded = rows.select(
+    return rows.select(
         *keys,
         F.explode(F.filter(cells, lambda c: c.isNotNull())).alias("c"),
         "distance_km",
         F.struct((-duration).alias("neg_duration"), F.col("flight_id")).alias("journey"),
     )
+
+
+def answer_cells(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per (keys, question, k1, k2): counts, distance sums and the best journey."""
     is_longest = F.col("c.question") == "longest_flight"
-    return exploded.groupBy(*keys, F.col("c.question").alias("question"), F.col("c.k1").alias("k1"),
-                            F.col("c.k2").alias("k2")).agg(
+    return _contributions(rows, *keys).groupBy(
+        *keys, F.col("c.question").alias("question"), F.col("c.k1").alias("k1"), F.col("c.k2").alias("k2")
+    ).agg(
         F.sum("c.n").alias("n"),
         F.count(F.lit(1)).alias("rows"),
         F.sum("distance_km").alias("distance_sum"),
@@ -252,6 +257,33 @@ def answer_cells(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def signed_answer_cells(rows: DataFrame, sign: Column) -> DataFrame:
+    """Per (question, k1, k2): counts and distance sums, each row counting as ``sign``.
+
+    Unlike those of ``answer_cells``, these can be added up and taken back. So
+    each journey has a cell of its own, with the flight and the negative duration.
+    """
+    is_longest, s = F.col("c.question") == "longest_flight", F.col("sign")
+    return _contributions(rows, sign.alias("sign")).groupBy(
+        F.col("c.question").alias("question"),
+        F.when(is_longest, F.col("journey.flight_id")).otherwise(F.col("c.k1")).alias("k1"),
+        F.when(is_longest, F.col("journey.neg_duration").cast("string")).otherwise(F.col("c.k2")).alias("k2"),
+    ).agg(F.sum(F.col("c.n") * s).alias("n"), F.sum(s).alias("rows"), F.sum(F.col("distance_km") * s).alias("distance_sum"))
+
+
+def totalled_cells(signed: DataFrame) -> DataFrame:
+    """Summed ``signed_answer_cells`` in the shape of ``answer_cells``; cells without rows are gone."""
+    is_longest = F.col("question") == "longest_flight"
+    journey = F.when(is_longest, F.struct(F.col("k2").try_cast("long").alias("neg_duration"), F.col("k1").alias("flight_id")))
+    cells = signed.where("rows > 0").select(
+        "question", "n", "rows", "distance_sum", journey.alias("journey"),
+        F.when(~is_longest, F.col("k1")).alias("k1"), F.when(~is_longest, F.col("k2")).alias("k2"),
+    )
+    return cells.groupBy("question", "k1", "k2").agg(
+        F.sum("n").alias("n"), F.sum("rows").alias("rows"), F.sum("distance_sum").alias("distance_sum"), F.min("journey").alias("journey")
+    )
+
+
 def answers_from_cells(cells: DataFrame, *keys: str) -> DataFrame:
     """question, group_key, name, value per answer, from aggregated cells."""
     q = F.col("question")

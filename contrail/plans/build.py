@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from contrail.operators.observations import zone_run_status
 from contrail.operators.positions import quarantine_summary, quarantined
 from contrail.functions.calendar import run_date
 from contrail.plans.snapshots import read_snapshots, write_snapshots
+from contrail.schemas import OBSERVATIONS
 
 
 def _replace_days(df: DataFrame, path: str) -> None:
@@ -31,30 +34,36 @@ def build_and_store(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     dates (quarantine, status) present in its input:
 
     - ``quarantine/``: invalid position records with the first rule they break;
-    - ``observations/``: the enriched observations, partitioned by zone,
-      snapshot date and run (a rerun of a run replaces only that run);
-    - ``zone_status/``: stored, empty or failed per run and polled zone,
-      counted from the stored observations.
+    - ``built/``: the enriched observations of this build, in a few large files;
+    - ``observations/``: the history, partitioned by zone, snapshot date and run,
+      written from those files (a rerun of a run replaces only that run);
+    - ``zone_status/``: stored, empty or failed per run and polled zone.
 
-    Returns one row of counts: records quarantined, detail documents and how
-    many of them could not be parsed, observations stored, zones failed.
+    Returns the observations of this build.
     """
     landed = Landed(spark, root)
     t = landed.tables
     _replace_days(
         quarantined(t.positions).withColumn("run_date", run_date(F.col("run_id"))), f"{out_dir}/quarantine"
     )
-    history_path = f"{out_dir}/observations"
-    write_snapshots(landed.observations(), history_path, t.positions.select("run_id"))
-    stored = read_snapshots(spark, history_path)
-    status = zone_run_status(stored, t.positions, t.fetch_errors, landed.zones())
+    built_path = f"{out_dir}/built/{uuid.uuid4().hex[:12]}"
+    landed.observations().write.parquet(built_path)
+    built = spark.read.schema(OBSERVATIONS).parquet(built_path)
+    write_snapshots(built, f"{out_dir}/observations", t.positions.select("run_id"))
+    status = zone_run_status(built, t.positions, t.fetch_errors, landed.zones())
     _replace_days(status.withColumn("run_date", run_date(F.col("run_id"))), f"{out_dir}/zone_status")
-    written = spark.read.parquet(f"{out_dir}/zone_status")
+    return built
+
+
+def build_summary(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """One row of counts on the stored build: records quarantined, detail documents
+    and how many of them could not be parsed, observations stored, zones failed."""
+    t = Landed(spark, root).tables
     health = payload_health(t.flight_details)
     return spark.range(1).select(
         quarantine_summary(t.positions).select(F.coalesce(F.sum("n_records"), F.lit(0))).scalar().alias("n_quarantined"),
         health.select("n_documents").scalar().alias("n_documents"),
         health.select("n_unparsable").scalar().alias("n_unparsable"),
-        stored.select(F.count(F.lit(1))).scalar().alias("n_observations"),
-        written.select(F.count_if(F.col("status") == "failed")).scalar().alias("n_failed_zones"),
+        read_snapshots(spark, f"{out_dir}/observations").select(F.count(F.lit(1))).scalar().alias("n_observations"),
+        spark.read.parquet(f"{out_dir}/zone_status").select(F.count_if(F.col("status") == "failed")).scalar().alias("n_failed_zones"),
     )

@@ -1,8 +1,10 @@
-"""Upserted state tables: current flight state and hourly zone traffic.
+"""Tables of counts that streams keep current: rows are added, and can be taken back.
 
-Both tables are partitioned so that an update rewrites only the partitions
-its keys fall in. Merges are idempotent: replaying a micro-batch leaves the
-tables as they were.
+A table holds one row for each key with the sums of its signed counts, in parts.
+An update writes the parts that it touches anew, under the number of its batch,
+beside the earlier version. So a batch that stops half-way loses nothing, one
+that is repeated changes nothing, and the order of additions and retractions
+doesn't matter. A table belongs to one stream checkpoint, whose batches number it.
 """
 
 from __future__ import annotations
@@ -10,108 +12,81 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.observations import LATEST_STATE_COLUMNS, latest_state_order
+from contrail.operators.changes import sign
+from contrail.operators.observations import LATEST_STATE_COLUMNS, latest_flight_state
 from contrail.sources.tables import table_exists
 
-# Flight state is spread over this many partitions by a hash of flight_id; an
-# update rewrites only the partitions of the flights it touches.
-STATE_BUCKETS = 64
+#: Flights are spread over this many parts by a hash of their id.
+FLIGHT_PARTS = 64
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("flight_id"), F.lit(STATE_BUCKETS)).cast("int")
+def _versions(spark: SparkSession, path: str, before: int | None = None) -> dict[str, int]:
+    """The newest version of each part, or the newest before a given one."""
+    if not table_exists(spark, path):
+        return {}
+    stored = spark.read.parquet(path).select("part", "version").distinct()
+    stored = stored if before is None else stored.where(F.col("version") < before)
+    return {r["part"]: r["version"] for r in stored.groupBy("part").agg(F.max("version").alias("version")).collect()}
 
 
-def _overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
+def _current(spark: SparkSession, path: str, versions: dict[str, int]) -> DataFrame:
+    """The given versions; the filter is on folders, so no other version is read."""
+    wanted = [F.struct(F.lit(part).alias("part"), F.lit(version).alias("version")) for part, version in versions.items()]
+    return spark.read.parquet(path).where(F.struct("part", F.col("version").cast("int").alias("version")).isin(*wanted))
+
+
+def add_counts(spark: SparkSession, update: DataFrame, sums: list[str], path: str, version: int) -> None:
+    """Add the ``sums`` columns of ``update`` to the table at ``path``; its ``part`` and other columns are the key.
+
+    ``version`` must grow from one update to the next. A key whose counts fall to
+    0 stays, so that the part has a row. Parts are a bounded number of buckets or days.
+    """
+    keys = [c for c in update.columns if c not in sums]
+    versions = _versions(spark, path, version)
+    if versions:
+        touched = {r["part"] for r in update.select("part").distinct().collect()}
+        kept = {part: v for part, v in versions.items() if part in touched}
+        if kept:
+            update = update.unionByName(_current(spark, path, kept).drop("version"))
+    merged = update.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums)).withColumn("version", F.lit(version))
     (
-        df.write.mode("overwrite")
+        merged.hint("rebalance", "part")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        .partitionBy("part", "version")
         .parquet(path)
     )
 
 
-def flight_states(observations: DataFrame) -> DataFrame:
-    """Per flight: its newest row and the set of its record seqs."""
-    newest = F.min_by(F.struct(*LATEST_STATE_COLUMNS), latest_state_order())
-    return observations.groupBy("flight_id").agg(
-        newest.alias("s"), F.array_sort(F.collect_set("seq")).alias("seqs")
-    )
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` as its latest update left it."""
+    return _current(spark, path, _versions(spark, path)).drop("version")
 
 
-def _current_state(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """Each bucket in its newest version, or its newest one before a given version."""
-    state = spark.read.parquet(path)
-    if before is not None:
-        state = state.where(F.col("version") < before)
-    newest = state.groupBy("bucket").agg(F.max("version").alias("version"))
-    return state.join(newest, ["bucket", "version"], "left_semi")
+def update_flight_state(spark: SparkSession, changes: DataFrame, path: str, version: int) -> None:
+    """Keep each flight's observations; a flight is seen in a few dozen polls at most."""
+    part = F.concat(F.lit("p"), F.pmod(F.xxhash64("flight_id"), F.lit(FLIGHT_PARTS)).cast("string"))
+    rows = changes.groupBy(part.alias("part"), "flight_id", *LATEST_STATE_COLUMNS).agg(F.sum(sign()).alias("n"))
+    add_counts(spark, rows, ["n"], path, version)
 
 
-def upsert_flight_state(spark: SparkSession, update: DataFrame, state_path: str, version: int) -> None:
-    """Merge ``update``, rows of (flight_id, s, seqs), into the state table at ``state_path``.
+def read_flight_state(spark: SparkSession, path: str) -> DataFrame:
+    """One row per flight from its newest observation, with its record count."""
+    return latest_flight_state(read_counts(spark, path).where("n > 0"))
 
-    The newest row wins by (observed_at, seq, smallest zone), so an older row
-    never replaces a newer one; seqs are kept as a set, so a record seen again
-    is not counted twice. The touched hash buckets are written whole as a new
-    ``version``, which must grow from one upsert to the next. Earlier versions
-    stay as they are: a write that stops half-way loses nothing, and repeating
-    it starts from the same state again.
-    """
-    update = update.select("flight_id", "s", "seqs", _bucket().alias("bucket"))
-    if table_exists(spark, state_path):
-        touched = update.select("bucket").distinct()
-        current = _current_state(spark, state_path, version).join(touched, "bucket", "left_semi")
-        both = current.select("flight_id", "s", "seqs", "bucket").unionByName(update)
-        order = F.struct(
-            (-F.unix_micros("s.observed_at")).alias("t"), (-F.col("s.seq")).alias("q"), F.col("s.zone_name").alias("z")
-        )
-        update = both.groupBy("bucket", "flight_id").agg(
-            F.min_by("s", order).alias("s"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("seqs")))).alias("seqs")
-        )
-    merged = update.select("flight_id", "s", "seqs", "bucket", F.lit(version).cast("long").alias("version"))
-    _overwrite(merged.hint("rebalance", "bucket"), state_path, "bucket", "version")
-
-
-def read_flight_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The flight state table in the latest_flight_state shape."""
-    return _current_state(spark, state_path).select(
-        "flight_id", *[F.col(f"s.{c}").alias(c) for c in LATEST_STATE_COLUMNS], F.size("seqs").cast("long").alias("n_records")
-    )
 
-
-def _hour_cells(observations: DataFrame) -> DataFrame:
-    """Per zone, hour and flight: rows and airborne rows."""
-    return observations.groupBy(
-        "zone_name",
-        F.to_date("observed_at").alias("day"),
-        F.date_trunc("hour", "observed_at").alias("hour_start"),
-        "flight_id",
-    ).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("on_ground") == 0).alias("n_airborne"))
-
-
-def update_zone_traffic(spark: SparkSession, observations: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Add a batch to the hourly traffic table, rewriting only the days it touches.
-
-    The batch's per-flight hour cells are stored under their own batch folder
-    (a replay overwrites the same folder); each touched day is then
-    recomputed, all zones at once, from every cell stored for that day.
-    """
-    cells_path, traffic_path = f"{out_dir}/cells", f"{out_dir}/traffic"
-    cells = _hour_cells(observations).withColumn("batch", F.lit(batch_id))
-    _overwrite(cells, cells_path, "day", "batch")
-    touched = cells.select("day").distinct()
-    stored = spark.read.parquet(cells_path).join(touched, "day", "left_semi")
-    windows = stored.groupBy("day", "zone_name", "hour_start").agg(
-        F.sum("n").alias("n_records"),
-        F.count_distinct("flight_id").alias("n_flights"),
-        F.sum("n_airborne").alias("n_airborne"),
-    )
-    _overwrite(windows, traffic_path, "day")
+def update_zone_traffic(spark: SparkSession, changes: DataFrame, path: str, version: int) -> None:
+    """Keep the rows and airborne rows of each flight per zone and hour."""
+    airborne = F.when(F.col("on_ground") == 0, sign()).otherwise(0)
+    cells = changes.groupBy(
+        F.date_format("observed_at", "'d'yyyy-MM-dd").alias("part"), "zone_name",
+        F.date_trunc("hour", "observed_at").alias("hour_start"), "flight_id",
+    ).agg(F.sum(sign()).alias("n"), F.sum(airborne).alias("n_airborne"))
+    add_counts(spark, cells, ["n", "n_airborne"], path, version)
 
 
-def read_zone_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The hourly zone traffic table."""
-    return spark.read.parquet(f"{out_dir}/traffic").select(
-        "zone_name", "hour_start", "n_records", "n_flights", "n_airborne"
+def read_zone_traffic(spark: SparkSession, path: str) -> DataFrame:
+    """Observations, distinct flights and airborne rows per zone and UTC hour."""
+    return read_counts(spark, path).where("n > 0").groupBy("zone_name", "hour_start").agg(
+        F.sum("n").alias("n_records"), F.count_distinct("flight_id").alias("n_flights"), F.sum("n_airborne").alias("n_airborne")
     )

@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail import schemas
@@ -53,6 +54,39 @@ def test_run_that_moves_to_another_day_or_empties_leaves_nothing_behind(spark, t
     assert stored() == {("b", 6, late)}
 
 
+def test_merged_files_keep_every_row_and_later_runs_still_replace_theirs(spark, tmp_root):
+    path = os.path.join(tmp_root, "history")
+    days = [dt.datetime(2025, 3, d, 1) for d in range(1, 21)] + [dt.datetime(2025, 4, 1)]
+    rows = [_observation(f"r{i}", 10 * i + j, zone, when) for i, when in enumerate(days) for j, zone in enumerate(("asia", "europe"))]
+    write = lambda rows: snapshots.write_snapshots(spark.createDataFrame(rows, schemas.OBSERVATIONS), path)
+    stored = lambda: sorted(tuple(r)[:14] for r in snapshots.read_snapshots(spark, path).collect())
+    write(rows)
+    write(rows[:2])
+    counts = {tuple(r) for r in snapshots.compact_history(spark, path).collect()}
+    assert counts == {(zone, 2025, m, n, n, n, 1) for zone in ("asia", "europe") for m, n in ((3, 20), (4, 1))}
+    assert stored() == sorted(rows)
+    again = {tuple(r) for r in snapshots.compact_history(spark, path).collect()}
+    assert again == {(*r[:5], 1, 1) for r in counts} and stored() == sorted(rows)
+    changed = _observation("r3", 30, "asia", days[3], flight="other")
+    write([changed])
+    assert stored() == sorted([r for r in rows if r[0] != "r3"] + [changed])
+
+
+def test_a_write_that_stops_changes_nothing(spark, tmp_root, monkeypatch):
+    path, when = os.path.join(tmp_root, "history"), dt.datetime(2025, 3, 5)
+    table = lambda flight: spark.createDataFrame([_observation("a", 1, "europe", when, flight)], schemas.OBSERVATIONS)
+    flights = lambda: [r.flight_id for r in snapshots.read_snapshots(spark, path).collect()]
+    snapshots.write_snapshots(table("old"), path)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(snapshots, "_commit", lambda *args: 1 / 0)
+        for job in (lambda: snapshots.write_snapshots(table("new"), path), lambda: snapshots.compact_history(spark, path)):
+            with pytest.raises(ZeroDivisionError):
+                job()
+            assert flights() == ["old"]
+    snapshots.write_snapshots(table("new"), path)
+    assert flights() == ["new"]
+
+
 def test_history_round_trip_keeps_rows(spark, data_dir, tmp_root):
     observations = Landed(spark, f"{data_dir}/sf0.001").observations()
     path = os.path.join(tmp_root, "history")
@@ -107,13 +141,15 @@ def test_month_is_taken_from_folders_not_row_times(spark):
 
 
 def test_build_and_store_writes_every_output(spark, data_dir, tmp_root):
-    from contrail.plans.build import build_and_store
+    from contrail.plans.build import build_and_store, build_summary
     from contrail.operators.positions import quarantine_summary
 
     root = f"{data_dir}/odd"
     out = os.path.join(tmp_root, "build")
-    summary = build_and_store(spark, root, out).first()
+    built = build_and_store(spark, root, out)
+    summary = build_summary(spark, root, out).first()
     landed = Landed(spark, root)
+    assert built.count() == summary.n_observations
     assert summary.n_observations == landed.observations().count()
     assert summary.n_quarantined == sum(r.n_records for r in quarantine_summary(landed.tables.positions).collect())
     assert 0 < summary.n_unparsable < summary.n_documents

@@ -3,12 +3,17 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from contrail import jobs
 from contrail.landed import Landed
-from contrail.operators.observations import latest_flight_state, zone_hourly_traffic
+from contrail.operators.changes import observation_changes
+from contrail.operators.history import feed_history
+from contrail.operators.observations import build_observations, latest_flight_state, zone_hourly_traffic
+from contrail.operators.questions import answers
 from contrail.plans import snapshots
 from contrail.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
 from contrail.streaming import ingest, refresh, state
@@ -31,6 +36,12 @@ def _copy_into(spark, src_folder, landing_dir, name):
     spark.read.parquet(src_folder).coalesce(1).write.parquet(os.path.join(landing_dir, name))
 
 
+def _ingest(spark, landing, handler, checkpoint, files_per_batch=1):
+    schema = spark.read.parquet(landing + "/*").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
+    ingest.start_ingest(spark, stream.parquet(landing), handler, checkpoint).awaitTermination()
+
+
 def test_ingest_in_batches_with_restart_equals_batch_build(spark, data_dir, tmp_root):
     root = f"{data_dir}/sf0.001"
     d = Landed(spark, root)
@@ -40,76 +51,104 @@ def test_ingest_in_batches_with_restart_equals_batch_build(spark, data_dir, tmp_
     out = os.path.join(tmp_root, "out")
     checkpoint = os.path.join(tmp_root, "checkpoint")
     handler = ingest.IncrementalIngest(t.flight_details, d.zones(), d.airline_names(), d.airports(), t.fetch_errors, out)
+    streams = os.path.join(tmp_root, "traffic"), os.path.join(tmp_root, "state"), os.path.join(tmp_root, "answers")
+
+    def follow():
+        """Bring the three streams over the history up to date."""
+        for folder, update in zip(streams, (state.update_zone_traffic, state.update_flight_state, refresh.month_answers(2025, 12))):
+            refresh.start_on_history(spark, handler.history_path, update, folder, max_writes=1).awaitTermination()
 
     # First session: two landed files, one per micro-batch.
     for i in (0, 1):
         _copy_into(spark, parts[i], landing, f"drop-{i}")
-    stream = spark.readStream.schema(t.positions.schema).option("maxFilesPerTrigger", 1) \
-        .option("recursiveFileLookup", True).parquet(landing)
-    ingest.start_ingest(spark, stream, handler, checkpoint).awaitTermination()
+    _ingest(spark, landing, handler, checkpoint)
+    follow()
 
-    # Restart after a stop: the third file lands; nothing is re-ingested twice.
+    # Restart after a stop: the third file lands, with late records of earlier runs, and small files were merged.
+    snapshots.compact_history(spark, handler.history_path)
     _copy_into(spark, parts[2], landing, "drop-2")
-    stream = spark.readStream.schema(t.positions.schema).option("maxFilesPerTrigger", 1) \
-        .option("recursiveFileLookup", True).parquet(landing)
-    ingest.start_ingest(spark, stream, handler, checkpoint).awaitTermination()
+    _ingest(spark, landing, handler, checkpoint)
+    follow()
 
     actual = snapshots.read_snapshots(spark, handler.history_path).select(*OBSERVATION_COLUMNS).collect()
-    expected = d.observations().collect()
-    assert_same_rows(actual, expected)
-
-
-def test_streams_over_history_equal_batch_results(spark, data_dir, tmp_root):
-    root = f"{data_dir}/sf0.001"
-    observations = Landed(spark, root).observations()
-    history = os.path.join(tmp_root, "history")
-    snapshots.write_snapshots(observations, history)
-
-    traffic_dir = os.path.join(tmp_root, "traffic")
-    stream = refresh.history_stream(spark, snapshots.rows_path(history), max_files=200)
-    refresh.start_zone_traffic(spark, stream, traffic_dir, os.path.join(tmp_root, "ck1")).awaitTermination()
-    assert_same_rows(state.read_zone_traffic(spark, traffic_dir).collect(),
-                     zone_hourly_traffic(observations).collect())
-
-    state_path = os.path.join(tmp_root, "state")
-    stream = refresh.history_stream(spark, snapshots.rows_path(history), max_files=300)
-    refresh.start_flight_state(spark, stream, state_path, os.path.join(tmp_root, "ck2")).awaitTermination()
-    assert_same_rows(state.read_flight_state(spark, state_path).collect(),
-                     latest_flight_state(observations).collect())
-
-
-def test_flight_state_survives_a_write_that_stopped(spark, tmp_root):
-    # made-up observations: a newer row, an older one, then the same batch again
-    row = lambda seq, minute: ("r", seq, "europe", "f", 0, dt.datetime(2025, 3, 5, 10, minute), *[None] * 8)
-    path = os.path.join(tmp_root, "state")
-    upsert = lambda version, *rows: state.upsert_flight_state(
-        spark, state.flight_states(spark.createDataFrame(rows, OBSERVATIONS)), path, version
-    )
-    current = lambda: [(r.seq, r.n_records) for r in state.read_flight_state(spark, path).collect()]
-    upsert(0, row(2, 30))
-    upsert(1, row(1, 10))
-    assert current() == [(2, 2)]
-    upsert(1, row(1, 10))
-    assert current() == [(2, 2)]
-    # had version 1 been lost half-way, version 0 would still be whole
-    assert [r.s.seq for r in spark.read.parquet(path).where("version = 0").collect()] == [2]
-
-
-def test_month_refresh_equals_batch_answers(spark, data_dir, tmp_root):
-    from contrail.operators.history import feed_history
-    from contrail.operators.questions import answers
-
-    root = f"{data_dir}/sf0.001"
-    observations = Landed(spark, root).observations()
-    history = os.path.join(tmp_root, "history")
-    snapshots.write_snapshots(observations, history)
-    answers_path = os.path.join(tmp_root, "answers")
-    stream = refresh.history_stream(spark, snapshots.rows_path(history), max_files=250)
-    refresh.start_month_refresh(spark, stream, 2025, 12, answers_path, os.path.join(tmp_root, "ck")).awaitTermination()
-    month = feed_history(observations).where((F.col("year") == 2025) & (F.col("month_name") == "December"))
-    assert_same_rows(spark.read.parquet(answers_path).collect(), answers(month).collect())
+    observations = d.observations().cache()
+    assert_same_rows(actual, observations.collect())
+    assert_same_rows(ingest.read_status(spark, handler.status_path).collect(), jobs.zone_run_status(spark, root).collect())
+    assert_same_rows(state.read_zone_traffic(spark, f"{streams[0]}/table").collect(), zone_hourly_traffic(observations).collect())
+    assert_same_rows(state.read_flight_state(spark, f"{streams[1]}/table").collect(), latest_flight_state(observations).collect())
+    december = feed_history(observations).where((F.col("year") == 2025) & (F.col("month_name") == "December"))
+    assert_same_rows(refresh.read_month_answers(spark, streams[2]).collect(), answers(december).collect())
+
+
+# Made-up records: flight f is polled again in its run, and the first of its records lands last.
+LANDED = [
+    # seq, flight, minute of contact, latitude, longitude, landing day
+    (5, "f", 10, 50.0, 10.0, 1), (5, "f", 10, 50.0, 10.0, 2), (4, "f", 8, 50.0, 10.0, 2), (3, "f", 6, -80.0, 10.0, 4),
+    (7, "g", 12, 50.0, 12.0, 1), (9, "h", 14, 50.0, 12.0, 3), (2, "h", 14, None, 12.0, 4), (6, "i", 12, 51.0, 12.0, 4),
+]
+
+
+@pytest.fixture(scope="module")
+def late_records(spark, data_dir):
+    """The made-up records in the shape of the positions table, with the lookups of the sample tables."""
+    d = Landed(spark, f"{data_dir}/sf0.001")
+    rows = []
+    for seq, flight, minute, latitude, longitude, day in LANDED:
+        epoch = int(dt.datetime(2025, 11, 1, 10, minute, tzinfo=dt.timezone.utc).timestamp())
+        known = {"run_id": "sched_20251101T0955", "seq": seq, "id": flight, "time": epoch, "on_ground": 0, "latitude": latitude,
+                 "longitude": longitude, "landed_at": dt.datetime(2025, 11, day, 12)}
+        rows.append(tuple(known.get(name) for name in d.tables.positions.columns))
+    positions = spark.createDataFrame(rows, d.tables.positions.schema)
+    return positions, (d.details(), d.zones(), d.airline_names(), d.airports())
+
+
+def _check_changes(positions, lookups):
+    """Each date's changes are the difference between the builds before and after it."""
+    rows = lambda df: sorted(map(str, df.select(*OBSERVATION_COLUMNS).collect()))
+    log = observation_changes(positions, *lookups).cache()
+    before = []
+    for (day,) in positions.select(F.to_date("landed_at")).distinct().orderBy(F.to_date("landed_at")).collect():
+        after = rows(build_observations(positions.where(F.to_date("landed_at") <= day), *lookups))
+        own = log.where(F.col("batch_date") == day)
+        assert rows(own.where("change = 'add'")) == sorted(set(after) - set(before))
+        assert rows(own.where("change = 'retract'")) == sorted(set(before) - set(after))
+        before = after
+
+
+def test_changes_of_late_records(late_records):
+    _check_changes(*late_records)
+
+
+def test_changes_of_landed_days(spark, data_dir):
+    d = Landed(spark, f"{data_dir}/odd")
+    november = d.tables.positions.where("run_id < 'sched_20251103' and run_id > 'sched'")
+    _check_changes(november.cache(), (d.details().cache(), d.zones(), d.airline_names(), d.airports()))
+
+
+def test_streams_follow_changes_in_any_order_and_after_a_restart(spark, late_records, tmp_root):
+    positions, lookups = late_records
+    log, out = os.path.join(tmp_root, "log"), os.path.join(tmp_root, "state")
+    changes = observation_changes(positions, *lookups).cache()
+    for day in (4, 1, 3, 2):
+        changes.where(F.dayofmonth("batch_date") == day).coalesce(1).write.mode("append").partitionBy("batch_date").parquet(log)
+        refresh.start(refresh.change_stream(spark, log, max_files=1), state.update_flight_state, out).awaitTermination()
+    expected = latest_flight_state(build_observations(positions, *lookups)).collect()
+    assert_same_rows(state.read_flight_state(spark, f"{out}/table").collect(), expected)
+
+
+def test_counts_survive_a_batch_that_stopped(spark, tmp_root):
+    path = os.path.join(tmp_root, "counts")
+    add = lambda version, *rows: state.add_counts(spark, spark.createDataFrame(rows, "part string, k int, n long"), ["n"], path, version)
+    counts = lambda: {(r.part, r.k): r.n for r in state.read_counts(spark, path).collect()}
+    add(0, ("a", 1, 2), ("b", 1, 1))
+    add(1, ("a", 1, -2), ("a", 2, 5))
+    assert counts() == {("a", 1): 0, ("a", 2): 5, ("b", 1): 1}
+    add(1, ("a", 1, -2), ("a", 2, 5))  # the same batch again
+    assert counts() == {("a", 1): 0, ("a", 2): 5, ("b", 1): 1}
 
 
 def test_registered_incremental_jobs_run(spark, data_dir):
-    rows = jobs.incremental_ingest(spark, f"{data_dir}/sf0.001").count()
-    assert rows == Landed(spark, f"{data_dir}/sf0.001").observations().count()
+    root = f"{data_dir}/sf0.001"
+    assert jobs.incremental_ingest(spark, root).count() == Landed(spark, root).observations().count()
+    assert_same_rows(jobs.zone_traffic_stream(spark, root).collect(), jobs.zone_hourly_traffic(spark, root).collect())
+    assert_same_rows(jobs.flight_state_stream(spark, root).collect(), jobs.latest_flight_state(spark, root).collect())
