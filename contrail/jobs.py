@@ -21,6 +21,7 @@ from contrail.operators import (
     dimensions, enrich, history, models, network, observations, positions, questions, traffic,
 )
 from contrail.operators.changes import CHANGE_SCHEMA
+from contrail.operators.details import route_codes
 from contrail.operators.details import scan_details as _scan_details
 from contrail.plans import build, reports, snapshots
 from contrail.schemas import OBSERVATION_COLUMNS
@@ -234,6 +235,11 @@ def regional_by_airline(spark: SparkSession, root: str) -> DataFrame:
     return questions.regional_by_airline(Landed(spark, root).history_lines())
 
 
+def top_regional_airline_airborne(spark: SparkSession, root: str) -> DataFrame:
+    """Question 2 over airborne observations only."""
+    return questions.top_regional_airline(Landed(spark, root).history_lines(), airborne_only=True)
+
+
 def top_regional_airline(spark: SparkSession, root: str) -> DataFrame:
     """Question 2: per continent, the airline or airlines with the most regional observations."""
     return questions.top_regional_airline(Landed(spark, root).history_lines())
@@ -351,6 +357,25 @@ def delay_by_airline(spark: SparkSession, root: str) -> DataFrame:
     return traffic.delay_by_airline(d.tables.positions, d.details(), d.airline_names())
 
 
+def peak_flights_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """The most flights each airline had in progress at the same moment, and when."""
+    d = Landed(spark, root)
+    flights = traffic.flight_times(d.tables.positions, d.details())
+    return traffic.peak_flights_in_progress(enrich.join_airline(flights, d.airline_names()))
+
+
+def complete_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid record with blank or unknown airport codes filled from its flight's detail documents."""
+    d = Landed(spark, root)
+    t = d.tables
+    codes = route_codes(t.flight_details, t.airports)
+    routed = enrich.with_completed_routes(positions.scan_positions(t.positions), codes, t.airports)
+    return enrich.with_route_distance(enrich.join_route_airports(routed, d.airports())).select(
+        "seq", "flight_id", "origin_airport_iata", "destination_airport_iata", "origin_filled", "destination_filled",
+        "origin_continent", "destination_continent", "distance_km",
+    )
+
+
 def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
     """First and last sighting, counts and top altitude per flight."""
     return traffic.flight_tracks(Landed(spark, root).tables.positions)
@@ -391,11 +416,20 @@ def export_legacy_csv(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def import_history(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
-    """Clean the earlier version's CSV files under ``root``/Flights and store them by month; return them."""
+def import_history(
+    spark: SparkSession, root: str, year: int | None = None, month: int | None = None, out: str | None = None
+) -> DataFrame:
+    """Clean the earlier version's CSV files under ``root``/Flights and store them by month; return them.
+
+    ``out`` names the store, by default a new one. Importing files again
+    replaces their months. An empty flight or zone name is NULL.
+    """
     use_utc(spark)
-    out = fresh_dir(spark, "history")
-    snapshots.store_history(history.clean_snapshot_rows(snapshots.read_snapshot_files(spark, root, year, month)), out)
+    out = out or fresh_dir(spark, "history")
+    cleaned = history.clean_snapshot_rows(snapshots.read_snapshot_files(spark, root, year, month))
+    for name in ("flight_id", "zone_name"):
+        cleaned = cleaned.withColumn(name, F.nullif(name, F.lit("")))
+    snapshots.store_history(cleaned, out)
     return snapshots.read_history(spark, out)
 
 
@@ -443,6 +477,11 @@ def backfill_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.backfill_reports(spark, Landed(spark, root).history_lines(), fresh_dir(spark, "backfill"))
 
 
+def extract_and_report(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the observations, then answer the five questions for every month over old and new history."""
+    return build.extract_and_report(spark, root, fresh_dir(spark, "scheduled"))
+
+
 # --- incremental jobs ---------------------------------------------------------
 # Each runs its stream to the end of the available input, then returns the
 # table it maintains. Progress lives in a checkpoint folder beside the output.

@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from contrail.schemas import DETAIL_DOCUMENTS
+from contrail.schemas import DETAIL_DOCUMENTS, ROUTE_DOCUMENTS
+
+
+def _listed(schema: ArrayType) -> Column:
+    """The payload read as the first item of a list with an empty second one.
+
+    Text after the object is then an error, or leaves the list without its second item.
+    """
+    return F.from_json(F.concat(F.lit("["), "payload", F.lit(",{}]")), schema)
+
+
+def _typed(value: Column, name: str, kind: str) -> Column:
+    return F.when(F.schema_of_variant(value) == name, F.try_variant_get(value, "$", kind))
+
+
+def _text(value: Column) -> Column:
+    return _typed(value, "STRING", "string")
 
 
 def parse_details(documents: DataFrame) -> DataFrame:
@@ -15,18 +32,15 @@ def parse_details(documents: DataFrame) -> DataFrame:
     payload, is NULL; such rows are kept. ``payload_ok`` tells whether the
     payload is one whole JSON object.
     """
-    # read as the only item of a list, so that text after the object is an error too
-    listed = F.concat(F.lit("["), "payload", F.lit("]"))
-    parsed = documents.select("run_id", "flight_id", "fetched_at", F.from_json(listed, DETAIL_DOCUMENTS).alias("docs"))
+    parsed = documents.select("run_id", "flight_id", "fetched_at", _listed(DETAIL_DOCUMENTS).alias("docs"))
     doc = F.get("docs", F.lit(0))
-    typed = lambda value, name, kind: F.when(F.schema_of_variant(value) == name, F.try_variant_get(value, "$", kind))
-    text = lambda value: typed(value, "STRING", "string")
+    typed, text = _typed, _text
     whole = lambda value: typed(value, "BIGINT", "bigint")
     return parsed.select(
         "run_id",
         "flight_id",
         "fetched_at",
-        F.coalesce((F.size("docs") == 1) & doc.isNotNull(), F.lit(False)).alias("payload_ok"),
+        F.coalesce((F.size("docs") == 2) & doc.isNotNull(), F.lit(False)).alias("payload_ok"),
         whole(doc["time"]["real"]["departure"]).alias("departure_epoch"),
         whole(doc["time"]["real"]["arrival"]).alias("arrival_epoch"),
         whole(doc["time"]["scheduled"]["departure"]).alias("sched_departure_epoch"),
@@ -69,3 +83,21 @@ def latest_per_flight(details: DataFrame, *required: str) -> DataFrame:
     fields = [c for c in details.columns if c not in ("flight_id",)]
     best = F.max_by(F.struct(*fields), F.struct("fetched_at", "run_id"))
     return having.groupBy("flight_id").agg(best.alias("best")).select("flight_id", "best.*")
+
+
+def route_codes(flight_details: DataFrame, airports: DataFrame) -> DataFrame:
+    """(flight_id, origin_code, destination_code): the newest known airport codes in each flight's documents.
+
+    Each side is taken on its own, from the document fetched last among those
+    with a code that ``airports`` (iata) has. Unparsable documents hold none.
+    """
+    parsed = flight_details.select("run_id", "flight_id", "fetched_at", _listed(ROUTE_DOCUMENTS).alias("docs"))
+    whole = parsed.where(F.size("docs") == 2).withColumn("route", F.col("docs")[0]["airport"])
+    found = whole.select("run_id", "flight_id", "fetched_at", *(_text(F.col("route")[s]["code"]["iata"]).alias(s) for s in ("origin", "destination")))
+    codes = found.select(
+        "flight_id", F.struct("fetched_at", "run_id").alias("document"),
+        F.inline(F.array(*(F.struct(F.lit(s).alias("side"), F.col(s).alias("iata")) for s in ("origin", "destination")))),
+    )
+    known = codes.join(airports.select("iata"), "iata", "left_semi")
+    newest = lambda side: F.max_by("iata", F.when(F.col("side") == side, F.struct("document", "iata"))).alias(f"{side}_code")
+    return known.groupBy("flight_id").agg(newest("origin"), newest("destination"))

@@ -89,3 +89,19 @@ def with_direct_distance(records: DataFrame) -> DataFrame:
         F.col("destination_latitude"), F.col("destination_longitude"),
     )
     return records.withColumn("direct_km", direct).withColumn("detour_km", F.col("distance_km") - F.col("direct_km"))
+
+
+def with_completed_routes(records: DataFrame, codes: DataFrame, airports: DataFrame) -> DataFrame:
+    """Records with blank or unknown airport codes filled in; ``origin_filled`` and ``destination_filled`` tell where.
+
+    ``codes`` holds the known codes of each flight's detail documents (see
+    ``route_codes``). A code that ``airports`` (iata) has never changes; one that
+    neither the record nor a document knows becomes NULL.
+    """
+    rows = records.join(codes, "flight_id", "left")
+    for side in ("origin", "destination"):
+        own, filled = f"{side}_airport_iata", f"{side}_code"
+        known = airports.select(F.col("iata").alias(own), F.lit(True).alias("_known")).dropDuplicates([own])
+        rows = rows.join(known, own, "left").withColumn(f"{side}_filled", F.col("_known").isNull() & F.col(filled).isNotNull())
+        rows = rows.withColumn(own, F.when(F.col("_known"), F.col(own)).otherwise(F.col(filled))).drop("_known", filled)
+    return rows

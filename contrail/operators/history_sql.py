@@ -73,6 +73,16 @@ SELECT continent, airline, n, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank = 1
 """
 
+TOP_REGIONAL_AIRLINE_AIRBORNE_SQL = _WITH_CLEAN + """
+, counts AS (
+  SELECT origin_continent AS continent, airline, COUNT(airline) AS n FROM clean
+  WHERE on_ground = 0 AND origin_continent IS NOT NULL AND origin_continent = destination_continent
+  GROUP BY origin_continent, airline)
+SELECT continent, airline, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, RANK() OVER (PARTITION BY continent ORDER BY n DESC) AS rank FROM counts)
+WHERE rank = 1
+"""
+
 TIME_GAP_COUNTS_SQL = _WITH_CLEAN + """
 SELECT CAST(epoch(departed_at) - epoch(arrived_at) AS BIGINT) AS gap_s, COUNT(*) AS n
 FROM clean WHERE on_ground = 0 GROUP BY 1
@@ -144,7 +154,8 @@ FROM months m LEFT JOIN best b
 """
 
 # The six kinds of monthly answer for every month of the history.
-BACKFILL_REPORTS_SQL = _WITH_CLEAN + """
+# Every month's answers over the rows of a view named clean.
+MONTHLY_ANSWERS_SQL = """
 , airline AS (
   SELECT year, month_name, airline, COUNT(*) AS n FROM clean
   WHERE on_ground = 0 AND airline IS NOT NULL GROUP BY ALL),
@@ -178,6 +189,8 @@ FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY year, month_name ORDER BY n DESC
 WHERE r = 1
 """
 
+BACKFILL_REPORTS_SQL = _WITH_CLEAN + MONTHLY_ANSWERS_SQL
+
 _LATEST_MONTH = """
 , latest AS (
   SELECT year, month_name FROM clean

@@ -5,6 +5,8 @@ records, latest detail document, airline directory, airport lookup and the
 enriched observations. Timestamps are naive UTC.
 """
 
+from contrail.operators.history_sql import CLEAN_SNAPSHOT_ROWS_SQL, MONTHLY_ANSWERS_SQL
+
 VALID_SQL = """
 valid AS (
   SELECT * FROM positions
@@ -380,8 +382,6 @@ SELECT *, n / SUM(n) OVER (PARTITION BY year, month, zone_name) AS share FROM co
 
 
 def _history_sql() -> str:
-    from contrail.operators.history_sql import CLEAN_SNAPSHOT_ROWS_SQL
-
     tokens = "('', 'nan', 'NaN', 'None', 'N/A', 'NA', 'NULL', 'null')"
     return LANDED_CTES + f"""
 , clean AS ({CLEAN_SNAPSHOT_ROWS_SQL}),
@@ -415,6 +415,47 @@ SELECT zone_name, year, month_name, day,
 FROM history GROUP BY 1, 2, 3, 4
 """
 
+EXTRACT_AND_REPORT_SQL = f"WITH clean AS ({UNION_SNAPSHOTS_SQL})" + MONTHLY_ANSWERS_SQL
+
+PEAK_FLIGHTS_IN_PROGRESS_SQL = LANDED_CTES + """
+, seen AS (
+  SELECT flight_id, arg_min(airline_icao, seq) AS icao, MIN(epoch(observed_at)) FILTER (WHERE on_ground = 0) AS first_seen,
+    MAX(epoch(observed_at)) FILTER (WHERE on_ground = 0) AS last_seen FROM scanned GROUP BY 1),
+  departures AS (
+  SELECT flight_id, arg_max(departure_epoch, (fetched_at, run_id)) AS moment FROM details WHERE departure_epoch IS NOT NULL GROUP BY 1),
+  arrivals AS (
+  SELECT flight_id, arg_max(arrival_epoch, (fetched_at, run_id)) AS moment FROM details WHERE arrival_epoch IS NOT NULL GROUP BY 1),
+  flights AS (
+  SELECT n.name AS airline, CAST(COALESCE(d.moment, s.first_seen) AS BIGINT) AS departure, CAST(COALESCE(a.moment, s.last_seen) AS BIGINT) AS arrival
+  FROM seen s LEFT JOIN departures d USING (flight_id) LEFT JOIN arrivals a USING (flight_id) LEFT JOIN names n ON n.icao = s.icao),
+  flown AS (SELECT * FROM flights WHERE departure <= arrival),
+  steps AS (
+  SELECT airline, moment, SUM(change) AS change FROM (
+    SELECT airline, departure AS moment, 1 AS change FROM flown UNION ALL SELECT airline, arrival + 1, -1 FROM flown) GROUP BY 1, 2),
+  totals AS (SELECT airline, moment, SUM(change) OVER (PARTITION BY airline ORDER BY moment) AS n FROM steps)
+SELECT airline, CAST(MAX(n) AS BIGINT) AS n_flights, make_timestamp(arg_max(moment, (n, -moment)) * 1000000) AS peak_at FROM totals GROUP BY 1
+"""
+
+COMPLETE_ROUTES_SQL = LANDED_CTES + f"""
+, codes AS (
+  SELECT flight_id, run_id, fetched_at, unnest(['origin', 'destination']) AS side,
+    unnest([CASE WHEN json_type(doc, '$.airport.origin.code.iata') = 'VARCHAR' THEN json_extract_string(doc, '$.airport.origin.code.iata') END,
+            CASE WHEN json_type(doc, '$.airport.destination.code.iata') = 'VARCHAR' THEN json_extract_string(doc, '$.airport.destination.code.iata') END]) AS iata
+  FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM flight_details)),
+  best AS (
+  SELECT flight_id, arg_max(iata, (fetched_at, run_id)) FILTER (WHERE side = 'origin') AS origin,
+    arg_max(iata, (fetched_at, run_id)) FILTER (WHERE side = 'destination') AS destination
+  FROM codes WHERE iata IN (SELECT iata FROM airports) GROUP BY 1),
+  completed AS (
+  SELECT s.seq, s.flight_id, s.latitude, s.longitude, COALESCE(o.iata, b.origin) AS origin, COALESCE(d.iata, b.destination) AS destination,
+    o.iata IS NULL AND b.origin IS NOT NULL AS origin_filled, d.iata IS NULL AND b.destination IS NOT NULL AS destination_filled
+  FROM scanned s LEFT JOIN best b USING (flight_id) LEFT JOIN airports o ON o.iata = s.origin_airport_iata
+  LEFT JOIN airports d ON d.iata = s.destination_airport_iata)
+SELECT c.seq, c.flight_id, c.origin, c.destination, c.origin_filled, c.destination_filled, o.continent_name, d.continent_name,
+  {_km('c.latitude', 'c.longitude', 'o.latitude', 'o.longitude')} + {_km('c.latitude', 'c.longitude', 'd.latitude', 'd.longitude')}
+FROM completed c LEFT JOIN lookup o ON o.iata = c.origin LEFT JOIN lookup d ON d.iata = c.destination
+"""
+
 PROJECT_POSITIONS_SQL = LANDED_CTES + """
 SELECT seq, flight_id, on_ground, airline_icao, origin_airport_iata, destination_airport_iata, observed_at,
   latitude, longitude FROM scanned

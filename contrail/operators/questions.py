@@ -54,26 +54,26 @@ def airborne_by_airline_latest(rows: DataFrame) -> DataFrame:
     )
 
 
-def regional_by_airline(rows: DataFrame) -> DataFrame:
+def regional_by_airline(rows: DataFrame, airborne_only: bool = False) -> DataFrame:
     """Question 2 input: regional rows per continent and airline.
 
     n counts rows with a named airline, so the NULL-airline group has n = 0.
     """
     return (
-        rows.where(_regional())
+        rows.where(_regional() & _airborne() if airborne_only else _regional())
         .groupBy(F.col("origin_continent").alias("continent"), "airline")
         .agg(F.count("airline").alias("n"))
     )
 
 
-def top_regional_airline(rows: DataFrame) -> DataFrame:
+def top_regional_airline(rows: DataFrame, airborne_only: bool = False) -> DataFrame:
     """Question 2: per continent every airline tied for the most regional rows.
 
     The rank runs over the aggregated counts, a few rows per continent.
     """
     by_count = Window.partitionBy("continent").orderBy(F.col("n").desc())
     return (
-        regional_by_airline(rows)
+        regional_by_airline(rows, airborne_only)
         .withColumn("rank", F.rank().over(by_count))
         .where(F.col("rank") == 1)
     )
@@ -132,13 +132,12 @@ def column_maxima(rows: DataFrame) -> DataFrame:
     The name and the count may come from different rows; this reproduces the
     published headline values, not a leader.
     """
-    airline = airborne_by_airline(rows).agg(
-        F.lit("airline").alias("source"), F.max("airline").alias("max_name"), F.max("n").alias("max_n")
-    )
-    maker = flights_by_manufacturer(rows).agg(
-        F.lit("manufacturer").alias("source"), F.max("manufacturer").alias("max_name"), F.max("n").alias("max_n")
-    )
-    return airline.unionByName(maker)
+    named = lambda source, name, when: F.when(when & name.isNotNull(), F.struct(F.lit(source).alias("source"), name.alias("name")))
+    both = F.array(named("airline", F.col("airline"), _airborne()), named("manufacturer", F.col("manufacturer"), F.lit(True)))
+    counts = rows.select(F.inline(F.array_compact(both))).groupBy("source", "name").agg(F.count(F.lit(1)).alias("n"))
+    of = lambda source, column: F.max(F.when(F.col("source") == source, F.col(column)))
+    best = lambda source: F.struct(F.lit(source).alias("source"), of(source, "name").alias("max_name"), of(source, "n").alias("max_n"))
+    return counts.agg(F.array(best("airline"), best("manufacturer")).alias("maxima")).select(F.inline("maxima"))
 
 
 def continent_flow_matrix(rows: DataFrame) -> DataFrame:
@@ -173,20 +172,13 @@ def distance_percentiles_approx(rows: DataFrame, accuracy: int = 10_000) -> Data
 
 def monthly_top_airline_trend(rows: DataFrame) -> DataFrame:
     """Question 1 for every month of the history at once."""
-    months = rows.groupBy("year", "month_name").agg(
-        F.count_if(_airborne() & F.col("airline").isNotNull()).alias("n_airborne")
-    )
-    per_airline = (
-        rows.where(_airborne() & F.col("airline").isNotNull())
-        .groupBy("year", "month_name", "airline")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    leader = per_airline.groupBy("year", "month_name").agg(
-        F.min_by(F.struct("airline", "n"), F.struct((-F.col("n")).alias("neg_n"), F.col("airline"))).alias("top")
-    )
-    return months.join(leader, ["year", "month_name"], "left").select(
-        "year", "month_name", F.col("top.airline").alias("airline"), F.col("top.n").alias("n"), "n_airborne"
+    per_airline = rows.groupBy("year", "month_name", F.when(_airborne(), F.col("airline")).alias("airline")).agg(F.count(F.lit(1)).alias("n"))
+    named = F.col("airline").isNotNull()
+    leader = F.min_by(F.struct("airline", "n"), F.when(named, F.struct((-F.col("n")).alias("neg_n"), F.col("airline"))))
+    months = per_airline.groupBy("year", "month_name").agg(
+        leader.alias("top"), F.coalesce(F.sum(F.when(named, F.col("n"))), F.lit(0)).alias("n_airborne")
     )
+    return months.select("year", "month_name", F.col("top.airline").alias("airline"), F.col("top.n").alias("n"), "n_airborne")
 
 
 # ---------------------------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from contrail.functions.geo import great_circle_km
 from contrail.operators.details import latest_per_flight
 from contrail.operators.positions import valid_records
-
+from contrail.operators.ranking import running_totals
 
 
 def _route_known() -> F.Column:
@@ -201,3 +201,43 @@ def fetch_error_summary(fetch_errors: DataFrame) -> DataFrame:
         F.min("occurred_at").alias("first_at"),
         F.max("occurred_at").alias("last_at"),
     )
+
+
+def flight_times(positions: DataFrame, details: DataFrame) -> DataFrame:
+    """(flight_id, airline_icao, departure, arrival): when each flight took place, in epoch seconds.
+
+    Actual times come from the flight's newest detail document that has them;
+    without any, the first and last airborne sighting stand in. The airline
+    code is that of the flight's lowest-seq record.
+    """
+    in_air = F.when(F.col("on_ground") == 0, F.col("time"))
+    seen = valid_records(positions).groupBy(F.col("id").alias("flight_id")).agg(
+        F.min_by("airline_icao", "seq").alias("airline_icao"), F.min(in_air).alias("first_seen"), F.max(in_air).alias("last_seen")
+    )
+    newest = lambda field: F.max_by(field, F.when(F.col(field).isNotNull(), F.struct("fetched_at", "run_id"))).alias(field)
+    known = details.groupBy("flight_id").agg(newest("departure_epoch"), newest("arrival_epoch"))
+    return seen.join(known, "flight_id", "left").select(
+        "flight_id", "airline_icao", F.coalesce("departure_epoch", "first_seen").alias("departure"),
+        F.coalesce("arrival_epoch", "last_seen").alias("arrival"),
+    )
+
+
+def peak_flights_in_progress(flights: DataFrame) -> DataFrame:
+    """(airline, n_flights, peak_at): the most flights of each airline in progress at once, and since when.
+
+    ``flights`` has ``airline``, ``departure`` and ``arrival`` in epoch seconds,
+    both inclusive; flights that lack one, or arrive before they depart, are left
+    out, and flights without airline form one group. Each departure adds one and
+    each arrival takes one away in the next second. These steps are added up per
+    second before they are shuffled, and then in slices of each airline's time,
+    so an airline with most of the flights is spread over many tasks.
+    """
+    flown = flights.where(F.col("departure") <= F.col("arrival"))
+    step = lambda at, change: F.struct(at.alias("at"), F.lit(change).alias("change"))
+    steps = flown.select("airline", F.inline(F.array(step(F.col("departure"), 1), step(F.col("arrival") + 1, -1))))
+    steps = steps.groupBy("airline", "at").agg(F.sum("change").alias("change"))
+    totals = running_totals(steps, ["airline"], "at", "change", "n_flights")
+    best = F.max(F.struct("n_flights", (-F.col("at")).alias("neg_at"))).alias("best")
+    return totals.groupBy("airline").agg(best).select(
+        "airline", "best.n_flights", F.timestamp_seconds(-F.col("best.neg_at")).alias("peak_at")
+    )

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from contrail.landed import Landed
 from contrail.operators.details import payload_health
+from contrail.operators.history import union_snapshots
 from contrail.operators.observations import zone_run_status
 from contrail.operators.positions import quarantine_summary, quarantined
 from contrail.functions.calendar import run_date
+from contrail.plans.reports import backfill_reports
 from contrail.plans.snapshots import read_snapshots, write_snapshots
 from contrail.schemas import OBSERVATIONS
+from contrail.sources.tables import attempt
 
 
 def _replace_days(df: DataFrame, path: str) -> None:
@@ -67,3 +70,25 @@ def build_summary(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         read_snapshots(spark, f"{out_dir}/observations").select(F.count(F.lit(1))).scalar().alias("n_observations"),
         spark.read.parquet(f"{out_dir}/zone_status").select(F.count_if(F.col("status") == "failed")).scalar().alias("n_failed_zones"),
     )
+
+
+def extract_and_report(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The whole scheduled chain: build the observations, then answer every month over old and new history.
+
+    ``out_dir`` is the folder of one scheduled run. Its steps are stored there,
+    and a run that is started again goes on after the last step that finished:
+
+    - ``build/``: what ``build_and_store`` writes;
+    - ``stored/``: the number of observations per zone, once all of that is there;
+    - ``reports/answers`` and ``reports/reports``: the answers, and one text report for each month.
+
+    Returns (year, month_name, question, group_key, name, value).
+    """
+    stored_path, built = attempt(spark, f"{out_dir}/stored")
+    if built:
+        observations = read_snapshots(spark, f"{out_dir}/build/observations")
+    else:
+        observations = build_and_store(spark, root, f"{out_dir}/build")
+        observations.groupBy("zone_name").count().write.parquet(stored_path)
+    history = union_snapshots(Landed(spark, root).history_lines(), observations)
+    return backfill_reports(spark, history, f"{out_dir}/reports")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.history import month_filter
 from contrail.operators.questions import QUESTIONS, answers
+from contrail.sources.tables import attempt
 
 
 class EmptyMonthError(ValueError):
@@ -127,18 +128,21 @@ def backfill_reports(spark: SparkSession, history: DataFrame, report_dir: str) -
 
     Months are independent groups of the same aggregation, so the history is
     read and cleaned once; each month's report lands in its own
-    ``year=/month_name=`` folder. ``report_dir`` must not hold a backfill yet.
+    ``year=/month_name=`` folder. A backfill that was stopped goes on after its
+    last finished step when it is started again with the same ``report_dir``.
     """
-    answers_path = f"{report_dir}/answers"
-    answers(history, "year", "month_name").write.mode("errorifexists").parquet(answers_path)
+    answers_path, answered = attempt(spark, f"{report_dir}/answers")
+    if not answered:
+        answers(history, "year", "month_name").write.parquet(answers_path)
     stored = spark.read.parquet(answers_path)
-    (
-        report_lines(stored, "year", "month_name")
-        .repartition("year", "month_name")
-        .sortWithinPartitions("year", "month_name", "_section_rank", "line_no")
-        .select("year", "month_name", "line")
-        .write.mode("errorifexists")
-        .partitionBy("year", "month_name")
-        .text(f"{report_dir}/reports")
-    )
+    reports_path, reported = attempt(spark, f"{report_dir}/reports")
+    if not reported:
+        (
+            report_lines(stored, "year", "month_name")
+            .repartition("year", "month_name")
+            .sortWithinPartitions("year", "month_name", "_section_rank", "line_no")
+            .select("year", "month_name", "line")
+            .write.partitionBy("year", "month_name")
+            .text(reports_path)
+        )
     return stored.select("year", "month_name", "question", "group_key", "name", "value")

@@ -155,6 +155,9 @@ DETAIL_DOCUMENTS = ArrayType(_struct(
     ("time", _struct(("scheduled", _TIME_PAIR), ("real", _TIME_PAIR))),
 ))
 
+_CODED = _struct(("code", _struct(("iata", VariantType()))))
+ROUTE_DOCUMENTS = ArrayType(_struct(("airport", _struct(("origin", _CODED), ("destination", _CODED)))))
+
 # One enriched observation: a valid record seen in one polled zone.
 OBSERVATIONS = _struct(
     ("run_id", StringType()),
@@ -178,5 +181,5 @@ OBSERVATION_COLUMNS = [f.name for f in OBSERVATIONS.fields]
 __all__ = [
     "AIRLINES", "AIRPORTS", "CONTINENTS", "COUNTRIES", "DETAIL_DOCUMENTS",
     "FETCH_ERRORS", "FLIGHT_DETAILS", "LEGACY_CSV", "OBSERVATIONS", "OBSERVATION_COLUMNS",
-    "POSITIONS", "SNAPSHOT_ROWS", "TABLES", "ZONES",
+    "POSITIONS", "ROUTE_DOCUMENTS", "SNAPSHOT_ROWS", "TABLES", "ZONES",
 ]

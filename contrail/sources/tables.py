@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,32 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` has run to its end."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
+def attempt(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """The folder of a finished write to ``path`` and True, or a folder for a new try and False.
+
+    What a stopped write left stays where it is; the next one goes beside it.
+    """
+    for n in count(1):
+        folder = path if n == 1 else f"{path}-{n}"
+        if is_finished(spark, folder):
+            return folder, True
+        if not _exists(spark, folder):
+            return folder, False
+
+
 class Tables:
     """The input tables under one folder, each stored as ``<name>.parquet``.
 

@@ -39,6 +39,10 @@ CASES = {
     "airport_daily_departures": landed_sql.AIRPORT_DAILY_DEPARTURES_SQL,
     "route_duration_stats": landed_sql.ROUTE_DURATION_STATS_SQL,
     "delay_by_airline": landed_sql.DELAY_BY_AIRLINE_SQL,
+    "peak_flights_in_progress": landed_sql.PEAK_FLIGHTS_IN_PROGRESS_SQL,
+    "complete_routes": landed_sql.COMPLETE_ROUTES_SQL,
+    "extract_and_report": landed_sql.EXTRACT_AND_REPORT_SQL,
+    "top_regional_airline_airborne": history_sql.TOP_REGIONAL_AIRLINE_AIRBORNE_SQL,
     "flight_tracks": landed_sql.FLIGHT_TRACKS_SQL,
     "speed_anomalies": landed_sql.SPEED_ANOMALIES_SQL,
     "clean_snapshot_rows": history_sql.CLEAN_SNAPSHOT_ROWS_SQL,

@@ -1,5 +1,6 @@
 """Stored history, legacy CSV export and the text report."""
 
+import csv
 import datetime as dt
 import glob
 import os
@@ -173,3 +174,42 @@ def test_every_report_line_names_its_answer(spark, data_dir):
         name = r.name if r.name is not None else "unknown"
         matching = [t for t in texts if name in t and (r.group_key is None or r.group_key in t)]
         assert matching, r
+
+
+def test_csv_fields_survive_and_columns_are_found_by_name(spark, tmp_path):
+    from contrail import jobs
+
+    folder = tmp_path / "Flights" / "europe" / "2025" / "March" / "5"
+    os.makedirs(folder)
+    # Made-up lines: one file has its columns in another order; fields hold commas, quotes, line breaks, blanks and accents.
+    names = ["Société, \"Alizé\"", " two\nlines ", "a\r\nb", ""]
+    for name, fields in (("flights2025030510.csv", snapshots.LEGACY_FIELDS), ("flights2025030520.csv", snapshots.LEGACY_FIELDS[::-1])):
+        with open(folder / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, fields, restval="")
+            writer.writeheader()
+            writer.writerows({"airlines": airline, "flightid": f"f{i}" if i else "", "on_ground": "0"} for i, airline in enumerate(names))
+    out = str(tmp_path / "store")
+    for _ in range(2):  # importing again leaves each line stored once
+        rows = jobs.import_history(spark, str(tmp_path), out=out).collect()
+        found = sorted((r.file_path[-14:], r.line_no, r.flight_id, r.airline, r.on_ground, r.zone_name) for r in rows)
+        assert found == [
+            (f"2025030{n}.csv", i + 1, f"f{i}" if i else None, name or None, 0, None) for n in ("510", "520") for i, name in enumerate(names)
+        ]
+
+
+def test_a_stopped_chain_goes_on_after_its_last_step(spark, data_dir, tmp_root, monkeypatch):
+    from contrail.plans import build
+
+    root, out = f"{data_dir}/sf0.001", os.path.join(tmp_root, "scheduled")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(reports, "report_lines", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            build.extract_and_report(spark, root, out)
+    with monkeypatch.context() as later:  # the observations and the answers are there already
+        later.setattr(build, "build_and_store", lambda *args: 1 / 0)
+        later.setattr(reports, "answers", lambda *args: 1 / 0)
+        first = build.extract_and_report(spark, root, out).collect()
+    assert_same_rows(build.extract_and_report(spark, root, out).collect(), first)
+    months = {(r.year, r.month_name) for r in first}
+    assert len(glob.glob(os.path.join(out, "reports", "reports", "year=*", "month_name=*"))) == len(months)
+    assert snapshots.read_snapshots(spark, f"{out}/build/observations").count() == Landed(spark, root).observations().count()
