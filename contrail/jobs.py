@@ -24,6 +24,7 @@ from contrail.operators.changes import CHANGE_SCHEMA
 from contrail.operators.details import route_codes
 from contrail.operators.details import scan_details as _scan_details
 from contrail.plans import build, reports, snapshots
+from contrail.plans.buckets import joined_in_buckets, store_bucketed
 from contrail.schemas import OBSERVATION_COLUMNS
 from contrail.session import enable_checkpoints, fresh_dir, use_utc
 from contrail.streaming import ingest, refresh, state
@@ -92,6 +93,22 @@ def join_details(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def join_details_in_buckets(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """``join_details`` over records and parsed documents that are stored in the same buckets first.
+
+    Worth it where several jobs join them: each of those joins then moves no data.
+    ``buckets`` defaults to the session's number of shuffle partitions.
+    """
+    d = Landed(spark, root)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = fresh_dir(spark, "buckets")
+    records = store_bucketed(positions.scan_positions(d.tables.positions), f"{out}/records", buckets)
+    details = store_bucketed(d.details(), f"{out}/details", buckets)
+    return joined_in_buckets(records, details).select(
+        "seq", "run_id", "flight_id", "has_details", "departed_at", "arrived_at", "model"
+    )
+
+
 def join_airline(spark: SparkSession, root: str) -> DataFrame:
     """Every valid record with its operating airline's name."""
     d = Landed(spark, root)
@@ -445,8 +462,13 @@ def latest_month(history: DataFrame) -> tuple[int, int]:
 
 
 def scan_month(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
-    """One month of cleaned history (default: the most recent month); fails when empty."""
-    history_rows = Landed(spark, root).history_lines()
+    """One month of cleaned history (default: the most recent month); fails when empty.
+
+    The history is stored by month first, and only the month's folder is read.
+    """
+    out = fresh_dir(spark, "history")
+    snapshots.store_history(Landed(spark, root).history_lines(), out)
+    history_rows = snapshots.read_history(spark, out)
     if year is None or month is None:
         year, month = latest_month(history_rows)
     return reports.scan_month(history_rows, year, month)

@@ -16,6 +16,7 @@ CASES = {
     "country_continent": landed_sql.COUNTRY_CONTINENT_SQL,
     "assign_zones": landed_sql.ASSIGN_ZONES_SQL,
     "join_details": landed_sql.JOIN_DETAILS_SQL,
+    "join_details_in_buckets": landed_sql.JOIN_DETAILS_SQL,
     "join_airline": landed_sql.JOIN_AIRLINE_SQL,
     "join_route_continents": landed_sql.JOIN_ROUTE_CONTINENTS_SQL,
     "join_route_locations": landed_sql.JOIN_ROUTE_LOCATIONS_SQL,

@@ -213,3 +213,18 @@ def test_a_stopped_chain_goes_on_after_its_last_step(spark, data_dir, tmp_root,
     months = {(r.year, r.month_name) for r in first}
     assert len(glob.glob(os.path.join(out, "reports", "reports", "year=*", "month_name=*"))) == len(months)
     assert snapshots.read_snapshots(spark, f"{out}/build/observations").count() == Landed(spark, root).observations().count()
+
+
+def test_joins_between_buckets_move_no_data(spark, data_dir, tmp_root):
+    from contrail.operators import enrich, positions
+    from contrail.plans import buckets
+
+    landed = Landed(spark, f"{data_dir}/sf0.001")
+    records, details = positions.scan_positions(landed.tables.positions), landed.details()
+    stored = [buckets.store_bucketed(df, os.path.join(tmp_root, name), 4) for df, name in ((records, "records"), (details, "details"))]
+    spark.sql(f"DROP TABLE {buckets._name(os.path.join(tmp_root, 'details'))}")  # as a later session finds it
+    stored[1] = buckets.open_bucketed(spark, os.path.join(tmp_root, "details"), 4)
+    joined = buckets.joined_in_buckets(*stored)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert_same_rows(joined.collect(), enrich.join_details(records, details).select(*joined.columns).collect())
