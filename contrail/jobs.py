@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from contrail.functions.calendar import month_number
 from contrail.landed import Landed
 from contrail.operators import (
-    dimensions, enrich, history, models, network, observations, positions, questions, traffic,
+    dimensions, enrich, history, journal, models, network, observations, positions, questions, traffic,
 )
+from contrail.operators import changes as over_time
 from contrail.operators.changes import CHANGE_SCHEMA
 from contrail.operators.details import route_codes
 from contrail.operators.details import scan_details as _scan_details
@@ -381,18 +382,52 @@ def peak_flights_in_progress(spark: SparkSession, root: str) -> DataFrame:
     return traffic.peak_flights_in_progress(enrich.join_airline(flights, d.airline_names()))
 
 
+def _completed_records(d: Landed) -> DataFrame:
+    """Every valid record with its route codes completed from its flight's detail documents."""
+    t = d.tables
+    return enrich.with_completed_routes(positions.scan_positions(t.positions), route_codes(t.flight_details, t.airports), t.airports)
+
+
 def complete_routes(spark: SparkSession, root: str) -> DataFrame:
     """Every valid record with blank or unknown airport codes filled from its flight's detail documents."""
     d = Landed(spark, root)
-    t = d.tables
-    codes = route_codes(t.flight_details, t.airports)
-    routed = enrich.with_completed_routes(positions.scan_positions(t.positions), codes, t.airports)
-    return enrich.with_route_distance(enrich.join_route_airports(routed, d.airports())).select(
+    return enrich.with_route_distance(enrich.join_route_airports(_completed_records(d), d.airports())).select(
         "seq", "flight_id", "origin_airport_iata", "destination_airport_iata", "origin_filled", "destination_filled",
         "origin_continent", "destination_continent", "distance_km",
     )
 
 
+def flight_journal(spark: SparkSession, root: str) -> DataFrame:
+    """One settled record per flight from all its polls and detail documents, stored as a table."""
+    d = Landed(spark, root)
+    out = fresh_dir(spark, "flight-journal")
+    journal.flight_journal(enrich.join_airline(_completed_records(d), d.airline_names()), d.details()).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def aircraft_rotations(spark: SparkSession, root: str) -> DataFrame:
+    """Each flight with the same aircraft's next one: turnaround time, and delays before and after it."""
+    return journal.aircraft_rotations(flight_journal(spark, root))
+
+
+def landing_airports(spark: SparkSession, root: str) -> DataFrame:
+    """The airport where each landed flight came down, and whether another one was planned."""
+    t = Landed(spark, root).tables
+    return journal.landing_airports(positions.scan_positions(t.positions), flight_journal(spark, root), t.airports)
+
+
+def fill_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Each flight's position at every full ten minutes between its sightings."""
+    return journal.fill_tracks(positions.scan_positions(Landed(spark, root).tables.positions))
+
+
+def zone_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of two-hour slots in which a zone's polls failed or never ran."""
+    d = Landed(spark, root)
+    t = d.tables
+    return journal.zone_outages(t.positions.select("run_id").union(t.fetch_errors.select("run_id")), t.fetch_errors, d.zones())
+
+
 def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
     """First and last sighting, counts and top altitude per flight."""
     return traffic.flight_tracks(Landed(spark, root).tables.positions)
@@ -538,7 +573,7 @@ def zone_run_status_incremental(spark: SparkSession, root: str) -> DataFrame:
 def _change_log(spark: SparkSession, root: str) -> str:
     """Store the changes of the observations by landing date in a fresh folder, and return it."""
     out = fresh_dir(spark, "observation-changes")
-    Landed(spark, root).changes().hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(out)
+    over_time.observation_changes(Landed(spark, root).observations_over_time()).hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(out)
     return out
 
 
@@ -547,6 +582,12 @@ def observation_changes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(CHANGE_SCHEMA).parquet(_change_log(spark, root))
 
 
+def answers_as_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every month's answers as they stood after each day on which records landed."""
+    d = Landed(spark, root)
+    return over_time.answers_as_of_day(d.observations_over_time(), d.tables.positions)
+
+
 def month_to_date_refresh(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
     """Keep one month's answers current from the stream of changes; return them."""
     if year is None or month is None:

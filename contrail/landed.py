@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import dimensions
-from contrail.operators.changes import observation_changes
+from contrail.operators.changes import observations_over_time
 from contrail.operators.details import scan_details
 from contrail.operators.history import clean_snapshot_rows
 from contrail.operators.observations import build_observations, enrich_located, located_records, placed_records
@@ -49,10 +49,10 @@ class Landed:
         t = self.tables
         return build_observations(t.positions, self.details(), self.zones(), self.airline_names(), self.airports())
 
-    def changes(self) -> DataFrame:
-        """What each landing date added to the observations and took back."""
+    def observations_over_time(self) -> DataFrame:
+        """Every observation that there ever was, with the landing dates that added and retracted it."""
         t = self.tables
-        return observation_changes(t.positions, self.details(), self.zones(), self.airline_names(), self.airports())
+        return observations_over_time(t.positions, self.details(), self.zones(), self.airline_names(), self.airports())
 
     def located(self) -> DataFrame:
         """Observation rows before the lookups: ids, times, flags, position and zone."""

@@ -65,8 +65,8 @@ def month_filter(year: int, month: int) -> F.Column:
     return (F.col("year") == year) & (F.col("month_name") == calendar.MONTH_NAMES[month - 1])
 
 
-def feed_history(observations: DataFrame) -> DataFrame:
-    """Feed observations cleaned like legacy lines, in the history shape."""
+def feed_history(observations: DataFrame, *keep: str) -> DataFrame:
+    """Feed observations cleaned like legacy lines, in the history shape, and their ``keep`` columns."""
     model = null_if_token(F.col("model"))
     snap = F.col("snapshot_at")
     return observations.select(
@@ -91,6 +91,7 @@ def feed_history(observations: DataFrame) -> DataFrame:
         "arrived_at",
         merge_americas(null_if_token(F.col("origin_continent"))).alias("origin_continent"),
         merge_americas(null_if_token(F.col("destination_continent"))).alias("destination_continent"),
+        *keep,
     )
 
 

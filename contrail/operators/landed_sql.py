@@ -456,6 +456,72 @@ SELECT c.seq, c.flight_id, c.origin, c.destination, c.origin_filled, c.destinati
 FROM completed c LEFT JOIN lookup o ON o.iata = c.origin LEFT JOIN lookup d ON d.iata = c.destination
 """
 
+_newest = lambda column: (
+    f"(SELECT arg_max({column}, (fetched_at, run_id)) FROM details d WHERE d.flight_id = s.flight_id "
+    f"AND {column} IS NOT NULL AND CAST({column} AS VARCHAR) <> '')"
+)
+_stamp = lambda column: f"make_timestamp({_newest(column)} * 1000000)"
+FLIGHT_JOURNAL_SQL = f"""
+WITH routes AS ({COMPLETE_ROUTES_SQL}),
+named AS ({JOIN_AIRLINE_SQL}), {LANDED_CTES.removeprefix("WITH ")},
+first_codes AS (
+  SELECT flight_id, arg_min(origin, seq) FILTER (WHERE origin IS NOT NULL) AS origin,
+    arg_min(destination, seq) FILTER (WHERE destination IS NOT NULL) AS destination FROM routes GROUP BY 1),
+flown AS (
+  SELECT s.flight_id, arg_min(n.airline, s.seq) FILTER (WHERE n.airline <> 'N/A') AS airline,
+    MIN(s.observed_at) AS first_seen, MAX(s.observed_at) AS last_seen
+  FROM scanned s JOIN named n USING (seq) GROUP BY 1)
+SELECT s.flight_id, s.airline, {_newest('registration')} AS registration, {_newest('model_text')} AS model, c.origin, c.destination,
+  {_stamp('sched_departure_epoch')} AS sched_departure_at, {_stamp('sched_arrival_epoch')} AS sched_arrival_at,
+  {_stamp('departure_epoch')} AS departed_at, {_stamp('arrival_epoch')} AS arrived_at, s.first_seen, s.last_seen
+FROM flown s JOIN first_codes c USING (flight_id)
+"""
+
+AIRCRAFT_ROTATIONS_SQL = f"""
+WITH journal AS ({FLIGHT_JOURNAL_SQL}),
+pairs AS (
+  SELECT *, lead(flight_id) OVER w AS next_id, lead(departed_at) OVER w AS next_departed, lead(sched_departure_at) OVER w AS next_sched,
+    lead(origin) OVER w AS next_origin
+  FROM journal WHERE registration IS NOT NULL AND departed_at IS NOT NULL
+  WINDOW w AS (PARTITION BY registration ORDER BY departed_at, flight_id))
+SELECT registration, flight_id, next_id, CAST(epoch(next_departed) - epoch(arrived_at) AS BIGINT),
+  CAST(epoch(arrived_at) - epoch(sched_arrival_at) AS BIGINT), CAST(epoch(next_departed) - epoch(next_sched) AS BIGINT), destination = next_origin
+FROM pairs WHERE next_id IS NOT NULL
+"""
+
+LANDING_AIRPORTS_SQL = f"""
+WITH journal AS ({FLIGHT_JOURNAL_SQL}), {LANDED_CTES.removeprefix("WITH ")},
+usable AS (
+  SELECT iata, latitude, longitude FROM airports WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    AND CAST(latitude AS VARCHAR) NOT IN ('nan', '-nan') AND CAST(longitude AS VARCHAR) NOT IN ('nan', '-nan')),
+newest AS (
+  SELECT flight_id, arg_max(on_ground, (observed_at, seq)) AS grounded, arg_max(latitude, (observed_at, seq)) AS latitude,
+    arg_max(longitude, (observed_at, seq)) AS longitude FROM scanned GROUP BY 1 HAVING MIN(on_ground) = 0),
+near AS (
+  SELECT n.flight_id, a.iata, {_km('n.latitude', 'n.longitude', 'a.latitude', 'a.longitude')} AS km
+  FROM newest n, usable a WHERE n.grounded = 1),
+best AS (SELECT flight_id, arg_min(iata, (km, iata)) AS iata, MIN(km) AS km FROM near GROUP BY 1)
+SELECT b.flight_id, b.iata, b.km, j.destination, CASE WHEN u.iata IS NOT NULL THEN b.iata <> j.destination END
+FROM best b JOIN journal j USING (flight_id) LEFT JOIN usable u ON u.iata = j.destination
+"""
+
+ZONE_OUTAGES_SQL = f"""
+WITH status AS ({ZONE_RUN_STATUS_SQL}),
+timed AS (
+  SELECT *, epoch(TRY_STRPTIME(regexp_extract(run_id, '^(sched|manual)_(\\d{{8}}T\\d{{4}})$', 2), '%Y%m%dT%H%M')) AS t FROM status),
+edges AS (SELECT MIN(t) AS a, MAX(t) AS b FROM timed WHERE run_id LIKE 'sched\\_%' ESCAPE '\\'),
+slots AS (SELECT a, unnest(range(0, CAST(floor((b - a) / 7200) AS BIGINT) + 1)) AS slot FROM edges),
+ran AS (
+  SELECT zone_name, CAST(floor((t - a) / 7200) AS BIGINT) AS slot, COUNT(*) FILTER (WHERE status <> 'failed') AS good
+  FROM timed, edges WHERE t IS NOT NULL GROUP BY 1, 2),
+missed AS (
+  SELECT z.zone_name, s.a, s.slot, r.good, s.slot - ROW_NUMBER() OVER (PARTITION BY z.zone_name ORDER BY s.slot) AS chain
+  FROM slots s CROSS JOIN (SELECT DISTINCT zone_name FROM status) z LEFT JOIN ran r ON r.zone_name = z.zone_name AND r.slot = s.slot
+  WHERE COALESCE(r.good, 0) = 0)
+SELECT zone_name, make_timestamp(CAST(a + 7200 * MIN(slot) AS BIGINT) * 1000000), make_timestamp(CAST(a + 7200 * MAX(slot) AS BIGINT) * 1000000),
+  COUNT(good), COUNT(*) - COUNT(good) FROM missed GROUP BY zone_name, a, chain
+"""
+
 PROJECT_POSITIONS_SQL = LANDED_CTES + """
 SELECT seq, flight_id, on_ground, airline_icao, origin_airport_iata, destination_airport_iata, observed_at,
   latitude, longitude FROM scanned

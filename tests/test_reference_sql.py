@@ -44,6 +44,10 @@ CASES = {
     "complete_routes": landed_sql.COMPLETE_ROUTES_SQL,
     "extract_and_report": landed_sql.EXTRACT_AND_REPORT_SQL,
     "top_regional_airline_airborne": history_sql.TOP_REGIONAL_AIRLINE_AIRBORNE_SQL,
+    "flight_journal": landed_sql.FLIGHT_JOURNAL_SQL,
+    "aircraft_rotations": landed_sql.AIRCRAFT_ROTATIONS_SQL,
+    "landing_airports": landed_sql.LANDING_AIRPORTS_SQL,
+    "zone_outages": landed_sql.ZONE_OUTAGES_SQL,
     "flight_tracks": landed_sql.FLIGHT_TRACKS_SQL,
     "speed_anomalies": landed_sql.SPEED_ANOMALIES_SQL,
     "clean_snapshot_rows": history_sql.CLEAN_SNAPSHOT_ROWS_SQL,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from contrail import jobs
 from contrail.landed import Landed
-from contrail.operators.changes import observation_changes
+from contrail.operators.changes import answers_as_of_day, observation_changes, observations_over_time
 from contrail.operators.history import feed_history
 from contrail.operators.observations import build_observations, latest_flight_state, zone_hourly_traffic
 from contrail.operators.questions import answers
@@ -105,7 +105,7 @@ def late_records(spark, data_dir):
 def _check_changes(positions, lookups):
     """Each date's changes are the difference between the builds before and after it."""
     rows = lambda df: sorted(map(str, df.select(*OBSERVATION_COLUMNS).collect()))
-    log = observation_changes(positions, *lookups).cache()
+    log = observation_changes(observations_over_time(positions, *lookups)).cache()
     before = []
     for (day,) in positions.select(F.to_date("landed_at")).distinct().orderBy(F.to_date("landed_at")).collect():
         after = rows(build_observations(positions.where(F.to_date("landed_at") <= day), *lookups))
@@ -115,6 +115,23 @@ def _check_changes(positions, lookups):
         before = after
 
 
+def _check_answers(positions, lookups):
+    """Each date's answers are those over the build of what had landed by then."""
+    found = answers_as_of_day(observations_over_time(positions, *lookups), positions).collect()
+    expected = []
+    for (day,) in positions.select(F.to_date("landed_at")).distinct().collect():
+        then = build_observations(positions.where(F.to_date("landed_at") <= day), *lookups)
+        expected += [(day, *r) for r in answers(feed_history(then), "year", "month_name").collect()]
+    assert_same_rows(found, expected)
+
+
+def test_answers_as_of_each_day(spark, late_records, data_dir):
+    _check_answers(*late_records)
+    d = Landed(spark, f"{data_dir}/odd")
+    around = d.tables.positions.where("run_id > 'sched_20251129' and run_id < 'sched_20251202'").cache()
+    _check_answers(around, (d.details().cache(), d.zones(), d.airline_names(), d.airports()))
+
+
 def test_changes_of_late_records(late_records):
     _check_changes(*late_records)
 
@@ -128,7 +145,7 @@ def test_changes_of_landed_days(spark, data_dir):
 def test_streams_follow_changes_in_any_order_and_after_a_restart(spark, late_records, tmp_root):
     positions, lookups = late_records
     log, out = os.path.join(tmp_root, "log"), os.path.join(tmp_root, "state")
-    changes = observation_changes(positions, *lookups).cache()
+    changes = observation_changes(observations_over_time(positions, *lookups)).cache()
     for day in (4, 1, 3, 2):
         changes.where(F.dayofmonth("batch_date") == day).coalesce(1).write.mode("append").partitionBy("batch_date").parquet(log)
         refresh.start(refresh.change_stream(spark, log, max_files=1), state.update_flight_state, out).awaitTermination()
