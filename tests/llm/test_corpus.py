@@ -283,3 +283,12 @@ def test_quality_against_labels(spark, data_dir):
     n = {(r["quality"], r["kept"]): r["count"] for r in judged.join(labels, "doc_id").groupBy("quality", "kept").count().collect()}
     assert n.get((1, False), 0) <= 0.01 * n[1, True]
     assert n[0, False] >= 0.9 * (n[0, False] + n.get((0, True), 0))
+
+
+def test_mail_addresses_with_very_long_domains(spark):
+    # made-up addresses; the last has 100,000 parts
+    texts = ["to a.b@mail.example.org.", "x@y.co 2", "x@y", "q@" + "a." * 100_000 + "com end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: (r.text, r.n_replaced) for r in pseudonyms.pseudonymised(docs, "key").collect()}
+    assert [found[i][1] for i in range(4)] == [1, 1, 0, 1] and found[2][0] == "x@y"
+    assert found[0][0].endswith("@mail.invalid.") and found[1][0].endswith("@mail.invalid 2") and found[3][0].endswith("@mail.invalid end")
