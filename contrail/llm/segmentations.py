@@ -3,28 +3,29 @@
 Training on varied segmentations makes a model less dependent on one spelling
 of a word. All ways to write a text as pieces of a vocabulary form a lattice. To
 draw k of them without repetition, each would get its log-probability plus
-Gumbel noise, and the k highest win. That is the same as drawing one after the
-other and passing over repeats, which is how texts are sampled whose likeliest
-segmentation is rare: word by word, in time that grows with the text.
-
-In a short text repeats would be common. There a search finds the k highest
-without listing all: the highest noisy value below a partial segmentation is
-itself Gumbel distributed around the log-probability of all its endings, so it
-is drawn first and handed down as the exact bound of a best-first search.
-
-With each sample comes its inclusion probability given the first value that
-did not make it, which turns sums over samples into unbiased estimates. The
-noise depends only on the seed and the row's key, so reruns agree.
+Gumbel noise, and the k highest win.
+
+A best-first search finds them without listing all. The highest noisy value in a
+set of segmentations is itself Gumbel distributed around the log-probability of
+the whole set, so it is drawn first, and the segmentation that has it after that.
+The rest of the set then splits by the first piece that differs from the one
+found. Each part gets a noisy maximum below the last value, and the part with
+the highest is opened next. Noisy values are kept as times, exp(-value), at which
+a set of probability p is reached after an exponential wait of mean 1/p.
+
+Most of the work is drawing pieces for words, which numpy does for many texts at
+once, over the lattices of their different words. With each sample comes its
+inclusion probability given the first value that did not make it, which turns
+sums over samples into unbiased estimates. The noise depends only on the seed
+and the row's key, so reruns agree.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-import random
-from bisect import bisect
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,216 +33,344 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.unigram_counts import default_vocabulary, marked, words_of
+from contrail.llm.text_arrays import mix
+from contrail.llm.unigram_counts import SPACE_MARK, default_vocabulary, words_of
 
-#: The most words whose lattices a worker remembers, and segmentations of words.
-REMEMBERED, REMEMBERED_WAYS = 100_000, 1_000_000
-#: Words with more segmentations than this are walked through piece by piece.
-LISTED = 64
-#: The ids that a batch of results has before it is handed on.
-BATCH_IDS = 4_000_000
+#: Texts are handled together up to so many characters; a longer one is handled alone.
+SLICE_CHARS = 6_000_000
+#: The words that are drawn at once.
+BLOCK_WORDS = 1 << 15
+#: Sets whose log-probability is lower than that of the set they split from by this much count as
+#: empty: no random double would ever choose them.
+NEGLIGIBLE = 40.0
 
-#: At each place of a word, the pieces from there: ids, where they end, and log-probability.
-Lattice = list[list[tuple[tuple[int, ...], int, float]]]
-#: Piece ids as four bytes each, log-probability, and the logarithm of the inclusion probability.
-Sample = tuple[bytes, float, float]
+#: Numbers that keep the noise for different purposes apart, and mix the characters of a piece.
+_WORD, _SAMPLE, _STEP, _SEARCH, _CHAR = np.array(
+    [[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0x165667B19E3779F9], [0xD6E8FEB86659FD93], [0xA0761D6478BD642F]], np.uint64
+)
 
+#: Piece ids, log-probability, and the logarithm of the inclusion probability.
+Sample = tuple[np.ndarray, float, float]
 
-def _log_inclusion(above: float) -> float:
-    """The log-probability that Gumbel noise lifts a value over a bound that it is ``above`` by, without noise."""
+
+def _fraction(bits: np.ndarray) -> np.ndarray:
+    """The upper bits as a number above 0 and below 1."""
+    return ((bits >> np.uint64(12)).view(np.int64) + 0.5) * 2.0**-52
+
+
+def _uniform(seeds: np.ndarray) -> np.ndarray:
+    """A random number above 0 and below 1 for each seed."""
+    return _fraction(mix(seeds))
+
+
+def _log_inclusion(logp: float, time: float) -> float:
+    """The log-probability that a segmentation is reached before ``time``."""
+    above = logp + math.log(time)
     return above if above < -30 else math.log(-math.expm1(-math.exp(min(above, 700.0))))
 
 
-class Segmenter:
-    """Lattices over a SentencePiece vocabulary whose pieces follow Zipf's law by rank."""
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+
+
+def _utf8_size(codes: np.ndarray) -> np.ndarray:
+    return 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+
+
+def _hashes(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """64-bit hashes of all runs of 1, 2, ... ``longest`` characters."""
+    single = mix(codes + _SEARCH)
+    total = single
+    yield total
+    for n in range(1, min(longest, len(codes))):
+        total = total[:-1] * _CHAR + single[n:]
+        yield total
+
+
+class Pieces:
+    """A SentencePiece vocabulary whose pieces follow Zipf's law by rank."""
 
     def __init__(self, path: str, sharpness: float):
         self.model = model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)
         usable = [i for i in range(model.get_piece_size()) if not special(i)]
         ranked = sorted(usable, key=lambda i: -model.get_score(i))
+        texts = [model.id_to_piece(i) for i in ranked]
+        self.longest = max(map(len, texts))
+        hashes = np.array([list(_hashes(_codes(text), len(text)))[-1][0] for text in texts])
+        order = np.argsort(hashes)
         scale = math.log(math.log(len(ranked) + 1) + 1)
-        self._pieces = {model.id_to_piece(i): (i, -sharpness * (math.log(r + 1) + scale)) for r, i in enumerate(ranked, 1)}
-        self._byte_score = -sharpness * (math.log(len(ranked) + 2) + scale)
-        self._longest = max(map(len, self._pieces))
-        self._lattices: dict[str, Lattice] = {}
-        self._ways: dict[str, tuple[float, list[float] | None, list]] = {}
-        self._n_ways = 0
-
-    def _lattice(self, word: str) -> Lattice:
-        """The pieces at each place, with probabilities given that the place is reached."""
-        n = len(word)
-        after, lattice = [0.0] * (n + 1), [[] for _ in range(n)]
-        for i in range(n - 1, -1, -1):
-            ways = []
-            for end in range(i + 1, min(n, i + self._longest) + 1):
-                if known := self._pieces.get(word[i:end]):
-                    ways.append(((known[0],), end, known[1] + after[end]))
-            if word[i] not in self._pieces:
-                ids = tuple(self._bytes[b] for b in word[i].encode("utf-8", "replace"))
-                ways.append((ids, i + 1, self._byte_score * len(ids) + after[i + 1]))
-            top = max(way[2] for way in ways)
-            after[i] = top + math.log(sum(math.exp(way[2] - top) for way in ways))
-            lattice[i] = [(ids, end, p - after[i]) for ids, end, p in ways]
-        return lattice
-
-    def lattice(self, word: str) -> Lattice:
-        """The lattice of one word, remembered."""
-        found = self._lattices.get(word)
-        if found is None:
-            if len(self._lattices) >= REMEMBERED:
-                self._lattices.clear()
-            found = self._lattices[word] = self._lattice(word)
-        return found
-
-    def ways(self, word: str) -> tuple[float, list[float] | None, list]:
-        """The log-probability of a word's likeliest segmentation, and what to draw one from.
-
-        That is the cumulated probabilities of all and (ids, log-probability)
-        of each, or None and the lattice if they are too many. Remembered.
+        self.hashes = hashes[order]
+        self.ids = np.array(ranked, np.int32)[order]
+        self.scores = -sharpness * (np.log(order + 2) + scale)
+        #: Tells for the upper bits of a hash whether any piece has them.
+        self.maybe = np.zeros(1 << 19, bool)
+        self.maybe[hashes >> np.uint64(45)] = True
+        self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+        self.byte_score = -sharpness * (math.log(len(ranked) + 2) + scale)
+
+    def matches(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For pieces of 1, 2, ... characters: the places where one begins, and which."""
+        for hashes in _hashes(codes, self.longest):
+            at = np.flatnonzero(self.maybe[hashes >> np.uint64(45)])
+            piece = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+            equal = self.hashes[piece] == hashes[at]
+            yield at[equal], piece[equal]
+
+    def with_bytes(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replace characters outside the vocabulary, written as ~code, by their bytes; ``ends`` move along."""
+        outside = ids < 0
+        codes = ~ids[outside]
+        size = np.ones(len(ids), np.int64)
+        size[outside] = _utf8_size(codes)
+        written = np.repeat(ids, size)
+        text = codes.astype("<u4").tobytes().decode("utf-32-le")
+        written[np.repeat(outside, size)] = self.byte_ids[np.frombuffer(text.encode(), np.uint8)]
+        return written, np.concatenate(([0], np.cumsum(size)))[ends]
+
+
+class Lattice:
+    """All ways to write some words as pieces.
+
+    The words stand in one string, and every character is a place. A way is a
+    piece from one place to another; those from one place stand together, with
+    their probabilities given that the place is reached. No way leaves the
+    place behind a word.
+    """
+
+    def __init__(self, pieces: Pieces, words: list[str]):
+        text = "".join([f" {word}\0" for word in words]).replace(" ", SPACE_MARK)
+        codes = _codes(text)
+        size = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        behind = np.cumsum(size) - 1
+        left = np.repeat(behind, size) - np.arange(len(text))
+
+        found = [(at, at + n, pieces.ids[piece], pieces.scores[piece]) for n, (at, piece) in enumerate(pieces.matches(codes), 1)]
+        outside = left > 0
+        if found:
+            outside[found[0][0]] = False
+        at = np.flatnonzero(outside)
+        found.append((at, at + 1, ~codes[at].astype(np.int32), pieces.byte_score * _utf8_size(codes[at])))
+        #: How many ways leave each place, and the first of them.
+        self.n_ways = np.zeros(len(text), np.int32)
+        for at, *_ in found:
+            self.n_ways[at] += 1
+        self.first = np.cumsum(self.n_ways, dtype=np.int32) - self.n_ways
+        n = int(self.n_ways.sum())
+        self.end, self.ids, score = np.empty(n, np.int32), np.empty(n, np.int32), np.empty(n)
+        free = self.first.copy()
+        for at, end, ids, scores in reversed(found):  # the longest from each place first
+            way = free[at]
+            self.end[way], self.ids[way], score[way] = end, ids, scores
+            free[at] += 1
+        self.start = np.repeat(np.arange(len(text), dtype=np.int32), self.n_ways)
+
+        # sum up over all ways to the end of a word, for the last places of all words first
+        places = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")[len(words) :]
+        n_ways = self.n_ways[places]
+        head = np.cumsum(n_ways) - n_ways
+        ways = np.repeat(self.first[places] - head, n_ways) + np.arange(n)
+        ending, scores = self.end[ways], score[ways]
+        level = np.append(np.flatnonzero(np.diff(left[places], prepend=0)), len(places))
+        edge = np.append(head, n)
+        after = np.zeros(len(text))
+        for a, b in zip(level[:-1], level[1:], strict=True):
+            first, last = edge[a], edge[b]
+            after[places[a:b]] = np.logaddexp.reduceat(scores[first:last] + after[ending[first:last]], head[a:b] - first)
+        self.logp = score + after[self.end] - after[self.start]
+
+        #: The probability of all ways from the same place up to this one.
+        self.upto = np.exp(self.logp)
+        several = np.flatnonzero(self.n_ways > 1)
+        for nth in range(1, int(self.n_ways.max(initial=1))):
+            several = several[self.n_ways[several] > nth]
+            now = self.first[several] + nth
+            self.upto[now] += self.upto[now - 1]
+        self.upto[(self.first + self.n_ways - 1)[self.n_ways > 0]] = 2.0
+        #: The first way from the place where each ends, or -1 at the end of a word.
+        self.then = np.where(self.n_ways > 0, self.first, np.int32(-1))[self.end]
+        self.first_way = self.first[behind + 1 - size]
+
+    def others(self, ways: np.ndarray) -> np.ndarray:
+        """The probability of all other ways from the place of each, exact also where it is tiny."""
+        n = self.n_ways[self.start[ways]]
+        head = np.cumsum(n) - n
+        all_ways = np.repeat(self.first[self.start[ways]] - head, n) + np.arange(n.sum())
+        p = np.exp(self.logp[all_ways])
+        p[all_ways == np.repeat(ways, n)] = 0.0
+        return np.add.reduceat(p, head) if len(ways) else p
+
+    def walk(self, way: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draw ways to the end of each word: all in order, and where each word's begin.
+
+        ``way`` is the first way from the place where to start, or -1 at the end of a word.
         """
-        found = self._ways.get(word)
-        if found is None:
-            lattice = self._lattice(word)
-            n, top = [0] * len(word) + [1], [0.0] * (len(word) + 1)
-            for i in range(len(word) - 1, -1, -1):
-                n[i] = min(LISTED + 1, sum(n[end] for _, end, _ in lattice[i]))
-                top[i] = max(p + top[end] for _, end, p in lattice[i])
-            if n[0] > LISTED:
-                found = top[0], None, lattice
-            else:
-                endings: list[list[tuple[tuple[int, ...], float]]] = [[] for _ in word] + [[((), 0.0)]]
-                for i in range(len(word) - 1, -1, -1):
-                    endings[i] = [(ids + more, p + q) for ids, end, p in lattice[i] for more, q in endings[end]]
-                listed = sorted(endings[0], key=lambda way: -way[1])
-                sums = np.cumsum([math.exp(p) for _, p in listed])[:-1].tolist()
-                found = top[0], sums, [(np.array(ids, "<i4").tobytes(), p) for ids, p in listed]
-            size = sum(map(len, lattice)) if found[1] is None else len(found[2])
-            if self._n_ways + size > REMEMBERED_WAYS:
-                self._ways.clear()
-                self._n_ways = 0
-            self._ways[word] = found
-            self._n_ways += size
-        return found
-
-    @staticmethod
-    def _walked(lattice: Lattice, uniform: Callable[[], float]) -> tuple[bytes, float]:
-        """One segmentation of a word, drawn piece by piece."""
-        place, found, logp = 0, [], 0.0
-        while place < len(lattice):
-            left = uniform()
-            for ids, end, p in lattice[place]:
-                left -= math.exp(p)
-                if left < 0:
-                    break
-            found += ids
-            place, logp = end, logp + p
-        return np.array(found, "<i4").tobytes(), logp
-
-    def drawn(self, text: str, k: int, key: str) -> list[Sample]:
-        """Up to ``k`` different segmentations, the highest noisy value first."""
-        words = [self.ways(marked(word)) for word in words_of(text)]
-        if 2 * k * math.exp(sum(top for top, _, _ in words)) > 1:
-            return self._searched(text, k, key)
-        uniform = random.Random(key).random
-        wait = lambda: -math.log(uniform() or 5e-324)
-        # the noisy values, highest first, are -log of these times, at which ever rarer rests arrive
-        done, rest, time = {}, 1.0, wait()
-        while len(done) < k:
-            parts = [
-                ways[bisect(sums, uniform())] if sums is not None else self._walked(ways, uniform) for _, sums, ways in words
-            ]
-            ids = b"".join([part[0] for part in parts])
-            if ids not in done:
-                done[ids] = logp = sum([part[1] for part in parts])
-                rest -= math.exp(logp)
-                time += wait() / rest
-        return [(ids, logp, _log_inclusion(logp + math.log(time))) for ids, logp in done.items()]
-
-    def sample(self, text: str, k: int, key: str) -> list[tuple[list[int], float, float]]:
-        """Up to ``k`` different segmentations: piece ids, log-probability, inclusion probability."""
-        return [(np.frombuffer(ids, "<i4").tolist(), logp, math.exp(q)) for ids, logp, q in self.drawn(text, k, key)]
-
-    def _searched(self, text: str, k: int, key: str) -> list[Sample]:
-        """The same by best-first search."""
-        words = [self.lattice(marked(word)) for word in words_of(text)]
-        uniform = random.Random(key).random
-        gumbel = lambda: -math.log(-math.log(uniform() or 5e-324))
-        # (minus the bound, order of creation, log-probability, word, place, piece ids back to the start)
-        open_ = [(-gumbel(), 0, 0.0, 0, 0, None)]
-        made, done = 0, []
-        while open_ and len(done) < k:
-            bound, _, logp, word, place, path = heapq.heappop(open_)
-            while word < len(words):
-                ways = words[word][place]
-                if len(ways) == 1:
-                    ids, end, p = ways[0]
-                else:
-                    noisy = [logp + way[2] + gumbel() for way in ways]
-                    top = max(noisy)
-                    best = noisy.index(top)
-                    # shift the noise so that the highest value is the bound handed down
-                    for i, value in enumerate(noisy):
-                        if i != best:
-                            ids, end, p = ways[i]
-                            v = -bound - value + math.log1p(-math.exp(value - top)) if value < top else -math.inf
-                            lower = -bound - max(0.0, v) - math.log1p(math.exp(-abs(v)))
-                            made += 1
-                            nxt = (word, end) if end < len(words[word]) else (word + 1, 0)
-                            heapq.heappush(open_, (-lower, made, logp + p, *nxt, (ids, path)))
-                    ids, end, p = ways[best]
-                logp, path = logp + p, (ids, path)
-                word, place = (word, end) if end < len(words[word]) else (word + 1, 0)
-            done.append((path, logp))
-        passed_over = -open_[0][0] if open_ else -math.inf
-        return [(self._ids(path), logp, _log_inclusion(logp - passed_over)) for path, logp in done]
-
-    @staticmethod
-    def _ids(path: tuple | None) -> bytes:
-        parts = []
-        while path:
-            parts.append(path[0])
-            path = path[1]
-        return np.array([i for ids in reversed(parts) for i in ids], "<i4").tobytes()
+        way = way.copy()
+        who, taken, count = np.arange(len(way)), [], np.zeros(len(way) + 1, np.int64)
+        while True:
+            going = np.flatnonzero(way >= 0)
+            if len(going) < len(way):
+                way, who, seeds = way[going], who[going], seeds[going]
+            if not len(way):
+                break
+            seeds = seeds * _CHAR + _STEP
+            drawn = _fraction(seeds)
+            over = np.flatnonzero(drawn >= self.upto[way])
+            while len(over):
+                way[over] += 1
+                over = over[drawn[over] >= self.upto[way[over]]]
+            taken.append((who, way))
+            count[who + 1] = len(taken)
+            way = self.then[way]
+        begin = np.cumsum(count)
+        ways = np.empty(begin[-1], np.int32)
+        for step, (who, way) in enumerate(taken):
+            ways[begin[who] + step] = way
+        return ways, begin
+
+    def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draw ways for whole words, by their numbers."""
+        blocks = range(0, len(words), BLOCK_WORDS)
+        drawn = [self.walk(self.first_way[words[i : i + BLOCK_WORDS]], seeds[i : i + BLOCK_WORDS]) for i in blocks]
+        count = [np.diff(begin) for _, begin in drawn]
+        return np.concatenate([np.zeros(0, np.int32), *(ways for ways, _ in drawn)]), np.cumsum(np.concatenate([[0], *count]))
+
+    def other_way(self, used: list[int], drawn: float) -> tuple[int, float]:
+        """A way from the same place as those ``used``, and the probability of the ones left after it."""
+        first = self.first[self.start[used[0]]]
+        p = np.exp(self.logp[first : first + self.n_ways[self.start[used[0]]]])
+        p[np.array(used) - first] = 0.0
+        upto = np.cumsum(p)
+        way = int(np.searchsorted(upto, drawn * upto[-1], "right"))
+        p[way] = 0.0
+        return int(first) + way, float(p.sum())
+
+
+class Drawn:
+    """One segmentation of many words, drawn independently of each other."""
+
+    def __init__(self, lattice: Lattice, words: np.ndarray, noise: np.ndarray):
+        self.ways, self.begin = lattice.draw(words, noise)
+        self.logp = np.concatenate(([0.0], np.cumsum(lattice.logp[self.ways])))
+
+    def between(self, a: int, b: int, reached: float) -> tuple[np.ndarray, np.ndarray]:
+        """The ways of the words ``a`` to ``b``, and the log-probability before each and at the end, ``reached`` at first."""
+        first, last = self.begin[a], self.begin[b]
+        return self.ways[first:last], self.logp[first : last + 1] + (reached - self.logp[first])
+
+
+def _search(lattice: Lattice, drawn: list[Drawn], a: int, b: int, seed: np.ndarray) -> list[tuple[np.ndarray, float, float]]:
+    """Different segmentations of the words ``a`` to ``b``: ways, log-probability, log-inclusion.
+
+    Each of ``drawn`` supplies the words of one of them, from where it leaves an
+    earlier one. A set that is still closed is known by a segmentation found before
+    and the first step that leaves it; ``closed`` has their times, infinite where
+    a set is empty.
+    """
+    found, closed, used = [], [], []
+    for nth, free in enumerate(drawn):
+        noise = mix(seed + np.uint64(nth + 1) * _SEARCH)
+        if nth == 0:
+            time, step, first = -math.log(_uniform(noise)[0]), 0, 0.0
+            path, reached = free.between(a, b, 0.0)
+        else:
+            best = [times.min(initial=math.inf) for times in closed]
+            time = min(best)
+            if time == math.inf:
+                break
+            parent = best.index(time)
+            step = int(closed[parent].argmin())
+            closed[parent][step] = math.inf
+            before, sums = found[parent]
+            split, out = used[parent]
+            out = out if step == split else [int(before[step])]
+            way, left = lattice.other_way(out, _uniform(noise)[0])
+            rest, _ = lattice.walk(lattice.then[way : way + 1], noise + _WORD)
+            new = np.concatenate((np.array([way], np.int32), rest))
+            to_here = sums[step] + np.cumsum(lattice.logp[new])
+            word = a + 1 + np.count_nonzero(lattice.then[before[:step]] < 0)
+            tail, tail_sums = free.between(word, b, to_here[-1])
+            path = np.concatenate((before[:step], new, tail))
+            reached = np.concatenate((sums[: step + 1], to_here[:-1], tail_sums))
+            first = to_here[0]
+        n = min(len(path), int(np.searchsorted(-reached, NEGLIGIBLE - first)))
+        mass = lattice.others(path[:n])
+        if nth:
+            mass[:step] = 0.0
+            mass[step] = left
+        mass *= np.exp(reached[:n])
+        waits = -np.log(_uniform(noise + np.arange(1, n + 1, dtype=np.uint64) * _STEP))
+        closed.append(time + np.divide(waits, mass, out=np.full(n, math.inf), where=mass > 0))
+        used.append((step, [*out, way]) if nth else (-1, []))
+        found.append((path, reached))
+    passed_over = min(times.min(initial=math.inf) for times in closed)
+    return [(path, float(reached[-1]), _log_inclusion(reached[-1], passed_over)) for path, reached in found]
+
+
+def sampled(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[list[Sample]]:
+    """Up to ``k`` different segmentations of each text, the highest noisy value first.
+
+    A character outside the vocabulary has the id ~code; ``with_bytes`` replaces it.
+    """
+    index: dict[str, int] = {}
+    words, bounds = [], [0]
+    for text in texts:
+        words += [index.setdefault(word, len(index)) for word in words_of(text)]
+        bounds.append(len(words))
+    lattice = Lattice(pieces, list(index))
+    size = np.diff(bounds)
+    nth = (np.arange(len(words)) - np.repeat(bounds[:-1], size)).astype(np.uint64)
+    noise = np.repeat(mix(seeds), size) + nth * _WORD
+    numbers = np.array(words, np.int64)
+    drawn = [Drawn(lattice, numbers, mix(noise + np.uint64(i) * _SAMPLE)) for i in range(k)]
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        found = _search(lattice, drawn, a, b, seeds[i : i + 1])
+        yield [(lattice.ids[path], logp, inclusion) for path, logp, inclusion in found]
 
 
 @lru_cache(maxsize=1)
-def segmenter(path: str, sharpness: float) -> Segmenter:
-    """One segmenter per worker process and vocabulary."""
-    return Segmenter(path, sharpness)
-
-
-def _sample_rows(batch: pa.RecordBatch, rows: list[tuple[int, int]], found: list[Sample]) -> pa.RecordBatch:
-    """One row for each sample, with all but the last two columns of the row it comes from."""
-    kept = [column.take(pa.array([row for row, _ in rows], pa.int64())) for column in batch.columns[:-2]]
-    ends = np.cumsum([0, *(len(ids) // 4 for ids, _, _ in found)], dtype=np.int32)
-    ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join([x[0] for x in found]), "<i4")))
-    logs = np.array([x[2] for x in found], float)
-    made = [pa.array([i for _, i in rows], pa.int32()), ids, pa.array([x[1] for x in found], pa.float64()),
-            pa.array(np.exp(logs)), pa.array(logs)]
-    names = ["sample", "ids", "log_probability", "inclusion", "log_inclusion"]
-    return pa.RecordBatch.from_arrays([*kept, *made], [*batch.schema.names[:-2], *names])
-
-
-def sample_batches(path: str, sharpness: float, k: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Replace the last two columns, a key and the text, by one row for each sample."""
-
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = segmenter(path, sharpness)
+def vocabulary_pieces(path: str, sharpness: float) -> Pieces:
+    """The pieces, read once by each worker process."""
+    return Pieces(path, sharpness)
+
+
+def _slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts up to ``SLICE_CHARS`` at a time, with the row of the first."""
+    first, size, held = 0, 0, []
+    for row, text in enumerate(texts):
+        text = text.as_py() or ""
+        if held and size + len(text) > SLICE_CHARS:
+            yield first, held
+            first, size, held = row, 0, []
+        held.append(text)
+        size += len(text)
+    if held:
+        yield first, held
+
+
+def sample_batches(path: str, sharpness: float, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replace the last two columns, a seed and the text, by one row for each sample."""
+
+    def batches_of_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = vocabulary_pieces(path, sharpness)
         for batch in batches:
-            keys, texts = batch.columns[-2:]
-            rows, found, size = [], [], 0
-            for row, (key, text) in enumerate(zip(keys, texts, strict=True), 1):
-                samples = model.drawn(text.as_py() or "", k, f"{seed}|{key.as_py()}")
-                rows += [(row - 1, i) for i in range(1, len(samples) + 1)]
-                found += samples
-                size += sum(len(ids) // 4 for ids, _, _ in samples)
-                if size >= BATCH_IDS or row == len(batch):
-                    yield _sample_rows(batch, rows, found)
-                    rows, found, size = [], [], 0
-
-    return sampled
+            seeds = batch.column(batch.num_columns - 2).to_numpy().view(np.uint64)
+            for first, texts in _slices(batch.column(batch.num_columns - 1)):
+                found = list(sampled(pieces, texts, seeds[first : first + len(texts)], k))
+                rows = np.repeat(np.arange(first, first + len(texts)), [len(samples) for samples in found])
+                ids, logp, inclusion = zip(*chain.from_iterable(found), strict=True)
+                ids, ends = pieces.with_bytes(np.concatenate(ids), np.cumsum([0, *map(len, ids)]))
+                made = {
+                    "sample": pa.array([i for samples in found for i in range(1, len(samples) + 1)], pa.int32()),
+                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                    "log_probability": pa.array(logp, pa.float64()),
+                    "inclusion": pa.array(np.exp(inclusion)),
+                    "log_inclusion": pa.array(inclusion, pa.float64()),
+                }
+                kept = [column.take(pa.array(rows)) for column in batch.columns[:-2]]
+                yield pa.RecordBatch.from_arrays([*kept, *made.values()], [*batch.schema.names[:-2], *made])
+
+    return batches_of_samples
 
 
 def sampled_segmentations(
@@ -250,16 +379,16 @@ def sampled_segmentations(
     """The ``key`` columns, ``sample`` (from 1), ``ids``, ``log_probability``, ``inclusion`` and ``log_inclusion``.
 
     Each whole ``text`` gives ``k`` different segmentations, the highest noisy
-    value first, or all that it has if fewer. A null or empty text has one, of
-    no pieces. In long texts ``inclusion`` is too small for a double; its
-    logarithm isn't. Rows with equal keys and texts give equal samples. A higher
+    value first, or all that it has if fewer. A null or empty text has one, of no
+    pieces. In long texts ``inclusion`` is too small for a double; its logarithm
+    isn't. Rows with equal keys and texts give equal samples. A higher
     ``sharpness`` favours likely segmentations. ``decoded`` turns ids back.
     """
     text = F.col("text").cast("string").alias("text")
-    chosen = rows.select(*key, F.to_json(F.struct(*key)).alias("key"), text)
+    chosen = rows.select(*key, F.xxhash64(F.lit(seed), *key).alias("seed"), text)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[:-2])
     made = "sample int, ids array<int>, log_probability double, inclusion double, log_inclusion double"
-    return chosen.mapInArrow(sample_batches(vocabulary or default_vocabulary(), sharpness, k, seed), f"{kept}, {made}")
+    return chosen.mapInArrow(sample_batches(vocabulary or default_vocabulary(), sharpness, k), f"{kept}, {made}")
 
 
 def decoded(rows: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -267,7 +396,7 @@ def decoded(rows: DataFrame, vocabulary: str | None = None) -> DataFrame:
     path = vocabulary or default_vocabulary()
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = segmenter(path, 1.0).model
+        model = vocabulary_pieces(path, 1.0).model
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index("ids"))
             texts = [model.decode(i.as_py() or []) if i.as_py() else "" for i in ids]

@@ -202,27 +202,72 @@ def test_counts_and_samples_of_subwords():
     for text, n in (("x" + 8 * " " + "y", 3), ("x" + 20 * " " + "y", 4), ("  x", 2), ("x   ", 2), ("x y", 2)):
         assert counter.of_text(text) == n
 
-    segmenter = segmentations.Segmenter(path, 1.0)
-    samples = segmenter.sample("Hello the  world", 5, "key")
-    assert len({tuple(ids) for ids, _, _ in samples}) == 5 and samples == segmenter.sample("Hello the  world", 5, "key")
-    assert {segmenter.model.decode(ids) for ids, _, _ in samples} == {"Hello the  world"}
-    run = segmenter.model.piece_to_id("▁" * 8)
-    assert any(run in ids for i in range(200) for ids, _, _ in segmenter.sample("x" + 8 * " " + "y", 5, str(i)))
-    estimate = np.mean([sum(math.exp(p) / q for _, p, q in segmenter.sample("then", 2, str(i))) for i in range(4000)])
-    assert abs(estimate - 1) < 0.05  # all segmentations together have probability 1
-
-
-def test_samples_of_long_texts_follow_the_search():
-    segmenter = segmentations.Segmenter(unigram_counts.default_vocabulary(), 1.0)
-    text, n = "onereneation stationed cafeteria", 3000
-    assert 2 * 2 * math.exp(sum(segmenter.ways("▁" + word)[0] for word in text.split(" "))) <= 1  # so it is drawn word by word
-    estimates = {}
-    for draw in (segmenter.drawn, segmenter._searched):
-        samples = [draw(text, 2, str(i)) for i in range(n)]
-        assert all(len({ids for ids, _, _ in found}) == 2 for found in samples)
-        assert abs(np.mean([sum(math.exp(p - q) for _, p, q in found) for found in samples]) - 1) < 0.05
-        estimates[draw] = np.mean([[p for _, p, _ in found] for found in samples], axis=0)
-    assert np.allclose(*estimates.values(), atol=0.15)
+
+def samples_of(pieces, texts, k, first_seed=0):
+    """Piece ids, log-probability and inclusion probability of each text's samples."""
+    seeds = np.arange(first_seed, first_seed + len(texts), dtype=np.uint64)
+    return [
+        [(tuple(pieces.with_bytes(ids, [0])[0].tolist()), logp, math.exp(q)) for ids, logp, q in found]
+        for found in segmentations.sampled(pieces, texts, seeds, k)
+    ]
+
+
+def all_segmentations(pieces, text):
+    """The probability of every way to write a short text of known characters, listed by trying all cuts."""
+    ids = {pieces.model.id_to_piece(int(i)): (int(i), score) for i, score in zip(pieces.ids, pieces.scores, strict=True)}
+    listed = {(): 0.0}
+    for word in text.split(" "):
+        word, ways = "▁" + word, []
+        for cuts in itertools.product((False, True), repeat=len(word) - 1):
+            bounds = [0, *(i for i, cut in enumerate(cuts, 1) if cut), len(word)]
+            parts = [word[i:j] for i, j in itertools.pairwise(bounds)]
+            if all(part in ids for part in parts):
+                ways.append((tuple(ids[part][0] for part in parts), sum(ids[part][1] for part in parts)))
+        total = math.log(sum(math.exp(score) for _, score in ways))
+        listed = {done + more: p + score - total for done, p in listed.items() for more, score in ways}
+    return {found: math.exp(p) for found, p in listed.items()}
+
+
+def test_samples_of_subwords():
+    pieces = segmentations.Pieces(unigram_counts.default_vocabulary(), 1.0)
+    text = "Hello the  world \n ქა\0 😀"
+    (samples,) = samples_of(pieces, [text], 5)
+    assert len({ids for ids, _, _ in samples}) == 5 and [samples] == samples_of(pieces, [text], 5)
+    assert {pieces.model.decode(list(ids)) for ids, _, _ in samples} == {text}
+    run = pieces.model.piece_to_id("▁" * 8)
+    assert any(run in ids for found in samples_of(pieces, ["x" + 8 * " " + "y"] * 200, 5) for ids, _, _ in found)
+    assert samples_of(pieces, [""], 3) == [[((), 0.0, 1.0)]]
+
+
+@pytest.mark.parametrize("sharpness", [1.0, 0.3, 4.0])
+def test_samples_match_a_listing_of_all_segmentations(sharpness):
+    pieces, n = segmentations.Pieces(unigram_counts.default_vocabulary(), sharpness), 4_000
+    for text in ("then", "in on"):
+        exact = all_segmentations(pieces, text)
+        everything = samples_of(pieces, [text], len(exact) + 3)[0]
+        assert {ids: pytest.approx(math.exp(logp)) for ids, logp, _ in everything} == exact
+        assert all(inclusion == 1 for _, _, inclusion in everything)
+        found = samples_of(pieces, [text] * n, 2)
+        first, both = Counter(x[0][0] for x in found), Counter((x[0][0], x[1][0]) for x in found)
+        for a, p in exact.items():
+            assert abs(first[a] / n - p) < 5 * math.sqrt(p / n) + 1e-3
+            for b, q in exact.items():  # the second is drawn from what the first leaves
+                together = 0.0 if a == b else p * q / sum(other for ids, other in exact.items() if ids != a)
+                assert abs(both[a, b] / n - together) < 5 * math.sqrt(together / n) + 1e-3
+        if sharpness < 4:
+            estimate = np.mean([sum(math.exp(logp) / inclusion for _, logp, inclusion in x) for x in found])
+            assert abs(estimate - 1) < 0.05  # all segmentations together have probability 1
+
+
+def test_samples_do_not_depend_on_the_texts_beside_them():
+    rng = random.Random(6)
+    pieces = segmentations.Pieces(unigram_counts.default_vocabulary(), 1.0)
+    texts = [prose(rng, rng.randint(0, 300)) for _ in range(60)] + ["x" * 5_000, "\n" * 3_000]
+    together = samples_of(pieces, texts, 3)
+    alone = [samples_of(pieces, [text], 3, first_seed=i)[0] for i, text in enumerate(texts)]
+    assert [[ids for ids, _, _ in found] for found in together] == [[ids for ids, _, _ in found] for found in alone]
+    for text, found in zip(texts, together, strict=True):
+        assert all(pieces.model.decode(list(ids)) == text for ids, _, _ in found)
 
 
 def test_whole_documents_are_segmented(spark, data_dir):
