@@ -37,7 +37,7 @@ from contrail.llm.text_arrays import mix
 from contrail.llm.unigram_counts import SPACE_MARK, default_vocabulary, words_of
 
 #: Texts are handled together up to so many characters; a longer one is handled alone.
-SLICE_CHARS = 6_000_000
+SLICE_CHARS = 2_000_000
 #: The words that are drawn at once.
 BLOCK_WORDS = 1 << 15
 #: Sets whose log-probability is lower than that of the set they split from by this much count as
@@ -115,7 +115,7 @@ class Pieces:
             at = np.flatnonzero(self.maybe[hashes >> np.uint64(45)])
             piece = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
             equal = self.hashes[piece] == hashes[at]
-            yield at[equal], piece[equal]
+            yield at[equal].astype(np.int32), piece[equal].astype(np.int32)
 
     def with_bytes(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters outside the vocabulary, written as ~code, by their bytes; ``ends`` move along."""
@@ -145,31 +145,35 @@ class Lattice:
         behind = np.cumsum(size) - 1
         left = np.repeat(behind, size) - np.arange(len(text))
 
-        found = [(at, at + n, pieces.ids[piece], pieces.scores[piece]) for n, (at, piece) in enumerate(pieces.matches(codes), 1)]
+        found = list(pieces.matches(codes))
         outside = left > 0
         if found:
             outside[found[0][0]] = False
         at = np.flatnonzero(outside)
-        found.append((at, at + 1, ~codes[at].astype(np.int32), pieces.byte_score * _utf8_size(codes[at])))
         #: How many ways leave each place, and the first of them.
         self.n_ways = np.zeros(len(text), np.int32)
-        for at, *_ in found:
-            self.n_ways[at] += 1
+        for places, _ in found:
+            self.n_ways[places] += 1
+        self.n_ways[at] += 1
         self.first = np.cumsum(self.n_ways, dtype=np.int32) - self.n_ways
         n = int(self.n_ways.sum())
         self.end, self.ids, score = np.empty(n, np.int32), np.empty(n, np.int32), np.empty(n)
         free = self.first.copy()
-        for at, end, ids, scores in reversed(found):  # the longest from each place first
-            way = free[at]
-            self.end[way], self.ids[way], score[way] = end, ids, scores
-            free[at] += 1
+        while found:  # the longest from each place first
+            length = len(found)
+            places, piece = found.pop()
+            way = free[places]
+            self.end[way], self.ids[way], score[way] = places + length, pieces.ids[piece], pieces.scores[piece]
+            free[places] += 1
+        way = free[at]
+        self.end[way], self.ids[way], score[way] = at + 1, ~codes[at].astype(np.int32), pieces.byte_score * _utf8_size(codes[at])
         self.start = np.repeat(np.arange(len(text), dtype=np.int32), self.n_ways)
 
         # sum up over all ways to the end of a word, for the last places of all words first
         places = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")[len(words) :]
         n_ways = self.n_ways[places]
         head = np.cumsum(n_ways) - n_ways
-        ways = np.repeat(self.first[places] - head, n_ways) + np.arange(n)
+        ways = np.repeat(self.first[places] - head.astype(np.int32), n_ways) + np.arange(n, dtype=np.int32)
         ending, scores = self.end[ways], score[ways]
         level = np.append(np.flatnonzero(np.diff(left[places], prepend=0)), len(places))
         edge = np.append(head, n)
