@@ -13,8 +13,8 @@ found. Each part gets a noisy maximum below the last value, and the part with
 the highest is opened next. Noisy values are kept as times, exp(-value), at which
 a set of probability p is reached after an exponential wait of mean 1/p.
 
-Most of the work is drawing pieces for words, which numpy does for many texts at
-once, over the lattices of their different words. With each sample comes its
+Numpy draws the pieces and searches for many texts at once, over the lattices of
+their different words. With each sample comes its
 inclusion probability given the first value that did not make it, which turns
 sums over samples into unbiased estimates. The noise depends only on the seed
 and the row's key, so reruns agree.
@@ -23,9 +23,11 @@ and the row's key, so reruns agree.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -100,22 +102,27 @@ class Pieces:
         hashes = np.array([list(_hashes(_codes(text), len(text)))[-1][0] for text in texts])
         order = np.argsort(hashes)
         scale = math.log(math.log(len(ranked) + 1) + 1)
-        self.hashes = hashes[order]
+        self.hashes = np.append(hashes[order], ~np.uint64(0))
         self.ids = np.array(ranked, np.int32)[order]
         self.scores = -sharpness * (np.log(order + 2) + scale)
-        #: Tells for the upper bits of a hash whether any piece has them.
-        self.maybe = np.zeros(1 << 19, bool)
-        self.maybe[hashes >> np.uint64(45)] = True
+        #: How many pieces have the same upper bits of their hashes, at most; whether any has them, and the first.
+        sharing = np.bincount((hashes >> np.uint64(45)).view(np.int64), minlength=1 << 19)
+        self.most_sharing = int(sharing.max())
+        self.maybe = sharing > 0
+        self.first_piece = (np.cumsum(sharing) - sharing).astype(np.int32)
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         self.byte_score = -sharpness * (math.log(len(ranked) + 2) + scale)
 
     def matches(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For pieces of 1, 2, ... characters: the places where one begins, and which."""
         for hashes in _hashes(codes, self.longest):
-            at = np.flatnonzero(self.maybe[hashes >> np.uint64(45)])
-            piece = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
-            equal = self.hashes[piece] == hashes[at]
-            yield at[equal].astype(np.int32), piece[equal].astype(np.int32)
+            upper = (hashes >> np.uint64(45)).view(np.int64)
+            at = np.flatnonzero(self.maybe[upper])
+            piece, hashes = self.first_piece[upper[at]], hashes[at]
+            for _ in range(1, self.most_sharing):
+                piece += self.hashes[piece] < hashes
+            equal = self.hashes[piece] == hashes
+            yield at[equal].astype(np.int32), piece[equal]
 
     def with_bytes(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters outside the vocabulary, written as ~code, by their bytes; ``ends`` move along."""
@@ -239,15 +246,25 @@ class Lattice:
         count = [np.diff(begin) for _, begin in drawn]
         return np.concatenate([np.zeros(0, np.int32), *(ways for ways, _ in drawn)]), np.cumsum(np.concatenate([[0], *count]))
 
-    def other_way(self, used: list[int], drawn: float) -> tuple[int, float]:
-        """A way from the same place as those ``used``, and the probability of the ones left after it."""
-        first = self.first[self.start[used[0]]]
-        p = np.exp(self.logp[first : first + self.n_ways[self.start[used[0]]]])
-        p[np.array(used) - first] = 0.0
-        upto = np.cumsum(p)
-        way = int(np.searchsorted(upto, drawn * upto[-1], "right"))
-        p[way] = 0.0
-        return int(first) + way, float(p.sum())
+    def other_ways(self, steps: np.ndarray, earlier: np.ndarray, at: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Another way from the place of each of the steps ``at``, and the probability of those left after it.
+
+        The way of a step is taken already, as are those of the steps to which ``earlier`` leads from it.
+        """
+        place = self.start[steps[at]]
+        first, row = self.first[place], np.arange(len(at))
+        nth = np.arange(self.n_ways[place].max(initial=0))
+        there = nth < self.n_ways[place][:, None]
+        p = np.exp(self.logp[np.where(there, first[:, None] + nth, 0)]) * there
+        taken = row
+        while len(at):
+            p[taken, steps[at] - first[taken]] = 0.0
+            at = earlier[at]
+            taken, at = taken[at >= 0], at[at >= 0]
+        upto = np.cumsum(p, axis=1)
+        way = np.count_nonzero(upto <= drawn[:, None] * upto[:, -1:], axis=1)
+        p[row, way] = 0.0
+        return (first + way).astype(np.int32), p.sum(axis=1)
 
 
 class Drawn:
@@ -257,58 +274,110 @@ class Drawn:
         self.ways, self.begin = lattice.draw(words, noise)
         self.logp = np.concatenate(([0.0], np.cumsum(lattice.logp[self.ways])))
 
-    def between(self, a: int, b: int, reached: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ways of the words ``a`` to ``b``, and the log-probability before each and at the end, ``reached`` at first."""
-        first, last = self.begin[a], self.begin[b]
-        return self.ways[first:last], self.logp[first : last + 1] + (reached - self.logp[first])
 
+def _joined(*parts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each text a stretch of every array, given by starts and sizes, in turn; and where each text's begin."""
+    begin = np.concatenate(([0], np.cumsum(sum(size for _, _, size in parts))))
+    joined, to = np.empty(begin[-1], np.int32), begin[:-1]
+    for values, start, size in parts:
+        nth = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        joined[np.repeat(to, size) + nth] = values[np.repeat(start, size) + nth]
+        to = to + size
+    return joined, begin
+
+
+class Steps(NamedTuple):
+    """Steps of segmentations: the way, the log-probability before it, its word, and an earlier step from the same place or -1."""
 
-def _search(lattice: Lattice, drawn: list[Drawn], a: int, b: int, seed: np.ndarray) -> list[tuple[np.ndarray, float, float]]:
-    """Different segmentations of the words ``a`` to ``b``: ways, log-probability, log-inclusion.
+    way: np.ndarray
+    before: np.ndarray
+    word: np.ndarray
+    earlier: np.ndarray
 
-    Each of ``drawn`` supplies the words of one of them, from where it leaves an
-    earlier one. A set that is still closed is known by a segmentation found before
-    and the first step that leaves it; ``closed`` has their times, infinite where
-    a set is empty.
+
+class Closed(NamedTuple):
+    """Closed sets of segmentations, each known by the step at which it leaves one found before.
+
+    They have the number of the text, where the step stands among all, its number
+    in the segmentation, and the time of the set.
     """
-    found, closed, used = [], [], []
+
+    text: np.ndarray
+    at: np.ndarray
+    number: np.ndarray
+    time: np.ndarray
+
+    def soonest(self) -> np.ndarray:
+        """Where the set with the lowest time of each text stands, for the texts that have any."""
+        least = np.full(self.text.max(initial=-1) + 1, math.inf)
+        np.minimum.at(least, self.text, self.time)
+        at = np.flatnonzero(self.time == least[self.text])
+        return at[np.unique(self.text[at], return_index=True)[1]]
+
+
+def _search(lattice: Lattice, drawn: list[Drawn], bounds: np.ndarray, seeds: np.ndarray) -> Iterator[list[tuple[np.ndarray, float, float]]]:
+    """Different segmentations of each text: ways, log-probability, log-inclusion.
+
+    The words of text i are ``bounds[i]`` to ``bounds[i + 1]``. Each of ``drawn``
+    supplies those of one more segmentation of every text, from where it leaves an
+    earlier one. Only the first steps are kept, as all sets that leave later count as empty.
+    """
+    found: list[list[tuple[np.ndarray, float]]] = [[] for _ in seeds]
+    whole, real = np.zeros(0, np.int64), np.zeros(0)
+    steps, closed = Steps(np.zeros(0, np.int32), real, whole, whole), Closed(whole, whole, whole, real)
     for nth, free in enumerate(drawn):
-        noise = mix(seed + np.uint64(nth + 1) * _SEARCH)
         if nth == 0:
-            time, step, first = -math.log(_uniform(noise)[0]), 0, 0.0
-            path, reached = free.between(a, b, 0.0)
+            text, split = np.arange(len(seeds)), np.full(len(seeds), -1)
+            noise = mix(seeds + _SEARCH)
+            time, first, reached = -np.log(_uniform(noise)), np.zeros(len(seeds)), np.zeros(len(seeds))
+            word, own = bounds[:-1], []
         else:
-            best = [times.min(initial=math.inf) for times in closed]
-            time = min(best)
-            if time == math.inf:
-                break
-            parent = best.index(time)
-            step = int(closed[parent].argmin())
-            closed[parent][step] = math.inf
-            before, sums = found[parent]
-            split, out = used[parent]
-            out = out if step == split else [int(before[step])]
-            way, left = lattice.other_way(out, _uniform(noise)[0])
-            rest, _ = lattice.walk(lattice.then[way : way + 1], noise + _WORD)
-            new = np.concatenate((np.array([way], np.int32), rest))
-            to_here = sums[step] + np.cumsum(lattice.logp[new])
-            word = a + 1 + np.count_nonzero(lattice.then[before[:step]] < 0)
-            tail, tail_sums = free.between(word, b, to_here[-1])
-            path = np.concatenate((before[:step], new, tail))
-            reached = np.concatenate((sums[: step + 1], to_here[:-1], tail_sums))
-            first = to_here[0]
-        n = min(len(path), int(np.searchsorted(-reached, NEGLIGIBLE - first)))
-        mass = lattice.others(path[:n])
+            opened = closed.soonest()
+            text, at, split, time = (column[opened] for column in closed)
+            closed = Closed(*(np.delete(column, opened) for column in closed))
+            noise = mix(seeds[text] + np.uint64(nth + 1) * _SEARCH)
+            way, left = lattice.other_ways(steps.way, steps.earlier, at, _uniform(noise))
+            rest, begin = lattice.walk(lattice.then[way], noise + _WORD)
+            first = steps.before[at] + lattice.logp[way]
+            reached = first + np.diff(np.concatenate(([0.0], np.cumsum(lattice.logp[rest])))[begin])
+            word = steps.word[at] + 1
+            one = np.ones(len(way), np.int64)
+            own = [(steps.way, at - split, split), (way, np.arange(len(way)), one), (rest, begin[:-1], np.diff(begin))]
+
+        # go on with the words drawn, of which only likely steps are kept
+        tail, end = free.begin[word], free.begin[bounds[text + 1]]
+        likely = np.searchsorted(-free.logp, NEGLIGIBLE - first + reached - free.logp[tail])
+        ways, begin = _joined(*own, (free.ways, tail, np.clip(likely, tail, end) - tail))
+        joint = begin[:-1] + sum(size for _, _, size in own)
+        logp = reached + free.logp[end] - free.logp[tail]
+        for i, a, b, c, d, p in zip(*(x.tolist() for x in (text, begin[:-1], joint, tail, end, logp)), strict=True):
+            found[i].append((np.concatenate((ways[a:b], free.ways[c:d])), p))
+
+        # close the sets that leave this segmentation behind the step at which it left another, and there
+        row = np.repeat(np.arange(len(text)), np.diff(begin))
+        number = np.arange(len(ways)) - begin[row]
+        before = np.concatenate(([0.0], np.cumsum(lattice.logp[ways])))
+        before = before[:-1] - before[begin[row]]
+        ended = np.concatenate(([0], np.cumsum(lattice.then[ways] < 0)))
+        earlier, mass = np.full(len(ways), -1), np.zeros(len(ways))
+        behind = np.flatnonzero((number > split[row]) & (before > first[row] - NEGLIGIBLE))
+        mass[behind] = lattice.others(ways[behind])
         if nth:
-            mass[:step] = 0.0
-            mass[step] = left
-        mass *= np.exp(reached[:n])
-        waits = -np.log(_uniform(noise + np.arange(1, n + 1, dtype=np.uint64) * _STEP))
-        closed.append(time + np.divide(waits, mass, out=np.full(n, math.inf), where=mass > 0))
-        used.append((step, [*out, way]) if nth else (-1, []))
-        found.append((path, reached))
-    passed_over = min(times.min(initial=math.inf) for times in closed)
-    return [(path, float(reached[-1]), _log_inclusion(reached[-1], passed_over)) for path, reached in found]
+            earlier[begin[:-1] + split], mass[begin[:-1] + split] = at, left
+        mass *= np.exp(before)
+        sets = np.flatnonzero(mass > 1e-300)  # the time of any other would be infinite
+        row_of, number_of = row[sets], number[sets]
+        waits = -np.log(_uniform(noise[row_of] + (number_of + 1).astype(np.uint64) * _STEP))
+        new_sets = Closed(text[row_of], len(steps.way) + sets, number_of, time[row_of] + waits / mass[sets])
+        new_steps = Steps(ways, before, bounds[text[row]] + ended[:-1] - ended[begin[row]], earlier)
+        closed = Closed(*map(np.concatenate, zip(closed, new_sets)))
+        steps = Steps(*map(np.concatenate, zip(steps, new_steps)))
+
+    passed_over = np.full(len(seeds), math.inf)
+    soonest = closed.soonest()
+    passed_over[closed.text[soonest]] = closed.time[soonest]
+    for samples, time in zip(found, passed_over.tolist(), strict=True):
+        yield [(path, logp, _log_inclusion(logp, time)) for path, logp in samples]
 
 
 def sampled(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[list[Sample]]:
@@ -316,19 +385,19 @@ def sampled(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: int) -> Iter
 
     A character outside the vocabulary has the id ~code; ``with_bytes`` replaces it.
     """
-    index: dict[str, int] = {}
-    words, bounds = [], [0]
+    index: defaultdict[str, int] = defaultdict(count().__next__)
+    words, ends = [], [0]
     for text in texts:
-        words += [index.setdefault(word, len(index)) for word in words_of(text)]
-        bounds.append(len(words))
+        words += map(index.__getitem__, words_of(text))
+        ends.append(len(words))
     lattice = Lattice(pieces, list(index))
+    bounds = np.array(ends)
     size = np.diff(bounds)
     nth = (np.arange(len(words)) - np.repeat(bounds[:-1], size)).astype(np.uint64)
     noise = np.repeat(mix(seeds), size) + nth * _WORD
     numbers = np.array(words, np.int64)
     drawn = [Drawn(lattice, numbers, mix(noise + np.uint64(i) * _SAMPLE)) for i in range(k)]
-    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-        found = _search(lattice, drawn, a, b, seeds[i : i + 1])
+    for found in _search(lattice, drawn, bounds, seeds):
         yield [(lattice.ids[path], logp, inclusion) for path, logp, inclusion in found]
 
 

@@ -270,6 +270,20 @@ def test_samples_do_not_depend_on_the_texts_beside_them():
         assert all(pieces.model.decode(list(ids)) == text for ids, _, _ in found)
 
 
+def test_more_texts_take_no_more_walks(monkeypatch):
+    """Texts are searched together, so array operations don't multiply with their number."""
+    rng, walks, walk = random.Random(8), [], segmentations.Lattice.walk
+    monkeypatch.setattr(segmentations.Lattice, "walk", lambda *args: walks.append(1) or walk(*args))
+    pieces = segmentations.Pieces(unigram_counts.default_vocabulary(), 1.0)
+    texts = [prose(rng, 20) for _ in range(100)]
+    needed = []
+    for some in (texts[:2], texts):
+        walks.clear()
+        assert all(len({ids for ids, _, _ in found}) == 3 for found in samples_of(pieces, some, 3))
+        needed.append(len(walks))
+    assert needed[0] == needed[1]
+
+
 def test_whole_documents_are_segmented(spark, data_dir):
     samples = queries.segmentation_samples(spark, f"{data_dir}/sf0.001").cache()
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
